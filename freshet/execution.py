@@ -15,6 +15,7 @@ from freshet.session import shared_folder
 T = TypeVar("T")
 
 MAX_BROADCAST_ROWS = 500_000
+_MIN_COMPRESSED_BYTES_PER_TASK = 48 * 2**10
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -34,13 +35,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(scan: DataFrame, unique_key: str) -> DataFrame:
-    """Give every core a share of a scan whose rows are costly to decode.
+    """Give more cores a share of a scan whose rows are costly to decode.
 
-    Payloads and pixels compress so well that minutes of work can sit in one file split. A scan that already has a
-    split per core is returned as it is, so large inputs are never shuffled.
+    Payloads and pixels compress so well that many seconds of work can sit in one file split. A tiny scan, and one
+    that keeps most cores busy as it is, are returned unchanged, so large inputs are never shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, unique_key)
+    n_bytes = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    useful = min(scan.sparkSession.sparkContext.defaultParallelism, n_bytes // _MIN_COMPRESSED_BYTES_PER_TASK)
+    return scan.repartition(useful, unique_key) if useful > 2 * scan.rdd.getNumPartitions() else scan
 
 
 def sized_for_iteration(stored: DataFrame, n_rows: int, min_rows_per_task: int) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshet.execution import cached
+from freshet.execution import cached, evaluate_once
 from freshet.operators.ordering import number_runs
 from freshet.sources.telemetry import data_lines, is_data_line, is_marker, line_keys
 
@@ -16,11 +16,9 @@ SEND_ORDER = ["sent_at", "datagram_id"]
 def arrivals(feed: DataFrame) -> DataFrame:
     """Every datagram without its payload: ``is_marker``, and ``unit_id`` and ``cycle`` if it is a data line."""
     payload = F.col("payload")
-    keys = F.struct(*[value.alias(name) for name, value in line_keys(payload).items()])
-    flagged = feed.select(
-        "source", *SEND_ORDER, is_marker(payload).alias("is_marker"), F.when(is_data_line(payload), keys).alias("keys")
-    )
-    return flagged.select("source", *SEND_ORDER, "is_marker", "keys.*")
+    keys = [F.when(F.col("is_line"), value).alias(name) for name, value in line_keys(payload).items()]
+    checked = evaluate_once(feed, "is_line", is_data_line(payload))
+    return checked.select("source", *SEND_ORDER, is_marker(payload).alias("is_marker"), *keys)
 
 
 def number_bursts(datagrams: DataFrame, gap: timedelta = IDLE_GAP) -> DataFrame:

@@ -57,8 +57,8 @@ def number_runs(
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     previous = F.lag("_row").over(in_block)
     local = checkpoint(
-        rows.repartitionByRange(group, *order_by)
-        .withColumns({"_block": F.spark_partition_id(), "_row": F.struct(*watched)})
+        _in_blocks(rows, [group, *order_by])
+        .withColumn("_row", F.struct(*watched))
         .withColumns(
             {
                 "_starts": _as_count(starts_run(previous, F.col("_row"))),
@@ -100,11 +100,7 @@ def number_runs(
 def fill_forward(rows: DataFrame, order_by: SortKey, column: str) -> DataFrame:
     """Replace each null in ``column`` by the last value before it, across the whole table."""
     so_far = Window.partitionBy("_block").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = checkpoint(
-        rows.repartitionByRange(*order_by)
-        .withColumn("_block", F.spark_partition_id())
-        .withColumn("_filled", F.last(column, ignorenulls=True).over(so_far))
-    )
+    local = checkpoint(_in_blocks(rows, order_by).withColumn("_filled", F.last(column, ignorenulls=True).over(so_far)))
     # One row per block, so both the unpartitioned window and the broadcast are bounded.
     earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -126,5 +122,18 @@ def keep_latest(rows: DataFrame, key: Sequence[str], order_by: SortKey) -> DataF
     return winners.select(*key, "_winner.*").select(*rows.columns)
 
 
+def top_per_group(rows: DataFrame, group: str, order: Column, count: int) -> DataFrame:
+    """Keep each group's first ``count`` rows. Spark applies the limit in every input partition before it shuffles."""
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(order))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
+
+
+def _in_blocks(rows: DataFrame, order_by: SortKey) -> DataFrame:
+    """Add ``_block``, and pin each block to its own partition. A window alone would hash several blocks into one."""
+    n_blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(*order_by).withColumn("_block", F.spark_partition_id())
+    return ranged.repartitionById(n_blocks, "_block")
+
+
 def _as_count(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)

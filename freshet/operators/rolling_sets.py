@@ -10,12 +10,12 @@ import math
 from datetime import timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshet.execution import cached, checkpoint
 from freshet.operators.feed import IDLE_GAP, SEND_ORDER, arrivals, number_bursts
-from freshet.operators.ordering import number_rows
+from freshet.operators.ordering import number_rows, top_per_group
 from freshet.operators.units import ROW_KEY, first_units
 
 
@@ -36,7 +36,7 @@ def training_sets_by_burst(history: DataFrame, feed: DataFrame, n_units: int, ga
     steps = ordered.select((F.col("position") + 1).alias("step"), "source", "burst_no", "sent_at")
 
     initial = first_units(history, n_units).select(*ROW_KEY, F.lit(0).cast("long").alias("step"))
-    fed = members.where(F.col("unit_id").isNotNull()).join(steps, ["source", "burst_no"]).select(*ROW_KEY, "step")
+    fed = members.where(F.col("unit_id").isNotNull()).join(steps, ["source", "burst_no"], "left").select(*ROW_KEY, "step")
     gains = (
         initial.unionByName(fed)
         .groupBy(*ROW_KEY)
@@ -60,10 +60,10 @@ def training_sets_by_burst(history: DataFrame, feed: DataFrame, n_units: int, ga
 def running_largest_units(gains: DataFrame, n_units: int, steps_per_block: int) -> DataFrame:
     """For each ``step`` of ``gains``, the ``units`` with the largest ids so far and the ``n_rows`` they have gained."""
     in_blocks = gains.withColumn("block", F.expr(f"step div {steps_per_block:d}"))
-    relevant = checkpoint(_largest_units(in_blocks, "step", n_units))
+    relevant = checkpoint(top_per_group(in_blocks, "step", F.desc("unit_id"), n_units))
 
     block_totals = relevant.groupBy("block", "unit_id").agg(F.sum("n_rows").alias("n_rows"))
-    blocks_as_steps = _largest_units(block_totals, "block", n_units).select(
+    blocks_as_steps = top_per_group(block_totals, "block", F.desc("unit_id"), n_units).select(
         F.col("block").alias("step"), "unit_id", "n_rows", F.lit(0).alias("block")
     )
     inherited = _replay(blocks_as_steps, n_units).select(
@@ -72,11 +72,6 @@ def running_largest_units(gains: DataFrame, n_units: int, steps_per_block: int)
     return _replay(relevant.unionByName(inherited), n_units).where("step >= 0")
 
 
-def _largest_units(rows: DataFrame, group: str, n_units: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(group).orderBy(F.desc("unit_id")))
-    return rows.withColumn("_rank", rank).where(F.col("_rank") <= n_units).drop("_rank")
-
-
 def _replay(gains: DataFrame, n_units: int) -> DataFrame:
     """Go through each block's steps in order. A block holds at most ``n_units`` rows per step."""
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from freshet.functions.labels import FAILURE_HORIZON
 from freshet.functions.tensors import last_elements
+from freshet.operators.ordering import top_per_group
 from freshet.operators.scaling import RangeScaler
 from freshet.operators.units import (
     CHUNK_KEY,
@@ -48,15 +49,10 @@ def sliding_windows(
     """
     scaler = scaler or fit_reading_scaler(telemetry, features)
     chunks = unit_chunks(telemetry, truth, cycles_per_chunk)
-    packed = (
-        telemetry.select("unit_id", chunk_of_cycle(cycles_per_chunk), _step(scaler, features))
-        .groupBy(*CHUNK_KEY)
-        .agg(F.sort_array(F.collect_set("step")).alias("steps"))
-        .withColumn("steps", F.expr("filter(steps, (step, i) -> i = 0 or step.cycle != steps[i - 1].cycle)"))
-    )
+    packed = _packed_chunks(telemetry, scaler.vector(features, "float"), cycles_per_chunk)
     extended = (
-        packed.join(chunks, CHUNK_KEY)
-        .join(_lead_ins(packed, chunks, length), CHUNK_KEY, "left")
+        packed.join(chunks.hint("shuffle_hash"), CHUNK_KEY)
+        .join(_lead_ins(packed, chunks, length).hint("shuffle_hash"), CHUNK_KEY, "left")
         .select("unit_id", "failure_cycle", F.coalesce(F.concat("lead_in", "steps"), "steps").alias("steps"))
     )
 
@@ -73,8 +69,7 @@ def sliding_windows(
 def window_keys(telemetry: DataFrame, length: int = WINDOW_LENGTH) -> DataFrame:
     """The unit and cycle of every sliding window, without building it: all keys but each unit's first ``length``."""
     keys = telemetry.select(*ROW_KEY).distinct()
-    from_start = F.row_number().over(Window.partitionBy("unit_id").orderBy("cycle"))
-    return keys.join(keys.withColumn("from_start", from_start).where(F.col("from_start") <= length), ROW_KEY, "left_anti")
+    return keys.join(top_per_group(keys, "unit_id", F.asc("cycle"), length), ROW_KEY, "left_anti")
 
 
 def last_windows(
@@ -85,32 +80,42 @@ def last_windows(
     length: int = WINDOW_LENGTH,
     horizon: int = FAILURE_HORIZON,
     features: Sequence[str] = STEP_FEATURES,
+    cycles_per_chunk: int = CYCLES_PER_CHUNK,
 ) -> DataFrame:
     """For every unit with at least ``length`` rows: its last ``cycle``, and as ``seq`` the rows up to and with it.
 
     Without ``scaler`` the ranges are fitted on ``telemetry``. With ``truth``, ``rul`` and ``label`` are added.
     """
     scaler = scaler or fit_reading_scaler(telemetry, features)
+    tails = _packed_chunks(telemetry, scaler.vector(features, "float"), cycles_per_chunk).select(
+        *CHUNK_KEY, last_elements(F.col("steps"), length).alias("tail")
+    )
     windows = (
-        last_rows(telemetry.dropDuplicates(ROW_KEY), length)
-        .select(*ROW_KEY, _step(scaler, features))
+        top_per_group(tails, "unit_id", F.desc("chunk"), length)
         .groupBy("unit_id")
-        .agg(F.max("cycle").alias("cycle"), F.sort_array(F.collect_list("step"))["x"].alias("seq"))
-        .where(F.size("seq") == length)
+        .agg(_joined_tails(length).alias("steps"))
+        .where(F.size("steps") == length)
+        .select("unit_id", F.array_max("steps.cycle").alias("cycle"), F.col("steps.x").alias("seq"))
     )
     if truth is None:
         return windows
     return windows.join(truth, "unit_id", "left").select(*windows.columns, *life_labels(F.col("more"), horizon))
 
 
-def last_rows(distinct_rows: DataFrame, length: int = WINDOW_LENGTH) -> DataFrame:
-    """Each unit's ``length`` largest cycles. Spark applies the limit in every input partition before it shuffles."""
-    from_end = F.row_number().over(Window.partitionBy("unit_id").orderBy(F.desc("cycle")))
-    return distinct_rows.withColumn("_from_end", from_end).where(F.col("_from_end") <= length).drop("_from_end")
+def _packed_chunks(telemetry: DataFrame, features: Column, cycles_per_chunk: int) -> DataFrame:
+    """One row per chunk, whose ``steps`` hold each cycle once, in order. Copies collapse before the shuffle."""
+    step = F.struct("cycle", features.alias("x")).alias("step")
+    return (
+        telemetry.select("unit_id", chunk_of_cycle(cycles_per_chunk), step)
+        .groupBy(*CHUNK_KEY)
+        .agg(F.sort_array(F.collect_set("step")).alias("steps"))
+        .withColumn("steps", F.expr("filter(steps, (step, i) -> i = 0 or step.cycle != steps[i - 1].cycle)"))
+    )
 
 
-def _step(scaler: RangeScaler, features: Sequence[str]) -> Column:
-    return F.struct("cycle", scaler.vector(features, "float").alias("x")).alias("step")
+def _joined_tails(length: int) -> Column:
+    """Aggregate: the last ``length`` steps in the ``tail`` of several chunks."""
+    return last_elements(F.sort_array(F.flatten(F.collect_list("tail"))), length)
 
 
 def _lead_ins(packed: DataFrame, chunks: DataFrame, length: int) -> DataFrame:
@@ -118,9 +123,9 @@ def _lead_ins(packed: DataFrame, chunks: DataFrame, length: int) -> DataFrame:
     following = Window.partitionBy("unit_id").orderBy("chunk").rowsBetween(1, length)
     lenders = chunks.select(*CHUNK_KEY, F.collect_list("chunk").over(following).alias("borrowers"))
     return (
-        packed.join(lenders.where(F.size("borrowers") > 0), CHUNK_KEY)
+        packed.join(lenders.where(F.size("borrowers") > 0).hint("shuffle_hash"), CHUNK_KEY)
         .select("unit_id", "borrowers", last_elements(F.col("steps"), length).alias("tail"))
         .select("unit_id", F.explode("borrowers").alias("chunk"), "tail")
         .groupBy(*CHUNK_KEY)
-        .agg(last_elements(F.sort_array(F.flatten(F.collect_list("tail"))), length).alias("lead_in"))
+        .agg(_joined_tails(length).alias("lead_in"))
     )

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freshet.execution import cached
 from freshet.operators.ordering import number_rows
 
 DEFAULT_SEED = 40
@@ -31,12 +32,14 @@ def split_at(rows: DataFrame, order_by: Sequence[str], head_size: Callable[[int]
 
     Only the keys are sorted. The key at the cut then becomes a filter, so wide rows are not shuffled.
     """
-    keys, total = number_rows(rows.select(*order_by), order_by, "_position")
-    first_of_tail = keys.where(F.col("_position") == head_size(total)).select(*order_by).collect()
+    with cached(rows.select(*order_by)) as keys:
+        numbered, total = number_rows(keys, order_by, "_position")
+    first_of_tail = numbered.where(F.col("_position") == head_size(total)).collect()
     if not first_of_tail:
         return Split(rows, rows.limit(0), total)
-    cut = [F.lit(value).cast(rows.schema[name].dataType).alias(name) for name, value in zip(order_by, first_of_tail[0])]
-    in_head = F.struct(*order_by) < F.struct(*cut)
+    in_head = F.lit(False)
+    for name in reversed(order_by):
+        in_head = (F.col(name) < first_of_tail[0][name]) | ((F.col(name) == first_of_tail[0][name]) & in_head)
     return Split(rows.where(in_head), rows.where(~in_head), total)
 
 

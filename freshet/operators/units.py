@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshet.functions.labels import FAILURE_HORIZON, failure_label
+from freshet.operators.ordering import top_per_group
 
 ROW_KEY = ["unit_id", "cycle"]
 CHUNK_KEY = ["unit_id", "chunk"]
@@ -60,11 +61,16 @@ def with_remaining_life(
     """Add ``rul`` and ``label`` to every row. Pass ``truth`` for units that were cut off before they failed."""
     return (
         telemetry.select("*", chunk_of_cycle(cycles_per_chunk))
-        .join(unit_chunks(telemetry, truth, cycles_per_chunk), CHUNK_KEY)
+        .join(unit_chunks(telemetry, truth, cycles_per_chunk), CHUNK_KEY, "left")
         .select(*telemetry.columns, *life_labels(F.col("failure_cycle") - F.col("cycle"), horizon))
     )
 
 
+def last_rows(distinct_rows: DataFrame, length: int = WINDOW_LENGTH) -> DataFrame:
+    """The rows of each unit's ``length`` largest cycles."""
+    return top_per_group(distinct_rows, "unit_id", F.desc("cycle"), length)
+
+
 def first_units(telemetry: DataFrame, count: int) -> DataFrame:
     """All rows of the ``count`` smallest unit ids."""
     return _leading_units(telemetry, F.asc("unit_id"), count)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.execution import checkpoint, concurrently
+from freshet.execution import checkpoint, concurrently, spread
 from freshet.functions.labels import crossed_columns
 from freshet.functions.tensors import single_step_sequence
 from freshet.jobs.census import (
@@ -34,7 +34,7 @@ SHORT_SEARCH_TRIALS = 3
 
 def read_census_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new JSON rows in the columns of the base table. Lines that are not objects are quarantined."""
-    records, rejects = parse_records(DataFolder(spark, data_dir).table("census_updates"), CENSUS_FIELDS)
+    records, rejects = parse_records(_update_lines(DataFolder(spark, data_dir)), CENSUS_FIELDS)
     write_table(rejects, Location.fresh(spark, "quarantine"))
     return records
 
@@ -42,13 +42,13 @@ def read_census_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_census_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base rows followed by the new ones, as read back from their CSV snapshot."""
     data = DataFolder(spark, data_dir)
-    return snapshot_with_updates(data.table("census"), data.table("census_updates"), Location.fresh(spark, "census"))
+    return snapshot_with_updates(data.table("census"), _update_lines(data), Location.fresh(spark, "census"))
 
 
 def census_training_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base and new rows together as labelled, scaled, crossed and coded training rows."""
     data = DataFolder(spark, data_dir)
-    return build_training_rows(data.table("census"), Location.fresh(spark, "census"), data.table("census_updates"))
+    return build_training_rows(data.table("census"), Location.fresh(spark, "census"), _update_lines(data))
 
 
 def census_crossed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +135,10 @@ def census_incremental_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _update_lines(data: DataFolder) -> DataFrame:
+    return spread(data.table("census_updates"), "line_id")
+
+
 def _saved_preprocessor(data: DataFolder, folder: Location) -> Preprocessor:
     fit_preprocessor(data.table("census")).save(folder / "preprocessor")
     return Preprocessor.load(folder / "preprocessor")

@@ -1,9 +1,10 @@
 """Wine lab results: reading them, splitting them, and a linear model of quality."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freshet.execution import checkpoint
+from freshet.execution import checkpoint, spread
 from freshet.jobs.wine import TARGET, import_lab_results, train_quality_model
 from freshet.models.elastic_net import coefficients, fit_elastic_net
 from freshet.operators.splits import DEFAULT_SEED, is_test_row
@@ -12,6 +13,8 @@ from freshet.sources.data_folder import DataFolder
 from freshet.sources.delimited import infer_column_roles, parse_delimited
 from freshet.sources.locations import Location
 
+_TERM_SCHEMA = "term string, coefficient double"
+
 
 def read_wine_csv(spark: SparkSession, data_dir: str, separator: str = ";") -> DataFrame:
     """The lab results as a stored numeric table. Bad lines are quarantined."""
@@ -38,8 +41,8 @@ def elastic_net_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights and intercept of the elastic net that is fitted on all samples. No rows without samples."""
     samples = checkpoint(parse_delimited(_lines(spark, data_dir), WINE_FIELDS).rows)
     terms = {} if samples.isEmpty() else coefficients(fit_elastic_net(samples, WINE_FEATURES, TARGET))
-    return spark.createDataFrame(list(terms.items()), "term string, coefficient double")
+    return spark.createDataFrame(pa.table([terms.keys(), terms.values()], ["term", "coefficient"]), _TERM_SCHEMA)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return DataFolder(spark, data_dir).table("wine_lines")
+    return spread(DataFolder(spark, data_dir).table("wine_lines"), "line_id")

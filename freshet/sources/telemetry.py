@@ -19,8 +19,9 @@ FIELD_COUNT = 2 + len(READINGS)
 
 _PADDING = " \r\n"
 _KEY_PATTERN = r"[ \r\n]*([0-9]{1,18}) +([0-9]{1,18})"
-# Without an exponent, a number this short cannot overflow a double.
-_PLAIN_NUMBER_PATTERN = r"[+-]?+[0-9]{1,300}+(?:\.[0-9]++)?+"
+_LINE_PATTERN = _KEY_PATTERN + f" +{NUMBER_PATTERN}" * len(READINGS) + r"[ \r\n]*"
+# The usual form of a line. Its numbers are too short to overflow a double, and it matches several times faster.
+_PLAIN_LINE_PATTERN = _KEY_PATTERN + r" -?\d{1,300}(?:\.\d+)?" * len(READINGS) + r"[ \r\n]*"
 
 # Missing readings need a word of their own, because an empty field would vanish between the spaces.
 _SNAPSHOT_FORMAT = {"sep": " ", "nullValue": "NaN"}
@@ -32,12 +33,8 @@ def is_marker(payload: Column) -> Column:
 
 def is_data_line(payload: Column) -> Column:
     """Plainly written lines pass on their pattern alone, so jobs that need only the keys parse no readings."""
-
-    def is_line_of(number: str) -> Column:
-        return matches(payload, rf"{_KEY_PATTERN}(?: +{number}){{{len(READINGS)}}}[ \r\n]*")
-
-    with_exponents = is_line_of(NUMBER_PATTERN) & all_finite(_readings(payload))
-    return payload.isNotNull() & (is_line_of(_PLAIN_NUMBER_PATTERN) | with_exponents)
+    is_unusual_line = matches(payload, _LINE_PATTERN) & all_finite(_readings(payload))
+    return payload.isNotNull() & (matches(payload, _PLAIN_LINE_PATTERN) | is_unusual_line)
 
 
 def line_keys(payload: Column) -> dict[str, Column]:
@@ -121,7 +118,9 @@ def _unpadded(text: Column) -> Column:
 
 
 def _fields(payload: Column) -> Column:
-    return F.split(_unpadded(payload), " +")
+    """Splitting at a single character needs no regular expression, so that is done wherever it is enough."""
+    line = _unpadded(payload)
+    return F.when(line.contains("  "), F.split(line, " +")).otherwise(F.split(line, " "))
 
 
 def _readings(payload: Column) -> Column:

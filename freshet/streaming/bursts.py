@@ -95,7 +95,7 @@ class WallClockBursts(StreamJob):
         self.bursts = AppendTable(folder / "bursts", self._BURST)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        gap_ms = self.gap // timedelta(milliseconds=1)
+        gap_ms, columns = self.gap // timedelta(milliseconds=1), self.bursts.schema.names
 
         def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             # A busy source reaches its state as a few summaries per task, and not row by row.
@@ -114,7 +114,7 @@ class WallClockBursts(StreamJob):
             burst = min(first_ids), max(last_ids), sum(sizes)
             if state.hasTimedOut or any(marker_id > burst[1] for marker_id in marker_ids):
                 state.remove()
-                yield pd.DataFrame([(*key, *burst, "silence" if state.hasTimedOut else "marker")])
+                yield pd.DataFrame([(*key, *burst, "silence" if state.hasTimedOut else "marker")], columns=columns)
             else:
                 state.update(burst)
                 state.setTimeoutDuration(gap_ms)

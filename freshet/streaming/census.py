@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshet import schemas
-from freshet.execution import concurrently
+from freshet.execution import concurrently, spread
 from freshet.functions.payloads import completion_payload, retrain_payload
 from freshet.jobs.census import BRACKET, append_records, labelled
 from freshet.jobs.income_training import IncomeTrainer
@@ -38,7 +38,7 @@ class RecordEncoding(StreamJob):
         self.rejects = AppendTable(folder / "rejects", _REJECT_SCHEMA)
 
     def process(self, batch: DataFrame, load: str) -> None:
-        records, rejects = parse_records(batch, self.fields)
+        records, rejects = parse_records(spread(batch, "line_id"), self.fields)
         encoded = self.preprocessor.transform(records).withColumn("n_unseen", F.size("unseen"))
         concurrently(self.spark, [lambda: self.encoded.append(encoded, load), lambda: self.rejects.append(rejects, load)])
 
@@ -65,7 +65,7 @@ class IncomeRetraining(StreamJob):
         self.trainer.train(labelled(self.base), model_id=0)
 
     def process(self, batch: DataFrame, load: str) -> None:
-        records, rejects = parse_records(batch, self.fields)
+        records, rejects = parse_records(spread(batch, "line_id"), self.fields)
         batched = self.counter.assign(records.where(F.col(BRACKET).isNotNull()), ["line_id"], load)
         closing = batched.where("closes_batch").withColumn("model_id", (F.col("batch_id") + 1).cast("int"))
         asks = outgoing(closing, "line_id", retrain_payload(model_id=F.col("model_id"), batch_id=F.col("batch_id")))

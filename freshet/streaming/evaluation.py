@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from freshet.execution import checkpoint
 from freshet.jobs.sequence_training import SequenceTrainer
 from freshet.jobs.version_studies import VERSION_KEY, evaluate_versions, final_test_windows
-from freshet.operators.sequences import last_rows
-from freshet.operators.units import ROW_KEY
+from freshet.operators.units import ROW_KEY, last_rows
 from freshet.sources.locations import Location
 from freshet.sources.tables import AppendTable
 from freshet.streaming.job import StreamJob

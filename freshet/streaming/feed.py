@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshet import schemas
-from freshet.execution import cached, concurrently
+from freshet.execution import cached, concurrently, spread
 from freshet.jobs.version_studies import score_units
 from freshet.models.dense import DenseModel
 from freshet.operators.ordering import keep_latest
 from freshet.operators.scaling import RangeScaler
-from freshet.operators.sequences import last_rows, last_windows
-from freshet.operators.units import ROW_KEY
+from freshet.operators.sequences import last_windows
+from freshet.operators.units import ROW_KEY, last_rows
 from freshet.sources.locations import Location
 from freshet.sources.tables import AppendTable, KeyedTable
 from freshet.sources.telemetry import damaged_lines, data_lines, pack_readings, unpack_readings
@@ -29,10 +29,8 @@ class FeedLanding(StreamJob):
         self.rejects = AppendTable(folder / "rejects", _REJECT_SCHEMA)
 
     def process(self, batch: DataFrame, load: str) -> None:
-        concurrently(
-            self.spark,
-            [lambda: self.lines.append(data_lines(batch), load), lambda: self.rejects.append(damaged_lines(batch), load)],
-        )
+        lines, damaged = data_lines(spread(batch, "datagram_id")), damaged_lines(batch)
+        concurrently(self.spark, [lambda: self.lines.append(lines, load), lambda: self.rejects.append(damaged, load)])
 
 
 class HistoryUpsert(StreamJob):
@@ -49,10 +47,8 @@ class HistoryUpsert(StreamJob):
         self.history.merge(pack_readings(telemetry).withColumn("datagram_id", F.lit(None).cast("long")), "stored")
 
     def process(self, batch: DataFrame, load: str) -> None:
-        concurrently(
-            self.spark,
-            [lambda: self.history.merge(data_lines(batch), load), lambda: self.rejects.append(damaged_lines(batch), load)],
-        )
+        lines, damaged = data_lines(spread(batch, "datagram_id")), damaged_lines(batch)
+        concurrently(self.spark, [lambda: self.history.merge(lines, load), lambda: self.rejects.append(damaged, load)])
 
 
 class DeliveryCounts(StreamJob):
@@ -97,7 +93,7 @@ class LiveUnitScoring(StreamJob):
         )
 
     def process(self, batch: DataFrame, load: str) -> None:
-        with cached(data_lines(batch).select(*ROW_KEY, "datagram_id", "readings")) as lines:
+        with cached(data_lines(spread(batch, "datagram_id")).select(*ROW_KEY, "datagram_id", "readings")) as lines:
             touched = self.recent.read().join(lines.select("unit_id").distinct(), "unit_id", "left_semi")
             arrivals = lines.unionByName(touched.select("unit_id", F.inline("window")))
             windows = (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshet import schemas
-from freshet.execution import cached, concurrently, spread
+from freshet.execution import cached, spread
 from freshet.functions.payloads import retrain_payload
 from freshet.operators.messages import (
     BATCH_SIZE,
@@ -27,6 +27,8 @@ from freshet.streaming.job import BatchCounter, StreamJob
 class MessageJob(StreamJob):
     """Decodes each micro-batch once, and keeps malformed messages and invalid requests in ``rejects``."""
 
+    unused_columns: tuple[str, ...] = ()
+
     def __init__(self, folder: Location, topics: Topics = DIGIT_TOPICS):
         super().__init__(folder)
         self.topics = topics
@@ -38,7 +40,7 @@ class MessageJob(StreamJob):
 
     def process(self, batch: DataFrame, load: str) -> None:
         is_reject = F.col("reason").isNotNull()
-        messages = decode_messages(spread(batch, "message_id"), self.topics)
+        messages = decode_messages(spread(batch, "message_id"), self.topics).drop(*self.unused_columns)
         with cached(messages.withColumn("payload", F.when(is_reject, F.col("payload")))) as decoded:
             self.rejects.append(decoded.where(is_reject), load)
             self.handle(decoded, load)
@@ -94,6 +96,8 @@ def retrain_messages(batched_requests: DataFrame) -> DataFrame:
 class RetrainTriggers(MessageJob):
     """Counts valid requests, and asks for retraining on the control topic each time a batch fills."""
 
+    unused_columns = ("data",)
+
     def __init__(self, folder: Location, bus: MessageBus, batch_size: int = BATCH_SIZE, topics: Topics = DIGIT_TOPICS):
         super().__init__(folder, topics)
         self.bus = bus
@@ -121,6 +125,8 @@ class PredictionMatching(MessageJob):
     Each micro-batch reads back only the stretch of time that it can match.
     """
 
+    unused_columns = ("data",)
+
     def __init__(self, folder: Location, max_delay: timedelta = MAX_ANSWER_DELAY, topics: Topics = DIGIT_TOPICS):
         super().__init__(folder, topics)
         self.max_delay = max_delay
