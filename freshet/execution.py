@@ -49,7 +49,9 @@ def sized_for_iteration(stored: DataFrame, n_rows: int, min_rows_per_task: int)
     """Partition checkpointed rows for a learner that makes many passes: all cores if there is work for them all."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
     useful, present = max(1, n_rows // min_rows_per_task), stored.rdd.getNumPartitions()
-    return stored.repartition(min(useful, cores)) if present < min(useful, cores) else stored.coalesce(useful)
+    if present < min(useful, cores):
+        return stored.repartition(min(useful, cores))
+    return stored.coalesce(useful) if useful < present else stored
 
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

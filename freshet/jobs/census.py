@@ -59,7 +59,8 @@ def merge_updates(base: DataFrame, update_lines: DataFrame | None, quarantine: L
     if update_lines is None:
         return append_records(base, base.limit(0))
     records, rejects = parse_records(update_lines, dict(base.drop("row_id").dtypes), require_keys=True)
-    return concurrently(base.sparkSession, [lambda: append_records(base, records), lambda: write_table(rejects, quarantine)])[0]
+    write_table(rejects, quarantine)
+    return append_records(base, records)
 
 
 def snapshot_with_updates(

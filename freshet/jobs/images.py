@@ -103,7 +103,8 @@ class ImageTrainer:
         tag: str = "tune",
     ) -> HoldoutSearch:
         """Train ``n_trials`` random configurations and put the most accurate into production."""
-        return self._search(images, order_by, draw_configurations(space or self.learner.search_space, n_trials, seed), tag)
+        configurations = draw_configurations(space or self.learner.search_space, n_trials, seed)
+        return self._search(images, order_by, configurations, tag)
 
     def published(self, tag: str) -> Entry | None:
         """The version that the tagged work published, if it got that far."""
@@ -118,6 +119,7 @@ class ImageTrainer:
         self, images: DataFrame, order_by: Sequence[str], configurations: Sequence[Params], tag: str
     ) -> HoldoutSearch:
         samples = checkpoint(with_image_features(images).drop("data"))
-        search = HoldoutSearch.run(self.learner, hold_out_tail(samples, order_by, IMAGE_VALIDATION_SHARE), configurations)
+        split = hold_out_tail(samples, order_by, IMAGE_VALIDATION_SHARE)
+        search = HoldoutSearch.run(self.learner, split, configurations)
         search.publish(self.registry, self.model_name, job_id_of(self.model_name, tag))
         return search

@@ -12,7 +12,7 @@ from freshet.models.search_space import Params, SearchSpace, draw_configurations
 from freshet.models.sequence import RANGES_FILE, SequenceModel, pooled_windows
 from freshet.operators.sequences import fit_reading_scaler, sliding_windows
 from freshet.operators.splits import DEFAULT_SEED, hold_out_tail
-from freshet.operators.units import ROW_KEY, first_units
+from freshet.operators.units import ROW_KEY, distinct_rows, first_units
 from freshet.sources.locations import Entry, Location
 from freshet.sources.telemetry import write_telemetry_snapshot
 
@@ -37,13 +37,16 @@ class SequenceTrainer:
 
     def bootstrap(self, telemetry: DataFrame, n_units: int, tag: str = "bootstrap") -> Entry:
         """Publish a first model, trained on the ``n_units`` smallest unit ids."""
-        return self.published(tag) or self.train_on_snapshot(first_units(telemetry, n_units).dropDuplicates(ROW_KEY), tag)
+        if version := self.published(tag):
+            return version
+        return self.train_on_snapshot(distinct_rows(first_units(telemetry, n_units)), tag)
 
     def train_on_snapshot(self, training_set: DataFrame, tag: str) -> Entry:
         """Like :meth:`train`, but also keep the training set as a text snapshot and record which units it spans."""
         rows = checkpoint(training_set)
         span = rows.agg(F.count_distinct("unit_id").alias("n_units"), F.min("unit_id").alias("lowest_unit"))
-        _, units = concurrently(rows.sparkSession, [lambda: write_telemetry_snapshot(rows, self.snapshots, tag), span.first])
+        steps = (span.first, lambda: write_telemetry_snapshot(rows, self.snapshots, tag))
+        units, _ = concurrently(rows.sparkSession, steps)
         return self.train(rows, tag, units.asDict())
 
     def train(self, telemetry: DataFrame, tag: str = "train", data: Mapping[str, int] | None = None) -> Entry:

@@ -8,13 +8,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from freshet.execution import checkpoint
 from freshet.functions.labels import binarize
 from freshet.models.dense import DenseModel, model_scores, score_with_versions
-from freshet.operators.metrics import accuracy, class_scores, mean_absolute_error
+from freshet.operators.metrics import accuracy, class_scores, confusion_counts, mean_absolute_error
 from freshet.operators.model_outputs import BINARY, FAILURE_CLASS_NAMES, REGRESSION
 from freshet.operators.scaling import RangeScaler
-from freshet.operators.sequences import fit_reading_scaler, last_windows, sliding_windows
-from freshet.operators.units import ROW_KEY, lifetimes
+from freshet.operators.sequences import fit_reading_scaler, last_windows, sliding_windows, window_keys
+from freshet.operators.units import ROW_KEY
 from freshet.sources.locations import Location
 from freshet.sources.tables import KeyedTable
 
@@ -73,6 +74,12 @@ def evaluate_versions(windows: DataFrame, model_versions: DataFrame) -> DataFram
     )
 
 
+def confusion_by_version(windows: DataFrame, classifiers: DataFrame) -> DataFrame:
+    """Each failure classifier's confusion matrix, as counts and as shares of the predicted class."""
+    scored = score_with_versions(windows, F.flatten("seq"), classifiers, ["label"])
+    return confusion_counts(scored.withColumn("prediction", binarize(F.col("score"))), VERSION_KEY)
+
+
 def sweep_versions(windows: DataFrame, model_versions: DataFrame, model_name: str, first: int, last: int) -> DataFrame:
     """Evaluate a model's versions ``first`` to ``last``, adding their unweighted ``mean_accuracy`` and ``mean_mae``."""
     chosen = model_versions.where((F.col("model_name") == model_name) & F.col("model_version").between(first, last))
@@ -109,22 +116,12 @@ def prediction_trace(
     ``columns`` maps each output column to a model's name and version. An absent version gives nulls. Ranges come
     from all rows, but windows are built only for the units that the stretch touches.
     """
-    # Every unit counted here has a window, so no more than ``positions.stop`` of them can matter.
-    leading = lifetimes(telemetry).where("n_windows > 0").orderBy("unit_id").limit(positions.stop)
-    start = F.sum("n_windows").over(Window.orderBy("unit_id")) - F.col("n_windows")
-    touched = leading.withColumn("start", start).where(
-        (F.col("start") < positions.stop) & (F.col("start") + F.col("n_windows") > positions.start)
-    )
-    lowest, highest, skipped = touched.agg(F.min("unit_id"), F.max("unit_id"), F.min("start")).first()
-
-    units = telemetry.where(F.col("unit_id").between(lowest, highest))
-    stretch = (
-        sliding_windows(units, fit_reading_scaler(telemetry), truth)
-        .orderBy(*ROW_KEY)
-        .offset(positions.start - (skipped or 0))
-        .limit(len(positions))
-        .withColumn("position", (F.row_number().over(Window.orderBy(*ROW_KEY)) + positions.start - 1).cast("long"))
-    )
+    # The stretch has at most one row per position, which bounds its window and both broadcasts.
+    position = (F.row_number().over(Window.orderBy(*ROW_KEY)) + positions.start - 1).cast("long")
+    keys = window_keys(telemetry).orderBy(*ROW_KEY).offset(positions.start).limit(len(positions))
+    numbered = F.broadcast(checkpoint(keys.withColumn("position", position)))
+    touched = telemetry.join(numbered, "unit_id", "left_semi")
+    stretch = sliding_windows(touched, fit_reading_scaler(telemetry), truth).join(numbered, ROW_KEY)
 
     wanted = F.lit(False)
     for name, version in columns.values():

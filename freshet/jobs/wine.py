@@ -40,7 +40,8 @@ def train_quality_model(
     ``run_id`` of a failed run to retry it without publishing twice.
     """
     run_id = run_id or uuid.uuid4().hex
-    samples = import_lab_results(lines, folder / "imports" / run_id).withColumn("is_test", is_test_row(F.col("line_id")))
+    imported = import_lab_results(lines, folder / "imports" / run_id)
+    samples = imported.withColumn("is_test", is_test_row(F.col("line_id")))
     model = fit_elastic_net(samples.where("not is_test"), WINE_FEATURES, TARGET, alpha, l1_ratio)
     predicted = model.transform(samples).select("line_id", TARGET, "is_test", "prediction")
 
@@ -53,4 +54,5 @@ def train_quality_model(
 
 def load_quality_model(folder: Location, version: int | None = None) -> PipelineModel:
     """A registered model, by default the one in production."""
-    return PipelineModel.load((ModelRegistry(folder / "registry").version(MODEL_NAME, version).location / "pipeline").path)
+    registered = ModelRegistry(folder / "registry").version(MODEL_NAME, version)
+    return PipelineModel.load((registered.location / "pipeline").path)

@@ -126,7 +126,8 @@ def classify_with_versions(rows: DataFrame, inputs: Column, model_versions: Data
     version, waiting, results = F.col("model_version"), rows, []
     for models, is_last in _model_groups(model_versions):
         is_served = F.lit(True) if is_last else version.isin([model.version for model in models])
-        served = waiting.where(is_served).withColumn("prediction", classification(models, version, inputs)["prediction"])
+        prediction = classification(models, version, inputs)["prediction"]
+        served = waiting.where(is_served).withColumn("prediction", prediction)
         results.append(served if is_last else checkpoint(served))
         waiting = waiting.where(~is_served)
     return union_all(results)

@@ -44,4 +44,5 @@ def fit_elastic_net(
 def coefficients(model: PipelineModel) -> dict[str, float]:
     """Each feature's weight, and the 'intercept'."""
     assembler, regression = model.stages
-    return {**dict(zip(assembler.getInputCols(), map(float, regression.coefficients))), "intercept": regression.intercept}
+    weights = dict(zip(assembler.getInputCols(), regression.coefficients.toArray().tolist()))
+    return {**weights, "intercept": regression.intercept}

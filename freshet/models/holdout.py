@@ -63,6 +63,11 @@ class Trial(NamedTuple):
     model: PipelineModel
     metrics: Mapping[str, float]
 
+    def curves(self) -> dict[str, list[float]]:
+        """The training loss per iteration, for the learners that report one."""
+        predictor = self.model.stages[-1]
+        return {"loss": predictor.summary().objectiveHistory} if getattr(predictor, "hasSummary", False) else {}
+
 
 @dataclass(frozen=True)
 class HoldoutSearch:
@@ -111,7 +116,10 @@ class HoldoutSearch:
     ) -> Entry:
         """Record every trial as a run, and put the best model into production as it is."""
         facts = {"n_samples": self.split.total, **(data or {})}
-        runs = [Run(f"{job_id}-{t.number}", model_name, t.params, t.metrics, data=facts) for t in self.trials]
+        runs = [
+            Run(f"{job_id}-{trial.number}", model_name, trial.params, trial.metrics, trial.curves(), facts)
+            for trial in self.trials
+        ]
         for run in runs:
             registry.record(run)
 

@@ -86,15 +86,16 @@ class ModelRegistry:
         """The version that a job published, if any."""
         return self._series(name).find(job_id)
 
-    def version_numbers(self, name: str) -> list[int]:
-        return [entry.number for entry in self._series(name).entries()]
+    def n_versions(self, name: str) -> int:
+        return self._series(name).count()
 
     def version(self, name: str, number: int | None = None) -> Entry:
         """A version's number, job id and folder. Without ``number``, those of the version in production."""
-        matching = [entry for entry in self._series(name).entries() if number in (None, entry.number)]
+        wanted = self.n_versions(name) if number is None else number
+        matching = self._series(name).entries(slice(wanted - 1, wanted)) if wanted > 0 else []
         if not matching:
             raise UnknownModelError(name, number)
-        return matching[-1]
+        return matching[0]
 
     def runs(self) -> DataFrame:
         """All recorded runs."""

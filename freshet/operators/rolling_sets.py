@@ -36,7 +36,7 @@ def training_sets_by_burst(history: DataFrame, feed: DataFrame, n_units: int, ga
     steps = ordered.select((F.col("position") + 1).alias("step"), "source", "burst_no", "sent_at")
 
     initial = first_units(history, n_units).select(*ROW_KEY, F.lit(0).cast("long").alias("step"))
-    fed = members.where(F.col("unit_id").isNotNull()).join(steps, ["source", "burst_no"], "left").select(*ROW_KEY, "step")
+    fed = members.where("unit_id is not null").join(steps, ["source", "burst_no"], "left").select(*ROW_KEY, "step")
     gains = (
         initial.unionByName(fed)
         .groupBy(*ROW_KEY)

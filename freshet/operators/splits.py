@@ -12,6 +12,7 @@ from freshet.execution import cached
 from freshet.operators.ordering import number_rows
 
 DEFAULT_SEED = 40
+TEST_SHARE = 0.25
 
 
 class Split(NamedTuple):
@@ -55,7 +56,7 @@ def with_tail_subset(rows: DataFrame, order_by: Sequence[str], validation_share:
     return numbered.withColumn("subset", F.when(is_training, "train").otherwise("validation"))
 
 
-def is_test_row(key: Column, test_share: float = 0.25, seed: int = DEFAULT_SEED) -> Column:
+def is_test_row(key: Column, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED) -> Column:
     """Whether a row falls in a random test set. It hashes the row's key, so it survives repartitioning and retries."""
     resolution = 2**32
     return F.pmod(F.xxhash64(F.lit(seed), key), F.lit(resolution)) < round(test_share * resolution)

@@ -84,7 +84,8 @@ def stopped_trials(trials: DataFrame, patience: int = PATIENCE) -> DataFrame:
         .select("trial_id", "experiment_id", early_stop(F.col("curve"), patience).alias("stop"))
         .select("trial_id", "experiment_id", "stop.*")
     )
-    winners = stops.groupBy("experiment_id").agg(F.min_by("trial_id", F.struct("best_loss", "trial_id")).alias("winner"))
+    winner = F.min_by("trial_id", F.struct("best_loss", "trial_id"))
+    winners = stops.groupBy("experiment_id").agg(winner.alias("winner"))
     flagged = stops.join(winners.select("winner"), F.col("trial_id") == F.col("winner"), "left")
     return flagged.select(*stops.columns, F.col("winner").isNotNull().alias("is_best"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freshet.functions.labels import FAILURE_HORIZON, failure_label
-from freshet.operators.ordering import top_per_group
+from freshet.operators.ordering import keep_latest, top_per_group
 
 ROW_KEY = ["unit_id", "cycle"]
 CHUNK_KEY = ["unit_id", "chunk"]
@@ -66,9 +66,14 @@ def with_remaining_life(
     )
 
 
-def last_rows(distinct_rows: DataFrame, length: int = WINDOW_LENGTH) -> DataFrame:
-    """The rows of each unit's ``length`` largest cycles."""
-    return top_per_group(distinct_rows, "unit_id", F.desc("cycle"), length)
+def distinct_rows(telemetry: DataFrame) -> DataFrame:
+    """One row per unit and cycle. On wide rows this is much cheaper than ``dropDuplicates``."""
+    return keep_latest(telemetry, ROW_KEY, ["cycle"])
+
+
+def last_rows(telemetry: DataFrame, length: int = WINDOW_LENGTH) -> DataFrame:
+    """Each unit's last ``length`` rows, of telemetry without repeats."""
+    return top_per_group(telemetry, "unit_id", F.desc("cycle"), length)
 
 
 def first_units(telemetry: DataFrame, count: int) -> DataFrame:

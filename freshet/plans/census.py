@@ -27,7 +27,7 @@ from freshet.sources.json_lines import parse_records
 from freshet.sources.locations import Location
 from freshet.sources.tables import write_table
 from freshet.sources.topics import MessageLog
-from freshet.streaming.census import IncomeRetraining, RecordEncoding
+from freshet.streaming.census import RESPONSE_TOPIC, IncomeRetraining, IncomeScoring, RecordEncoding
 
 SHORT_SEARCH_TRIALS = 3
 
@@ -107,6 +107,15 @@ def train_income_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return trainer.load().predict(labelled(read_census_updates(spark, data_dir)), ["line_id", LABEL])
 
 
+def score_census_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest income model's answer to each arriving row, with the response that was published."""
+    data, folder = DataFolder(spark, data_dir), Location.fresh(spark, "income")
+    trainer, log = IncomeTrainer(folder), MessageLog(folder / "topics")
+    trainer.train(labelled(data.table("census")))
+    served = IncomeScoring(folder, trainer, log).drain(data.stream("census_updates")).served.read()
+    return served.join(log.read(RESPONSE_TOPIC).selectExpr("message_id as line_id", "payload"), "line_id")
+
+
 def census_tune_by_log_loss(spark: SparkSession, data_dir: str, n_trials: int = SHORT_SEARCH_TRIALS) -> DataFrame:
     """The out-of-fold probabilities of every trial in a search by log loss, whose winner is refitted and saved."""
     return _tuned(spark, data_dir, "log_loss", n_trials)

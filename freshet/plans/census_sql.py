@@ -36,7 +36,8 @@ def _transformed(rows: str, fitted_on: str, keep: str) -> str:
     def feature(name: str) -> str:
         if name in _CODED:
             return f"(SELECT code FROM vocabulary WHERE column_name = '{name}' AND value IS NOT DISTINCT FROM r.{name})"
-        lo, hi = (f"(SELECT {extreme}({name}::DOUBLE) FROM {fitted_on} WHERE isfinite({name}))" for extreme in ("min", "max"))
+        finite_rows = f"FROM {fitted_on} WHERE isfinite({name})"
+        lo, hi = f"(SELECT min({name}::DOUBLE) {finite_rows})", f"(SELECT max({name}::DOUBLE) {finite_rows})"
         return f"(if(isfinite(r.{name}), r.{name}, NULL) - {lo}) / coalesce(nullif({hi} - {lo}, 0), 1)"
 
     features = ", ".join(f"{feature(name)} AS {name}" for name in _FEATURES)
@@ -46,7 +47,8 @@ def _transformed(rows: str, fitted_on: str, keep: str) -> str:
 _TRANSFORMED_RECORDS = f"{_ROWS}, {_vocabulary('census', 'row_id')}, {_transformed('records', 'census', 'line_id')}"
 _N_UNSEEN = f"({len(_CODED)} - list_count([{', '.join(_CODED)}]))::INT"
 _SPARE_CODES = ", ".join(
-    f"coalesce({name}, (SELECT count(*) FROM vocabulary WHERE column_name = '{name}'))::INT AS {name}" for name in _CODED
+    f"coalesce({name}, (SELECT count(*) FROM vocabulary WHERE column_name = '{name}'))::INT AS {name}"
+    for name in _CODED
 )
 
 READ_CENSUS_UPDATES = f"WITH {_ROWS} SELECT * FROM records"

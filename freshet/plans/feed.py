@@ -69,4 +69,5 @@ def idle_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wall_clock_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts by time of arrival, closed by real silence. A stored feed arrives at once, as one burst per gateway."""
-    return WallClockBursts(Location.fresh(spark, "bursts")).drain(DataFolder(spark, data_dir).stream(FEED)).bursts.read()
+    job = WallClockBursts(Location.fresh(spark, "bursts"))
+    return job.drain(DataFolder(spark, data_dir).stream(FEED)).bursts.read()

@@ -3,11 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freshet.functions.labels import FAILURE_HORIZON
 from freshet.jobs.sequence_training import CLASSIFIER_UNITS, REGRESSOR_UNITS, VALIDATION_SHARE
 from freshet.operators.scaling import RangeScaler
 from freshet.operators.sequences import fit_reading_scaler, last_windows, sliding_windows, window_keys
 from freshet.operators.splits import with_tail_subset
-from freshet.operators.units import ROW_KEY, first_units, latest_units, lifetimes, with_remaining_life
+from freshet.operators.units import (
+    ROW_KEY,
+    WINDOW_LENGTH,
+    distinct_rows,
+    first_units,
+    latest_units,
+    lifetimes,
+    with_remaining_life,
+)
 from freshet.schemas import STEP_FEATURES
 from freshet.sources.data_folder import DataFolder
 from freshet.sources.locations import Location
@@ -45,13 +54,15 @@ def fit_reading_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def scale_with_training_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test row as a feature vector, scaled by the saved ranges of the training fleet."""
     scaler = RangeScaler.load(_saved_fleet_ranges(spark, data_dir))
-    rows = DataFolder(spark, data_dir).table("telemetry_test").dropDuplicates(ROW_KEY)
-    return rows.select(*ROW_KEY, scaler.vector(STEP_FEATURES).alias("features"))
+    rows = DataFolder(spark, data_dir).table("telemetry_test")
+    return distinct_rows(rows.select(*ROW_KEY, scaler.vector(STEP_FEATURES).alias("features")))
 
 
-def build_training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_training_sequences(
+    spark: SparkSession, data_dir: str, length: int = WINDOW_LENGTH, horizon: int = FAILURE_HORIZON
+) -> DataFrame:
     """Run-to-failure telemetry as scaled sliding windows, each labelled by the row that follows it."""
-    return sliding_windows(DataFolder(spark, data_dir).table("telemetry"))
+    return sliding_windows(DataFolder(spark, data_dir).table("telemetry"), length=length, horizon=horizon)
 
 
 def build_last_test_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,14 @@ from freshet.execution import concurrently
 from freshet.jobs.version_studies import (
     ErrorHistory,
     compare_models,
+    confusion_by_version,
     final_test_windows,
     prediction_trace,
     score_units,
     sweep_versions,
 )
 from freshet.models.dense import DenseModel, load_dense_model
+from freshet.operators.model_outputs import BINARY
 from freshet.operators.scaling import RangeScaler
 from freshet.operators.sequences import fit_reading_scaler, last_windows, sliding_windows
 from freshet.sources.data_folder import DataFolder
@@ -69,6 +71,13 @@ def failure_version_sweep(spark: SparkSession, data_dir: str, model_name: str =
     return swept.selectExpr("model_version", "n_samples as n_units", "accuracy", "mean_accuracy")
 
 
+def failure_confusion_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The confusion matrix of every studied failure classifier version, normalised by the predicted class."""
+    data = DataFolder(spark, data_dir)
+    is_studied = (F.col("task") == BINARY) & F.col("model_version").between(FIRST_STUDIED, LAST_STUDIED)
+    return confusion_by_version(final_test_windows(*_test_fleet(data)), data.table("model_versions").where(is_studied))
+
+
 def rul_version_sweep(spark: SparkSession, data_dir: str, model_name: str = "regression_loss_50") -> DataFrame:
     """The error of each studied version of a remaining-life model over all test windows, and their mean."""
     data = DataFolder(spark, data_dir)

@@ -20,7 +20,9 @@ def _production(name: str) -> str:
     return f"(SELECT * FROM model_versions WHERE model_name = '{name}' ORDER BY model_version DESC LIMIT 1)"
 
 
-_PRODUCTION_MODELS = f"JOIN {_production('classification_test')} c ON true JOIN {_production('regression_loss_0')} r ON true"
+_PRODUCTION_MODELS = f"""
+JOIN {_production("classification_test")} c ON true
+JOIN {_production("regression_loss_0")} r ON true"""
 _ACCURACY = f"avg((({_probability('m')} > 0.5) = (rul <= 30))::INT)"
 _MAE = f"avg(abs({_estimate('m')} - rul))"
 
@@ -65,6 +67,18 @@ SELECT model_version, count(rul) AS n_units, {_ACCURACY} AS accuracy, avg(accura
 FROM model_versions m LEFT JOIN inputs ON true
 WHERE model_name = 'classification_loss_45' AND model_version BETWEEN 38 AND 67 GROUP BY model_version"""
 
+FAILURE_CONFUSION_BY_VERSION = f"""
+WITH {_FINAL_INPUTS},
+judged AS (
+    SELECT model_name, model_version, (rul <= 30)::INT AS label, ({_probability("m")} > 0.5)::INT AS prediction
+    FROM model_versions m JOIN inputs ON true WHERE task = 'binary' AND model_version BETWEEN 38 AND 67),
+classes AS (SELECT DISTINCT model_name, model_version, unnest([label, prediction]) AS class FROM judged)
+SELECT model_name, model_version, t.class AS true_class, p.class AS predicted_class,
+       count(*) FILTER (label = t.class AND prediction = p.class) AS n,
+       n / greatest(count(*) FILTER (prediction = p.class), 1) AS share
+FROM classes t JOIN classes p USING (model_name, model_version) JOIN judged USING (model_name, model_version)
+GROUP BY model_name, model_version, t.class, p.class"""
+
 RUL_VERSION_SWEEP = f"""
 WITH {TEST_WINDOWS},
 inputs AS (SELECT to_last + more AS rul, {_INPUT} FROM sliding JOIN truth USING (unit_id) WHERE more IS NOT NULL)

@@ -22,7 +22,8 @@ IMPORTED_NETWORK = "digit_network"
 def image_store_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored images with scaled pixels, each in the initial set or the one that arrives later."""
     store = ImageStore(Location.fresh(spark, "images")).build(_images(spark, data_dir))
-    initial, later = store.initial().withColumn("subset", F.lit("initial")), store.later().withColumn("subset", F.lit("later"))
+    initial = store.initial().withColumn("subset", F.lit("initial"))
+    later = store.later().withColumn("subset", F.lit("later"))
     return initial.unionByName(later).select("sample_id", "position", "subset", "data", "label")
 
 
@@ -46,7 +47,8 @@ def image_model_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out predictions of every network in the search that yields the first digit model."""
     folder = Location.fresh(spark, "training")
     search = ImageTrainer(folder, DIGIT_MODEL).bootstrap(ImageStore(folder / "images").build(_images(spark, data_dir)))
-    return search.held_out_predictions().select("trial", "sample_id", "label", "width1", "width2", "prediction", "is_best")
+    predictions = search.held_out_predictions()
+    return predictions.select("trial", "sample_id", "label", "width1", "width2", "prediction", "is_best")
 
 
 def train_image_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

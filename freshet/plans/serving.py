@@ -110,8 +110,9 @@ def image_cumulative_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     trainer = ImageTrainer(folder, DIGIT_MODEL)
     job = ImageRetraining(folder, trainer, _initial_training_images(data, folder), MessageLog(folder / "topics"))
     job.drain(data.stream(MESSAGES))
-    if not trainer.registry.version_numbers(DIGIT_MODEL):
-        return spark.createDataFrame([], "sample_id bigint, label int, prediction int, n_stored bigint, model_version int")
+    if not trainer.registry.n_versions(DIGIT_MODEL):
+        schema = "sample_id bigint, label int, prediction int, n_stored bigint, model_version int"
+        return spark.createDataFrame([], schema)
 
     version = trainer.registry.version(DIGIT_MODEL)
     test_images = with_data(validate_images(data.table("digit_images")).rows.where(F.col("origin") == "test"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from freshet.execution import checkpoint, spread
 from freshet.jobs.wine import TARGET, import_lab_results, train_quality_model
 from freshet.models.elastic_net import coefficients, fit_elastic_net
-from freshet.operators.splits import DEFAULT_SEED, is_test_row
+from freshet.operators.splits import DEFAULT_SEED, TEST_SHARE, is_test_row
 from freshet.schemas import WINE_FEATURES, WINE_FIELDS
 from freshet.sources.data_folder import DataFolder
 from freshet.sources.delimited import infer_column_roles, parse_delimited
@@ -26,7 +26,9 @@ def infer_csv_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_column_roles(_lines(spark, data_dir), TARGET)
 
 
-def wine_random_split(spark: SparkSession, data_dir: str, test_share: float = 0.25, seed: int = DEFAULT_SEED) -> DataFrame:
+def wine_random_split(
+    spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Whether each sample trains or tests, chosen at random but the same on every run."""
     subset = F.when(is_test_row(F.col("line_id"), test_share, seed), "test").otherwise("train")
     return parse_delimited(_lines(spark, data_dir), WINE_FIELDS).rows.select("line_id", TARGET, subset.alias("subset"))

@@ -9,7 +9,8 @@ split AS (
     FROM wine_lines)"""
 _IS_NUMBER = f"regexp_full_match(value, {NUMBER}) AND isfinite(TRY_CAST(value AS DOUBLE))"
 _TYPED_FIELDS = ", ".join(
-    f"TRY_CAST(fields[{place}] AS {data_type}) AS {name}" for place, (name, data_type) in enumerate(WINE_FIELDS.items(), 1)
+    f"TRY_CAST(fields[{place}] AS {data_type}) AS {name}"
+    for place, (name, data_type) in enumerate(WINE_FIELDS.items(), start=1)
 )
 
 READ_WINE_CSV = f"""

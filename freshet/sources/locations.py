@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 
 from freshet.session import shared_folder
 
+_NUMBER_WIDTH = 10
+
 
 @dataclass(frozen=True)
 class Location:
@@ -37,13 +39,11 @@ class Location:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
-    def children(self) -> list[str]:
-        """The sorted names in this folder, without those that Spark treats as hidden."""
-        file_system, path = self._resolve()
-        if not file_system.exists(path):
-            return []
-        names = (status.getPath().getName() for status in file_system.listStatus(path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+    def children(self, pattern: str = "[^_.]*", part: slice = slice(None)) -> list[str]:
+        """The sorted names that match a glob pattern, by default all but hidden ones. Only ``part`` is fetched."""
+        file_system, path = (self / pattern)._resolve()
+        statuses = file_system.globStatus(path) or []
+        return [statuses[index].getPath().getName() for index in range(len(statuses))[part]]
 
     def read_json(self) -> Any:
         """Read a small JSON document."""
@@ -100,26 +100,37 @@ class FolderSeries:
 
     location: Location
 
-    def entries(self) -> list[Entry]:
-        found = (re.fullmatch(r"(\d+)-(.+)", child) for child in self.location.children())
-        return [Entry(int(match[1]), match[2], self.location / match[0]) for match in found if match]
+    def entries(self, part: slice = slice(None)) -> list[Entry]:
+        """The entries in order. Entry number ``n`` is at index ``n - 1``."""
+        return self._matching("*", part)
 
     def find(self, name: str) -> Entry | None:
-        return next((entry for entry in self.entries() if entry.name == name), None)
+        return next(iter(self._matching(checked_name(name))), None)
 
     def latest(self) -> Entry | None:
-        return max(self.entries(), default=None)
+        return next(iter(self.entries(slice(-1, None))), None)
+
+    def count(self) -> int:
+        latest = self.latest()
+        return latest.number if latest else 0
 
     def add(self, write: Callable[[Entry], object], name: str | None = None) -> Entry:
         """Add an entry through ``write``, or return the one that has this name. Without a name it is always new."""
         name = name or uuid.uuid4().hex
-        if not re.fullmatch(r"[\w.-]+", name):
-            raise ValueError(f"{name!r} may hold only letters, digits, points, hyphens and underscores")
-        entries = self.entries()
-        for entry in entries:
-            if entry.name == name:
-                return entry
-        number = entries[-1].number + 1 if entries else 1
-        entry = Entry(number, name, self.location / f"{number:010d}-{name}")
+        if existing := self.find(name):
+            return existing
+        number = self.count() + 1
+        entry = Entry(number, name, self.location / f"{number:0{_NUMBER_WIDTH}d}-{name}")
         entry.location.write_once(lambda pending: write(entry._replace(location=pending)))
         return entry
+
+    def _matching(self, name_pattern: str, part: slice = slice(None)) -> list[Entry]:
+        children = self.location.children(f"{'[0-9]' * _NUMBER_WIDTH}-{name_pattern}", part)
+        return [Entry(int(child[:_NUMBER_WIDTH]), child.partition("-")[2], self.location / child) for child in children]
+
+
+def checked_name(name: str) -> str:
+    """Refuse a name that is not safe as a folder name on every file system."""
+    if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name):
+        raise ValueError(f"{name!r} may hold only letters and digits, and after them points, hyphens and underscores")
+    return name

@@ -1,13 +1,13 @@
 """Parquet tables that grow by named loads, so that a repeated load changes nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from freshet.operators.ordering import keep_latest
-from freshet.sources.locations import Entry, FolderSeries, Location
+from freshet.sources.locations import Entry, FolderSeries, Location, checked_name
 
 LOAD_NUMBER = "load_no"
 DELETED = "is_deleted"
@@ -17,40 +17,40 @@ def _as_struct(schema: str | StructType) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
-def _read_entries(spark: SparkSession, schema: StructType, entries: Sequence[Entry]) -> DataFrame:
-    if not entries:
-        return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(*[entry.location.path for entry in entries])
+def _read_folders(spark: SparkSession, schema: StructType, folders: Sequence[Location]) -> DataFrame:
+    rows = spark.read.schema(schema).parquet(*[folder.path for folder in folders], recursiveFileLookup=True)
+    # The limit tells the optimizer that the table is empty, so it can drop the joins with it.
+    return rows if folders else rows.limit(0)
 
 
 def write_table(rows: DataFrame, location: Location) -> DataFrame:
     """Store rows as a Parquet table, unless it exists, and return the stored table."""
     location.write_once(lambda pending: rows.write.parquet(pending.path))
-    return location.spark.read.schema(rows.schema).parquet(location.path)
+    return _read_folders(location.spark, rows.schema, [location])
 
 
 class AppendTable:
-    """A table to which each named load is added exactly once."""
+    """A table to which each named load is added exactly once. Several jobs may append to it at the same time."""
 
     def __init__(self, location: Location, schema: str | StructType):
         self.location = location
         self.schema = _as_struct(schema)
-        self._loads = FolderSeries(location)
 
     def append(self, rows: DataFrame, load: str) -> DataFrame:
         """Add the table's columns of ``rows`` unless ``load`` is stored already, and return that load as stored."""
-        entry = self._loads.add(lambda new: rows.select(*self.schema.names).write.parquet(new.location.path), load)
-        return _read_entries(self.location.spark, self.schema, [entry])
+        return write_table(rows.select(*self.schema.names), self.location / checked_name(load))
 
     def loads(self) -> list[str]:
-        """The names of the stored loads, oldest first."""
-        return [entry.name for entry in self._loads.entries()]
+        """The sorted names of the stored loads."""
+        return self.location.children()
 
-    def read(self, loads: Sequence[str] | None = None) -> DataFrame:
-        """All rows, or those of the named loads."""
-        wanted = None if loads is None else set(loads)
-        entries = [entry for entry in self._loads.entries() if wanted is None or entry.name in wanted]
-        return _read_entries(self.location.spark, self.schema, entries)
+    def read(self, loads: Iterable[str] | None = None) -> DataFrame:
+        """All rows that are stored now, or only those of the named loads."""
+        if loads is None:
+            folders = [self.location] if self.location.exists() else []
+        else:
+            folders = [self.location / load for load in sorted(set(loads).intersection(self.loads()))]
+        return _read_folders(self.location.spark, self.schema, folders)
 
     def follow(self) -> DataFrame:
         """The table as a stream that delivers each row once."""
@@ -60,7 +60,7 @@ class AppendTable:
 
 
 class KeyedTable:
-    """A table with one row per key, changed by upserts and deletes.
+    """A table with one row per key, changed by upserts and deletes from one job.
 
     A merge writes only the changed rows, so its cost does not depend on the size of the table. Reads resolve the
     changes: the row that ranks highest by ``precedence`` wins, then the one from the latest load. After every
@@ -82,7 +82,7 @@ class KeyedTable:
         self.compact_every = compact_every
         self._stored_schema = StructType(list(self.schema)).add(LOAD_NUMBER, "long").add(DELETED, "boolean")
         self._changes = FolderSeries(location / "changes")
-        self._compacted = FolderSeries(location / "compacted")
+        self._compacted = location / "compacted"
 
     def merge(self, rows: DataFrame, load: str, delete: DataFrame | None = None) -> DataFrame:
         """Remove the keys in ``delete``, then insert or replace ``rows``. Returns the load's rows as stored."""
@@ -96,26 +96,30 @@ class KeyedTable:
 
         entry = self._changes.add(write, load)
         if entry.number % self.compact_every == 0:
-            resolved = self._resolve(entry.number)
-            self._compacted.add(lambda new: resolved.write.parquet(new.location.path), str(entry.number))
-        stored = _read_entries(self.spark, self._stored_schema, [entry])
+            write_table(self._resolve(entry.number), self._compacted / entry.number)
+        stored = _read_folders(self.spark, self._stored_schema, [entry.location])
         return stored.where(~F.col(DELETED)).select(*self.schema.names)
 
-    def loads(self) -> list[str]:
-        """The names of the merged loads. Load number ``n`` is at index ``n - 1``."""
-        return [entry.name for entry in self._changes.entries()]
+    def n_loads(self) -> int:
+        """The number of the latest load. Loads count from 1."""
+        return self._changes.count()
+
+    def loads(self, as_of: int) -> list[str]:
+        """The names of the loads up to number ``as_of``."""
+        return [entry.name for entry in self._changes.entries(slice(as_of))]
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were after load number ``as_of``."""
-        return self._resolve(len(self.loads()) if as_of is None else as_of).select(*self.schema.names)
+        return self._resolve(self.n_loads() if as_of is None else as_of).select(*self.schema.names)
 
     def follow(self) -> DataFrame:
         """The changes as a stream, with the further columns ``load_no`` and ``is_deleted``."""
         return AppendTable(self._changes.location, self._stored_schema).follow()
 
     def _resolve(self, as_of: int) -> DataFrame:
-        base = [entry for entry in self._compacted.entries() if int(entry.name) <= as_of][-1:]
-        covered = int(base[0].name) if base else 0
-        changes = [entry for entry in self._changes.entries() if covered < entry.number <= as_of]
-        stored = _read_entries(self.spark, self._stored_schema, base + changes)
+        compactions = range(as_of - as_of % self.compact_every, 0, -self.compact_every)
+        covered = next((number for number in compactions if (self._compacted / number).exists()), 0)
+        folders = [self._compacted / covered] if covered else []
+        folders += [entry.location for entry in self._changes.entries(slice(covered, as_of))]
+        stored = _read_folders(self.spark, self._stored_schema, folders)
         return keep_latest(stored, self.key, [*self.precedence, LOAD_NUMBER, ~F.col(DELETED)]).where(~F.col(DELETED))

@@ -54,7 +54,7 @@ class BurstTracker(StreamJob):
     def close_open_bursts(self) -> None:
         """Declare the input ended, which closes the bursts that were still waiting for their silence."""
         waiting = self.bursts.read().where(~F.col("is_closed"))
-        self.bursts.merge(waiting.withColumn("is_closed", F.lit(True)), f"end-{len(self.bursts.loads())}")
+        self.bursts.merge(waiting.withColumn("is_closed", F.lit(True)), f"end-{self.bursts.n_loads()}")
 
     def in_closed_bursts(self, datagrams: DataFrame, as_of: int) -> DataFrame:
         """Drop the datagrams of bursts that were open after a load. Only a source's last burst can be open."""
@@ -132,7 +132,7 @@ class WallClockBursts(StreamJob):
             self.bursts.append(closed, load)
 
     def drain(self, stream: DataFrame) -> Self:
-        """Process what has arrived and wait until every burst has closed. Timers would keep the query alive for good."""
+        """Process what has arrived, and stop once every burst has closed. A query with timers never ends by itself."""
         query = self._writer(stream).trigger(availableNow=True).start()
         try:
             while not query.awaitTermination(self._POLL_SECONDS):

@@ -1,25 +1,27 @@
 """Jobs on the stream of new census rows, which arrive as JSON lines."""
 
 from collections.abc import Mapping
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freshet import schemas
 from freshet.execution import concurrently, spread
-from freshet.functions.payloads import completion_payload, retrain_payload
+from freshet.functions.payloads import completion_payload, response_payload, retrain_payload, stable_request_id
 from freshet.jobs.census import BRACKET, append_records, labelled
 from freshet.jobs.income_training import IncomeTrainer
 from freshet.operators.messages import BATCH_SIZE
 from freshet.operators.preprocessing import Preprocessor
+from freshet.schemas import CENSUS_FIELDS, LINES, ddl
 from freshet.sources.json_lines import BatchArchive, parse_records
 from freshet.sources.locations import Location
 from freshet.sources.tables import AppendTable
 from freshet.sources.topics import MessageBus, outgoing, single_message
 from freshet.streaming.job import BatchCounter, StreamJob
 
+RESPONSE_TOPIC = "app_messages"
 RETRAIN_TOPIC = "retrain_topic"
-_REJECT_SCHEMA = f"{schemas.LINES}, reason string"
+_REJECT_SCHEMA = f"{LINES}, reason string"
 
 
 class RecordEncoding(StreamJob):
@@ -28,19 +30,41 @@ class RecordEncoding(StreamJob):
     A new category does not stop the stream. It gets its column's next code and is counted in ``n_unseen``.
     """
 
-    def __init__(self, folder: Location, preprocessor: Preprocessor, fields: Mapping[str, str] = schemas.CENSUS_FIELDS):
+    def __init__(self, folder: Location, preprocessor: Preprocessor, fields: Mapping[str, str] = CENSUS_FIELDS):
         super().__init__(folder)
         self.preprocessor = preprocessor
         numeric, coded = preprocessor.roles.numeric, preprocessor.vocabulary.sizes
         self.fields = {name: data_type for name, data_type in fields.items() if name in numeric or name in coded}
         features = {name: "double" if name in numeric else "int" for name in (*self.fields, *coded)}
-        self.encoded = AppendTable(folder / "encoded", f"line_id bigint, {schemas.ddl(features)}, n_unseen int")
+        self.encoded = AppendTable(folder / "encoded", f"line_id bigint, {ddl(features)}, n_unseen int")
         self.rejects = AppendTable(folder / "rejects", _REJECT_SCHEMA)
 
     def process(self, batch: DataFrame, load: str) -> None:
         records, rejects = parse_records(spread(batch, "line_id"), self.fields)
         encoded = self.preprocessor.transform(records).withColumn("n_unseen", F.size("unseen"))
-        concurrently(self.spark, [lambda: self.encoded.append(encoded, load), lambda: self.rejects.append(rejects, load)])
+        writes = (lambda: self.encoded.append(encoded, load), lambda: self.rejects.append(rejects, load))
+        concurrently(self.spark, writes)
+
+
+class IncomeScoring(StreamJob):
+    """Answers each record with the newest saved income model, so a rebuilt model takes over without a restart."""
+
+    def __init__(
+        self, folder: Location, trainer: IncomeTrainer, bus: MessageBus, fields: Mapping[str, str] = CENSUS_FIELDS
+    ):
+        super().__init__(folder)
+        self.trainer, self.bus, self.fields = trainer, bus, fields
+        self.served = AppendTable(folder / "served", "line_id bigint, model_id int, probability double, prediction int")
+        self.rejects = AppendTable(folder / "rejects", _REJECT_SCHEMA)
+        self._load_model = lru_cache(maxsize=1)(trainer.load)
+
+    def process(self, batch: DataFrame, load: str) -> None:
+        records, rejects = parse_records(spread(batch, "line_id"), self.fields)
+        self.rejects.append(rejects, load)
+        model_id = self.trainer.latest_model_id()
+        scored = self._load_model(model_id).predict(records, ["line_id"]).withColumn("model_id", F.lit(model_id))
+        response = response_payload(stable_request_id("census", F.col("line_id")), F.col("prediction").cast("double"))
+        self.bus.publish(RESPONSE_TOPIC, outgoing(self.served.append(scored, load), "line_id", response), load)
 
 
 class IncomeRetraining(StreamJob):
@@ -53,7 +77,7 @@ class IncomeRetraining(StreamJob):
         super().__init__(folder)
         self.base, self.bus = base, bus
         self.fields = dict(base.drop("row_id").dtypes)
-        record_schema = f"line_id bigint, {schemas.ddl(self.fields)}"
+        record_schema = f"line_id bigint, {ddl(self.fields)}"
         self.trainer = IncomeTrainer(folder)
         self.records = AppendTable(folder / "records", f"{record_schema}, batch_id bigint")
         self.archive = BatchArchive(folder / "archive", record_schema)

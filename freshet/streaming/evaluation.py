@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from freshet.execution import checkpoint
 from freshet.jobs.sequence_training import SequenceTrainer
 from freshet.jobs.version_studies import VERSION_KEY, evaluate_versions, final_test_windows
-from freshet.operators.units import ROW_KEY, last_rows
+from freshet.operators.units import distinct_rows, last_rows
 from freshet.sources.locations import Location
 from freshet.sources.tables import AppendTable
 from freshet.streaming.job import StreamJob
@@ -45,7 +45,8 @@ class TrainedModelEvaluation(StreamJob):
     def __init__(self, folder: Location, trainer: SequenceTrainer, test_telemetry: DataFrame, truth: DataFrame):
         super().__init__(folder)
         self.trainer, self.test_telemetry, self.truth = trainer, test_telemetry, truth
-        self.history = AppendTable(folder / "history", "model_name string, model_version int, metric string, value double")
+        schema = "model_name string, model_version int, metric string, value double"
+        self.history = AppendTable(folder / "history", schema)
 
     def published_versions(self) -> DataFrame:
         """The stream that this job runs on."""
@@ -61,4 +62,4 @@ class TrainedModelEvaluation(StreamJob):
     @cached_property
     def _final_rows(self) -> DataFrame:
         """Each version scales with its own ranges, so the shared part of the work ends at the units' last rows."""
-        return checkpoint(last_rows(self.test_telemetry.dropDuplicates(ROW_KEY)))
+        return checkpoint(last_rows(distinct_rows(self.test_telemetry)))

@@ -17,7 +17,10 @@ from freshet.sources.telemetry import damaged_lines, data_lines, pack_readings,
 from freshet.streaming.job import StreamJob
 
 _REJECT_SCHEMA = f"{schemas.FEED}, n_fields int, reason string"
-_ROW_SCHEMA = "unit_id bigint, cycle bigint, readings array<double>"
+_LINE_SCHEMA = (
+    "datagram_id bigint, source string, sent_at timestamp, unit_id bigint, cycle bigint, readings array<double>"
+)
+_SCORE_SCHEMA = "unit_id bigint, last_cycle bigint, probability double, predicted_rul double"
 
 
 class FeedLanding(StreamJob):
@@ -25,7 +28,7 @@ class FeedLanding(StreamJob):
 
     def __init__(self, folder: Location):
         super().__init__(folder)
-        self.lines = AppendTable(folder / "lines", f"datagram_id bigint, source string, sent_at timestamp, {_ROW_SCHEMA}")
+        self.lines = AppendTable(folder / "lines", _LINE_SCHEMA)
         self.rejects = AppendTable(folder / "rejects", _REJECT_SCHEMA)
 
     def process(self, batch: DataFrame, load: str) -> None:
@@ -88,9 +91,7 @@ class LiveUnitScoring(StreamJob):
         self.scaler, self.classifier, self.regressor = scaler, classifier, regressor
         window = "array<struct<cycle: bigint, datagram_id: bigint, readings: array<double>>>"
         self.recent = KeyedTable(folder / "recent", f"unit_id bigint, window {window}", ["unit_id"])
-        self.scores = KeyedTable(
-            folder / "scores", "unit_id bigint, last_cycle bigint, probability double, predicted_rul double", ["unit_id"]
-        )
+        self.scores = KeyedTable(folder / "scores", _SCORE_SCHEMA, ["unit_id"])
 
     def process(self, batch: DataFrame, load: str) -> None:
         with cached(data_lines(spread(batch, "datagram_id")).select(*ROW_KEY, "datagram_id", "readings")) as lines:

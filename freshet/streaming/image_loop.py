@@ -83,7 +83,8 @@ class RequestScoring(MessageJob):
     def __init__(self, folder: Location, model: DenseModel, bus: MessageBus, topics: Topics = DIGIT_TOPICS):
         super().__init__(folder, topics)
         self.model, self.bus = model, bus
-        self.served = AppendTable(folder / "served", "message_id bigint, request_id string, model_version int, prediction int")
+        schema = "message_id bigint, request_id string, model_version int, prediction int"
+        self.served = AppendTable(folder / "served", schema)
 
     def handle(self, decoded: DataFrame, load: str) -> None:
         version = F.lit(self.model.version)

@@ -64,7 +64,7 @@ class CarriedValue:
 
     def get(self, before: str | None = None) -> Any:
         """The latest value. A load passes its own name, so that a retry sees what the first attempt saw."""
-        earlier = [entry for entry in self._values.entries() if entry.name != before]
+        earlier = [entry for entry in self._values.entries(slice(-2, None)) if entry.name != before]
         return (earlier[-1].location / "value.json").read_json() if earlier else self._initial
 
     def set(self, value: Any, load: str) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshet import schemas
-from freshet.execution import cached, spread
+from freshet.execution import cached, concurrently, spread
 from freshet.functions.payloads import retrain_payload
 from freshet.operators.messages import (
     BATCH_SIZE,
@@ -51,7 +51,8 @@ class MessageDecoding(MessageJob):
 
     def __init__(self, folder: Location, topics: Topics = DIGIT_TOPICS):
         super().__init__(folder, topics)
-        self.messages = AppendTable(folder / "messages", f"message_id bigint, topic string, {schemas.ddl(MESSAGE_FIELDS)}")
+        schema = f"message_id bigint, topic string, {schemas.ddl(MESSAGE_FIELDS)}"
+        self.messages = AppendTable(folder / "messages", schema)
 
     def handle(self, decoded: DataFrame, load: str) -> None:
         self.messages.append(decoded.where("is_object"), load)
@@ -66,7 +67,8 @@ class TrainingImages:
         self._table = AppendTable(folder, "origin string, source_id bigint, data array<float>, label int")
 
     def start_from(self, initial_images: DataFrame) -> None:
-        self._table.append(initial_images.selectExpr("'initial' as origin", "sample_id as source_id", "data", "label"), "initial")
+        images = initial_images.selectExpr("'initial' as origin", "sample_id as source_id", "data", "label")
+        self._table.append(images, "initial")
 
     def add(self, requests: DataFrame, load: str) -> None:
         self._table.append(requests.selectExpr("'request' as origin", "message_id as source_id", "data", "label"), load)
@@ -74,7 +76,9 @@ class TrainingImages:
     def read(self, up_to_message: int | None = None) -> DataFrame:
         """All images, or the initial ones and the requests up to a message id."""
         images = self._table.read()
-        return images if up_to_message is None else images.where(f"origin = 'initial' or source_id <= {up_to_message:d}")
+        if up_to_message is None:
+            return images
+        return images.where((F.col("origin") == "initial") | (F.col("source_id") <= up_to_message))
 
 
 class RequestCollection(MessageJob):
@@ -130,7 +134,7 @@ class PredictionMatching(MessageJob):
     def __init__(self, folder: Location, max_delay: timedelta = MAX_ANSWER_DELAY, topics: Topics = DIGIT_TOPICS):
         super().__init__(folder, topics)
         self.max_delay = max_delay
-        side = "message_id bigint, request_id string, sent_at timestamp"
+        side = "load string, message_id bigint, request_id string, sent_at timestamp"
         self._requests = AppendTable(folder / "requests", f"{side}, label int")
         self._answers = AppendTable(folder / "answers", f"{side}, prediction int")
         self.pairs = AppendTable(
@@ -140,18 +144,16 @@ class PredictionMatching(MessageJob):
         )
 
     def handle(self, decoded: DataFrame, load: str) -> None:
-        earlier_loads = [name for name in self._requests.loads() if name != load]
-        requests = self._requests.append(decoded.where("is_request"), load)
-        answers = self._answers.append(decoded.where("is_answer"), load)
+        stamped, reach = decoded.withColumn("load", F.lit(load)), F.lit(self.max_delay)
+        steps = (
+            lambda: self._requests.append(stamped.where("is_request"), load),
+            lambda: self._answers.append(stamped.where("is_answer"), load),
+            decoded.agg(F.unix_micros(F.min("sent_at") - reach), F.unix_micros(F.max("sent_at") + reach)).first,
+        )
+        requests, answers, bounds_us = concurrently(self.spark, steps)
+        in_reach = F.col("sent_at").between(*[F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds_us])
 
         # A pair is found in the micro-batch that brings its later half, so it is found once.
-        pairs = timely_pairs(requests, answers, self.max_delay)
-        if earlier_loads:
-            reach = F.lit(self.max_delay)
-            bounds = decoded.agg(F.unix_micros(F.min("sent_at") - reach), F.unix_micros(F.max("sent_at") + reach))
-            in_reach = F.col("sent_at").between(*[F.timestamp_micros(F.lit(us).cast("long")) for us in bounds.first()])
-            old_requests = self._requests.read(earlier_loads).where(in_reach)
-            old_answers = self._answers.read(earlier_loads).where(in_reach)
-            pairs = pairs.union(timely_pairs(old_requests, answers, self.max_delay))
-            pairs = pairs.union(timely_pairs(requests, old_answers, self.max_delay))
-        self.pairs.append(pairs, load)
+        of_new_requests = timely_pairs(requests, self._answers.read().where(in_reach), self.max_delay)
+        old_requests = self._requests.read().where(in_reach & (F.col("load") != load))
+        self.pairs.append(of_new_requests.union(timely_pairs(old_requests, answers, self.max_delay)), load)

@@ -44,7 +44,7 @@ class FeedIngestion(StreamJob):
 
     def closed_lines(self, as_of: int) -> DataFrame:
         """The data lines of the bursts that were closed after a given load of the bursts table."""
-        return self.tracker.in_closed_bursts(self.landing.lines.read(self.tracker.bursts.loads()[:as_of]), as_of)
+        return self.tracker.in_closed_bursts(self.landing.lines.read(self.tracker.bursts.loads(as_of)), as_of)
 
 
 class RollingRetraining(StreamJob):
@@ -76,9 +76,10 @@ class RollingRetraining(StreamJob):
 
     def process(self, batch: DataFrame, load: str) -> None:
         as_of = batch.agg(F.max(LOAD_NUMBER)).first()[0]
-        if as_of is not None:
-            tag = f"bursts-{as_of}"
-            self._announce(self.trainer.published(tag) or self.trainer.train_on_snapshot(self._training_set(as_of), tag))
+        if as_of is None:
+            return
+        tag = f"bursts-{as_of}"
+        self._announce(self.trainer.published(tag) or self.trainer.train_on_snapshot(self._training_set(as_of), tag))
 
     def _training_set(self, as_of: int) -> DataFrame:
         initial = pack_readings(first_units(self.stored_telemetry, self.n_units))
@@ -87,7 +88,7 @@ class RollingRetraining(StreamJob):
 
         # Once the set is full its lowest id only rises, so the scans can skip every unit below it.
         previous = self.trainer.training_data()
-        if previous["n_units"] >= self.n_units:
+        if previous.get("n_units", 0) >= self.n_units:
             history = history.where(F.col("unit_id") >= previous["lowest_unit"])
         return unpack_readings(keep_latest(latest_units(history, self.n_units), ROW_KEY, ["datagram_id"]))
 

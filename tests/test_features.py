@@ -123,7 +123,8 @@ def test_reshaping_is_row_major(spark, shape):
 
 def test_images_are_checked_against_the_given_shape_and_classes(spark):
     flawed = [(None, 0), ([0], 0), ([0, None], 0), ([0, 256], 0), ([-1, 0], 0), ([0, 0], 3), ([0, 0], None)]
-    rows = [(k, "train", *image) for k, image in enumerate(flawed)] + [(7, "test", [0, 0], 0), (8, "train", [0, 255], 2)]
+    rows = [(k, "train", *image) for k, image in enumerate(flawed)]
+    rows += [(7, "test", [0, 0], 0), (8, "train", [0, 255], 2)]
     valid, rejects = validate_images(frame(spark, schemas.IMAGES, rows), shape=(2, 1), n_classes=3)
     reasons = [reason for _, reason in rows_of(rejects, "sample_id", "reason")]
     assert reasons == ["bad_shape"] * 2 + ["bad_pixel"] * 3 + ["bad_label"] * 2

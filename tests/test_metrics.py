@@ -68,7 +68,8 @@ def test_odd_outputs_give_defined_predictions(spark):
         ("regression", [], None, None),
         ("ranking", [1.0, 1.0], None, None),
     ]
-    samples = frame(spark, "k int, task string, outputs array<double>", [(k, *case[:2]) for k, case in enumerate(cases)])
+    rows = [(k, *case[:2]) for k, case in enumerate(cases)]
+    samples = frame(spark, "k int, task string, outputs array<double>", rows)
     predicted = rows_of(with_predictions(samples, n_classes=3), "k", "score", "prediction")
     assert predicted == [(k, *case[2:]) for k, case in enumerate(cases)]
 
@@ -80,7 +81,8 @@ def test_impossible_labels_are_left_out(spark):
 
 
 def test_the_best_trial_is_finished_finite_and_earliest(spark):
-    rows = [trial(1, -9.0, status="fail"), trial(2, math.nan), trial(3, -math.inf), trial(5, -1.0), *[trial(4, -1.0)] * 2]
+    rows = [trial(1, -9.0, status="fail"), trial(2, math.nan), trial(3, -math.inf)]
+    rows += [trial(5, -1.0), trial(4, -1.0), trial(4, -1.0)]
     assert rows_of(best_trials(frame(spark, schemas.TRIALS, rows)), "trial_id", "n_candidates") == [(4, 2)]
 
 
@@ -98,12 +100,13 @@ def test_improvements_after_the_stop_do_not_count(spark):
 
 
 def test_winners_are_published_once_and_in_trial_order(spark, folder):
+    schema = "model_name string, model_version int, run_id string, description string"
     existing = [("model", 1, "old", None), ("model", 5, "known", "None")]
     runs = [("model", "b"), ("model", "known"), ("model", "a"), ("model", "b"), ("fresh", "known")]
     trials = [trial(number, 1.0, experiment=number, name=name, run=run) for number, (name, run) in enumerate(runs)]
     catalog = VersionCatalog(folder)
     for _ in range(2):
-        catalog.start_from(frame(spark, "model_name string, model_version int, run_id string, description string", existing))
+        catalog.start_from(frame(spark, schema, existing))
         catalog.publish_winners(frame(spark, schemas.TRIALS, trials))
     assert rows_of(catalog.read(), "model_name", "model_version", "run_id", "description", "loss", "stage") == [
         ("fresh", 1, "known", "params4", 1.0, "Production"),

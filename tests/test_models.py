@@ -48,7 +48,10 @@ def test_pooling_finds_level_and_trend_past_missing_readings(spark):
 
 
 def test_imported_models_load_by_version_and_check_their_input(spark):
-    rows = [model_row("m", 1, "regression", [[1.0, 1.0]], [0.5]), model_row("m", 4, "binary", [[1.0]], [0.0], [[1.0, -1.0]], [0.0])]
+    rows = [
+        model_row("m", 1, "regression", [[1.0, 1.0]], [0.5]),
+        model_row("m", 4, "binary", [[1.0]], [0.0], hidden_weights=[[1.0, -1.0]], hidden_bias=[0.0]),
+    ]
     versions = frame(spark, schemas.MODEL_VERSIONS, rows)
     models = [dense.load_dense_model(versions, "m", 1), dense.load_dense_model(versions, "m")]
     inputs = frame(spark, "x array<float>", [([1.0, 3.0],), ([2.0, None],)])
@@ -63,7 +66,8 @@ def test_imported_models_load_by_version_and_check_their_input(spark):
 
 def test_more_models_than_fit_in_one_pass_are_all_applied(spark, monkeypatch):
     monkeypatch.setattr(dense, "MAX_WEIGHTS_PER_PASS", 1)
-    regressors = frame(spark, schemas.MODEL_VERSIONS, [model_row("m", v, "regression", [[1.0]], [v]) for v in (1, 2, 3)])
+    rows = [model_row("m", version, "regression", [[1.0]], [version]) for version in (1, 2, 3)]
+    regressors = frame(spark, schemas.MODEL_VERSIONS, rows)
     evaluated = evaluate_versions(frame(spark, WINDOWS, [([[5.0]], 5, 1)]), regressors)
     assert rows_of(evaluated, "model_version", "mae") == [(1, 1), (2, 2), (3, 3)]
 
@@ -74,7 +78,8 @@ def test_more_models_than_fit_in_one_pass_are_all_applied(spark, monkeypatch):
 
 
 def test_versions_are_listed_even_without_test_units_and_ties_go_to_the_lowest(spark):
-    versions = frame(spark, schemas.MODEL_VERSIONS, [model_row("m", v, "binary", [[0.0]], [v - 1.5]) for v in (1, 2, 3)])
+    rows = [model_row("m", version, "binary", [[0.0]], [version - 1.5]) for version in (1, 2, 3)]
+    versions = frame(spark, schemas.MODEL_VERSIONS, rows)
     windows = frame(spark, WINDOWS, [([[1.0]], 5, 1)])
     unevaluated = evaluate_versions(windows.limit(0), versions)
     assert rows_of(unevaluated, "n_samples", "accuracy", "report[1].f1_score") == [(0, None, 0)] * 3
@@ -90,7 +95,9 @@ def test_a_trace_numbers_windows_across_units_and_tolerates_absent_versions(spar
     assert rows_of(trace) == [(3, 2, 27, 10, None, 7), (4, 3, 26, None, None, 7)]
 
 
-@pytest.mark.parametrize(("n_rows", "alpha", "l1_ratio"), [(200, 0.5, 0.5), (200, 0.1, 1.0), (200, 2.0, 0.0), (1, 0.5, 0.5)])
+@pytest.mark.parametrize(
+    ("n_rows", "alpha", "l1_ratio"), [(200, 0.5, 0.5), (200, 0.1, 1.0), (200, 2.0, 0.0), (1, 0.5, 0.5)]
+)
 def test_elastic_net_meets_the_conditions_of_its_minimum(spark, n_rows, alpha, l1_ratio):
     generator = np.random.default_rng(0)
     x = generator.normal(size=(n_rows, 4)) * [30, 1, 0.003, 0] + [100, 0, 1, 5]
@@ -110,7 +117,8 @@ def test_each_wine_run_registers_the_next_version_and_a_retry_none(tiny, folder)
         train_quality_model(tiny.table("wine_lines"), folder, alpha, run_id=run_id)
     registry = ModelRegistry(folder / "registry")
     assert rows_of(registry.versions(), "model_version", "run_id") == [(1, "a"), (2, "b")]
-    assert rows_of(registry.runs(), "params.alpha", "sort_array(map_keys(metrics))")[0] == ("0.1", ["mae", "r2", "rmse"])
+    recorded = rows_of(registry.runs(), "params.alpha", "sort_array(map_keys(metrics))")
+    assert recorded == [("0.1", ["mae", "r2", "rmse"]), ("0.5", ["mae", "r2", "rmse"])]
     assert coefficients(load_quality_model(folder)) != coefficients(load_quality_model(folder, 1))
 
 
@@ -122,13 +130,14 @@ def test_a_search_records_all_trials_and_publishes_the_best_as_it_is(spark, fold
     assert search.best.params["max_depth"] == 4
     assert trainer.registry.runs().count() == 2
     assert [json.loads(row.description) for row in trainer.registry.versions().collect()] == [search.best.params]
-    predictions = [trainer.learner.predict(model, search.split.tail) for model in (search.best.model, trainer.load().pipeline)]
-    assert rows_of(predictions[0]) == rows_of(predictions[1])
+    searched = trainer.learner.predict(search.best.model, search.split.tail)
+    assert rows_of(trainer.learner.predict(trainer.load().pipeline, search.split.tail)) == rows_of(searched)
 
 
 def test_training_without_windows_fails_clearly(spark, folder):
+    short_unit = frame(spark, schemas.TELEMETRY, wearing_unit(1, 25))
     with pytest.raises(ValueError, match="too few"):
-        SequenceTrainer(FailureClassifier(), folder, "failure").train(frame(spark, schemas.TELEMETRY, wearing_unit(1, 25)))
+        SequenceTrainer(FailureClassifier(), folder, "failure").train(short_unit)
 
 
 def test_cross_validation_stops_early_and_refits_the_winner(spark, folder):

@@ -76,7 +76,8 @@ def test_running_largest_units_equal_a_replay(spark, steps_per_block):
         for unit in generator.sample(range(step + 6), generator.randint(1, 5))
     ]
     gains.append((30, None, None))
-    result = running_largest_units(frame(spark, "step bigint, unit_id bigint, n_rows bigint", gains), 3, steps_per_block)
+    rows = frame(spark, "step bigint, unit_id bigint, n_rows bigint", gains)
+    result = running_largest_units(rows, 3, steps_per_block)
 
     expected = {}
     for step in range(31):

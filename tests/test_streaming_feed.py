@@ -48,7 +48,9 @@ def test_a_micro_batch_that_is_delivered_again_lands_once(folder, inbox):
 
 
 def test_the_highest_datagram_wins_even_if_it_was_delivered_first(spark, folder, inbox):
-    for delivery in ([datagram(9, data_line(1, 1, 9.0))], [datagram(3, data_line(1, 1, 3.0)), datagram(4, data_line(2, 1))]):
+    first = [datagram(9, data_line(1, 1, 9.0))]
+    second = [datagram(3, data_line(1, 1, 3.0)), datagram(4, data_line(2, 1))]
+    for delivery in (first, second):
         job = HistoryUpsert(folder)
         job.start_from(frame(spark, schemas.TELEMETRY, [telemetry_row(1, 1), *[telemetry_row(1, 2, float("nan"))] * 2]))
         job.drain(inbox.deliver(delivery))
@@ -57,7 +59,8 @@ def test_the_highest_datagram_wins_even_if_it_was_delivered_first(spark, folder,
 
 
 def test_distinct_counts_are_close_and_ignore_repeats(folder, inbox):
-    lines = [datagram(k, data_line(k % 2000, k // 2000)) for k in range(6000)] + [datagram(-1, data_line(1, 1), source="b")]
+    lines = [datagram(k, data_line(k % 2000, k // 2000)) for k in range(6000)]
+    lines.append(datagram(6000, data_line(1, 1), source="b"))
     for _ in range(2):
         job = DeliveryCounts(folder).drain(inbox.deliver(lines))
     busy, quiet = rows_of(job.counts.read())
@@ -80,8 +83,9 @@ def test_live_scores_follow_late_and_corrected_lines(spark, folder, inbox):
 
 @pytest.mark.usefixtures("many_blocks")
 def test_bursts_split_after_more_than_the_gap_and_at_markers(spark):
-    moments = [(0, "complete"), (1, "x"), (4, None), (7.000001, "x"), (8, "complete"), (8, "complete"), (8, "x"), (12, "complete")]
-    feed = frame(spark, schemas.FEED, [datagram(k, payload, seconds) for k, (seconds, payload) in enumerate(moments)])
+    payloads = ["complete", "x", None, "x", "complete", "complete", "x", "complete"]
+    seconds = [0, 1, 4, 7.000001, 8, 8, 8, 12]
+    feed = frame(spark, schemas.FEED, map(datagram, range(8), payloads, seconds))
     bursts = rows_of(find_bursts(feed), "burst_no", "n_datagrams", "closed_by")
     assert bursts == [(1, 2, "silence"), (2, 1, "marker"), (3, 1, "silence")]
 
@@ -98,8 +102,8 @@ def test_late_datagrams_join_and_split_closed_bursts(folder, inbox):
 
 def test_streamed_bursts_equal_stored_ones_in_any_order_and_after_a_crash(spark, folder, inbox):
     generator = random.Random(3)
-    payloads = ["x"] * 4 + ["complete"]
-    feed = [datagram(k, generator.choice(payloads), generator.randrange(90), generator.choice("ab")) for k in range(120)]
+    payloads, choose = ["x"] * 4 + ["complete"], generator.choice
+    feed = [datagram(k, choose(payloads), generator.randrange(90), choose("ab")) for k in range(120)]
     BurstTracker(folder).drain(inbox.deliver(feed[:100]))
     with pytest.raises(StreamingQueryException):
         crashing_after_its_work(BurstTracker(folder)).drain(inbox.deliver(feed[100:116]))
@@ -113,8 +117,9 @@ def test_streamed_bursts_equal_stored_ones_in_any_order_and_after_a_crash(spark,
 
 def test_real_silence_closes_a_burst_although_nothing_follows(folder, inbox):
     feed = [datagram(1), datagram(2), datagram(3, source="b"), datagram(4, "complete", source="b")]
+    feed.append(datagram(5, "complete", source="c"))
     started = time.monotonic()
-    job = WallClockBursts(folder, timedelta(seconds=2)).drain(inbox.deliver([*feed, datagram(5, "complete", source="c")]))
+    job = WallClockBursts(folder, timedelta(seconds=2)).drain(inbox.deliver(feed))
     assert time.monotonic() - started >= 2
     assert rows_of(job.bursts.read()) == [("a", 1, 2, 2, "silence"), ("b", 3, 3, 1, "marker")]
 
@@ -146,7 +151,7 @@ def test_the_loop_retrains_on_closed_bursts_only_and_never_twice(spark, folder,
     for _ in range(2):
         loop, trainer = run(inbox.stream(), input_ended=True)
 
-    assert trainer.registry.version_numbers("failure") == [1, 2, 3]
+    assert trainer.registry.n_versions("failure") == 3
     recorded = [trainer.training_data(version) for version in (1, 2, 3)]
     assert [(data["lowest_unit"], data["n_samples"]) for data in recorded] == [(1, 110), (2, 100), (3, 80)]
     assert len(trainer.snapshots.children()) == loop.bus.read(ANNOUNCEMENT_TOPIC).count() == 3

@@ -10,7 +10,7 @@ from freshet.jobs.census import fit_preprocessor
 from freshet.jobs.images import ImageTrainer
 from freshet.operators.messages import Topics, decode_messages, first_answers, route
 from freshet.sources.topics import MessageLog
-from freshet.streaming.census import RETRAIN_TOPIC, IncomeRetraining, RecordEncoding
+from freshet.streaming.census import RESPONSE_TOPIC, RETRAIN_TOPIC, IncomeRetraining, IncomeScoring, RecordEncoding
 from freshet.streaming.image_loop import ImageFeedbackLoop, ImageRetraining, ImageServing, ImportedModels
 from freshet.streaming.messages import MessageDecoding, PredictionMatching, RetrainTriggers, TrainingImages
 from tests.builders import (
@@ -101,7 +101,8 @@ def test_serving_keeps_its_version_and_count_through_a_crash(spark, folder, inbo
     versions = frame(spark, schemas.MODEL_VERSIONS, [constant_digit_model(1, 7), constant_digit_model(2, 8)])
 
     def serving():
-        return ImageServing(folder, ImportedModels(lambda: versions), TrainingImages(folder / "images"), log, batch_size=2)
+        images = TrainingImages(folder / "images")
+        return ImageServing(folder, ImportedModels(lambda: versions), images, log, batch_size=2)
 
     short_request = message(5, "digit_app", request_id="short", data=[0.0], label=1)
     first = [request(1), announcement(2, version=2), request(3), announcement(4, version=99), short_request, request(6)]
@@ -109,8 +110,9 @@ def test_serving_keeps_its_version_and_count_through_a_crash(spark, folder, inbo
         crashing_after_its_work(serving()).drain(inbox.deliver(first))
     job = serving().drain(inbox.deliver([request(7), announcement(8, version=1), request(9)]))
 
-    served = rows_of(job.served.read(), "message_id", "model_version", "prediction", "batch_id", "closes_batch")
-    assert served == [(1, 1, 7, 0, False), (3, 2, 8, 0, True), (6, 2, 8, 1, False), (7, 2, 8, 1, True), (9, 1, 7, 2, False)]
+    served = rows_of(job.served.read(), "message_id", "model_version", "prediction", "batch_id")
+    assert served == [(1, 1, 7, 0), (3, 2, 8, 0), (6, 2, 8, 1), (7, 2, 8, 1), (9, 1, 7, 2)]
+    assert rows_of(job.served.read().where("closes_batch"), "message_id") == [(3,), (7,)]
     assert rows_of(log.read("digit_app"), "payload")[0] == ('{"request_id":"r1","prediction":7}',)
     assert (log.read("digit_app").count(), log.read("digit_train").count(), job.images.read().count()) == (5, 2, 5)
     assert rows_of(job.archive.read_batch(1), "message_id", "data") == [(6, pixels_of(0)), (7, pixels_of(0))]
@@ -120,14 +122,15 @@ def test_serving_keeps_its_version_and_count_through_a_crash(spark, folder, inbo
 def test_retraining_uses_what_came_before_the_last_true_flag(spark, folder, inbox, log):
     images, trainer = TrainingImages(folder / "images"), ImageTrainer(folder, "digits")
     images.start_from(initial_images(spark, [0, 1] * 5))
-    ImageRetraining(folder, trainer, images, log).drain(inbox.deliver([request(1), message(2, "digit_train", retrain=False)]))
-    assert trainer.registry.version_numbers("digits") == []
+    false_flag = message(2, "digit_train", retrain=False)
+    ImageRetraining(folder, trainer, images, log).drain(inbox.deliver([request(1), false_flag]))
+    assert trainer.registry.n_versions("digits") == 0
 
     asks = [message(3, "digit_train", retrain=True), request(4), message(5, "digit_train", retrain=True), request(6)]
     with pytest.raises(StreamingQueryException):
         crashing_after_its_work(ImageRetraining(folder, trainer, images, log)).drain(inbox.deliver(asks))
     ImageRetraining(folder, trainer, images, log).drain(inbox.stream())
-    assert trainer.registry.version_numbers("digits") == [1]
+    assert trainer.registry.n_versions("digits") == 1
     assert rows_of(trainer.registry.runs(), "data.n_samples") == [(12,), (12,)]
     assert rows_of(log.read("digit_train"), "payload") == [('{"training_completed":true,"model_version":1}',)]
 
@@ -150,16 +153,20 @@ def test_new_categories_do_not_stop_the_encoding(spark, folder):
     assert rows_of(job.rejects.read(), "line") == [("cut {",)]
 
 
-def test_the_income_model_is_rebuilt_from_full_batches_only(spark, folder, log):
-    base = frame(spark, PEOPLE, [(k, 20 + k, "e", "o", "n", ">50K" if k > 5 else "low") for k in range(10)])
+def test_the_income_model_is_rebuilt_from_full_batches_and_then_serves(spark, folder, log):
+    base = frame(spark, PEOPLE, [(age, age, "e", "o", "n", ">50K" if age > 50 else "low") for age in range(90)])
     inbox = Inbox(folder, schemas.LINES)
     for delivery in ([census_line(1), census_line(2, income_bracket=None)], map(census_line, range(3, 7))):
         job = IncomeRetraining(folder, base, log, batch_size=2).drain(inbox.deliver(list(delivery)))
 
-    assert (job.trainer.has_model(1), job.trainer.n_training_rows(2)) == (False, 14)
+    assert (job.trainer.has_model(1), job.trainer.n_training_rows(2)) == (False, 94)
     assert rows_of(job.archive.read_batch(0), "line_id") == [(1,), (3,)]
     assert rows_of(log.read(RETRAIN_TOPIC), "payload") == [
         ('{"retrain":true,"model_id":1,"batch_id":0}',),
         ('{"retrain":true,"model_id":2,"batch_id":1}',),
         ('{"training_completed":true,"model_id":2}',),
     ]
+
+    scoring = IncomeScoring(folder / "scoring", job.trainer, log).drain(inbox.stream())
+    assert rows_of(scoring.served.read(), "line_id", "model_id", "prediction") == [(k, 2, 0) for k in range(1, 7)]
+    assert [json.loads(row.payload)["prediction"] for row in log.read(RESPONSE_TOPIC).collect()] == [0.0] * 6

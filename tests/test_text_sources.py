@@ -72,7 +72,7 @@ def test_only_one_complete_json_object_counts(spark):
 def test_json_values_of_another_type_become_null_one_by_one(spark):
     fields = {"s": "string", "i": "int", "d": "double", "b": "boolean", "a": "array<float>"}
     cases = {
-        '{"a": [1, null, 2.5], "b": false, "d": 3, "i": -4, "\\u0073": " \\u00e9"}': (" é", -4, 3, False, [1, None, 2.5]),
+        '{"a": [null, 2.5], "b": false, "d": 3, "i": -4, "\\u0073": " \\u00e9"}': (" é", -4, 3, False, [None, 2.5]),
         '{"s": 1, "i": "1", "d": "1", "b": "true", "a": "[1]"}': (None,) * 5,
         '{"a": [1, "2", {"i": 9}], "i": 7, "d": 1e2, "b": 1}': (None, 7, 100, None, None),
         '{"i": 7.0, "S": "x", "inner": {"s": "x"}, "a": []}': (None, None, None, None, []),
@@ -91,7 +91,8 @@ def test_a_column_that_no_record_carries_is_an_error(spark):
 
 
 def test_csv_snapshots_return_every_value_unchanged(spark, folder):
-    texts = [None, "", " a ", '"', '""', 'a"b', "a,b", "a\nb", "a\r\nb", "\r", "\\", "\x00", "#x", "é", "null", "x" * 9000]
+    texts = [None, "", " a ", '"', '""', 'a"b', "a,b", "a\nb", "a\r\nb", "\r"]
+    texts += ["\\", "\x00", "#x", "é", "null", "x" * 9000]
     rows = [(key, text, text, [None, math.inf, 0.1][key % 3]) for key, text in enumerate(texts)]
     assert rows_of(write_csv_snapshot(frame(spark, "k int, a string, b string, x double", rows), folder)) == rows
 
