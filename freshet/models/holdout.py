@@ -66,7 +66,10 @@ class Trial(NamedTuple):
     def curves(self) -> dict[str, list[float]]:
         """The training loss per iteration, for the learners that report one."""
         predictor = self.model.stages[-1]
-        return {"loss": predictor.summary().objectiveHistory} if getattr(predictor, "hasSummary", False) else {}
+        if not getattr(predictor, "hasSummary", False):
+            return {}
+        summary = predictor.summary() if callable(predictor.summary) else predictor.summary
+        return {"loss": summary.objectiveHistory}
 
 
 @dataclass(frozen=True)

@@ -50,9 +50,10 @@ def sliding_windows(
     scaler = scaler or fit_reading_scaler(telemetry, features)
     chunks = unit_chunks(telemetry, truth, cycles_per_chunk)
     packed = _packed_chunks(telemetry, scaler.vector(features, "float"), cycles_per_chunk)
+    # The hints keep the joins on the partitioning of the arrays. By estimated size, Spark might broadcast them.
     extended = (
         packed.join(chunks.hint("shuffle_hash"), CHUNK_KEY)
-        .join(_lead_ins(packed, chunks, length).hint("shuffle_hash"), CHUNK_KEY, "left")
+        .join(_lead_ins(packed, chunks, length).hint("merge"), CHUNK_KEY, "left")
         .select("unit_id", "failure_cycle", F.coalesce(F.concat("lead_in", "steps"), "steps").alias("steps"))
     )
 
