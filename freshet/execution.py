@@ -42,7 +42,8 @@ def spread(scan: DataFrame, unique_key: str) -> DataFrame:
     """
     n_bytes = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
     useful = min(scan.sparkSession.sparkContext.defaultParallelism, n_bytes // _MIN_COMPRESSED_BYTES_PER_TASK)
-    return scan.repartition(useful, unique_key) if useful > 2 * scan.rdd.getNumPartitions() else scan
+    is_narrow = useful > 1 and scan.rdd.getNumPartitions() < useful / 2
+    return scan.repartition(useful, unique_key) if is_narrow else scan
 
 
 def sized_for_iteration(stored: DataFrame, n_rows: int, min_rows_per_task: int) -> DataFrame:

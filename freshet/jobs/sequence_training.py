@@ -9,7 +9,7 @@ from freshet.execution import checkpoint, concurrently
 from freshet.models.holdout import HoldoutSearch, Learner
 from freshet.models.registry import ModelRegistry, job_id_of
 from freshet.models.search_space import Params, SearchSpace, draw_configurations
-from freshet.models.sequence import RANGES_FILE, SequenceModel, pooled_windows
+from freshet.models.sequence import RANGES_FILE, SequenceModel, pooled_windows, with_window_features
 from freshet.operators.sequences import fit_reading_scaler, sliding_windows
 from freshet.operators.splits import DEFAULT_SEED, hold_out_tail
 from freshet.operators.units import ROW_KEY, distinct_rows, first_units
@@ -82,7 +82,7 @@ class SequenceTrainer:
         self, telemetry: DataFrame, configurations: Sequence[Params], tag: str, data: Mapping[str, int] | None = None
     ) -> HoldoutSearch:
         scaler = fit_reading_scaler(telemetry)
-        samples = checkpoint(pooled_windows(sliding_windows(telemetry, scaler)))
+        samples = checkpoint(with_window_features(sliding_windows(telemetry, scaler, cut=pooled_windows)))
         search = HoldoutSearch.run(self.learner, hold_out_tail(samples, ROW_KEY, VALIDATION_SHARE), configurations)
         job_id = job_id_of(self.model_name, tag)
         search.publish(self.registry, self.model_name, job_id, data, lambda folder: scaler.save(folder / RANGES_FILE))

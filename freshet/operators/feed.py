@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.execution import cached, evaluate_once
+from freshet.functions.times import micros, micros_between
 from freshet.operators.ordering import number_runs
 from freshet.sources.telemetry import data_lines, is_data_line, is_marker, line_keys
 
@@ -29,7 +30,7 @@ def number_bursts(datagrams: DataFrame, gap: timedelta = IDLE_GAP) -> DataFrame:
     """
 
     def starts_burst(previous: Column, current: Column) -> Column:
-        after_silence = current["sent_at"] - previous["sent_at"] > F.lit(gap)
+        after_silence = micros_between(previous["sent_at"], current["sent_at"]) > micros(gap)
         return ~current["is_marker"] & (previous.isNull() | previous["is_marker"] | after_silence)
 
     return number_runs(datagrams, "source", SEND_ORDER, ["sent_at", "is_marker"], starts_burst, "burst_no")
@@ -38,7 +39,7 @@ def number_bursts(datagrams: DataFrame, gap: timedelta = IDLE_GAP) -> DataFrame:
 def summarize_bursts(numbered: DataFrame, *measures: Column, gap: timedelta = IDLE_GAP) -> DataFrame:
     """One row per burst of :func:`number_bursts`, with its span, its size, ``measures`` and what closed it."""
     member_time = F.when(~F.col("is_marker"), F.col("sent_at"))
-    marker_delay = F.min(F.when(F.col("is_marker"), F.col("sent_at"))) - F.max(member_time)
+    marker_delay = micros_between(F.max(member_time), F.min(F.when(F.col("is_marker"), F.col("sent_at"))))
     return (
         numbered.where(F.col("burst_no") > 0)
         .groupBy("source", "burst_no")
@@ -47,7 +48,7 @@ def summarize_bursts(numbered: DataFrame, *measures: Column, gap: timedelta = ID
             F.max(member_time).alias("ended_at"),
             F.count(member_time).alias("n_datagrams"),
             *measures,
-            F.when(marker_delay <= F.lit(gap), "marker").otherwise("silence").alias("closed_by"),
+            F.when(marker_delay <= micros(gap), "marker").otherwise("silence").alias("closed_by"),
         )
     )
 

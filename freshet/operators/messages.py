@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from freshet.execution import checkpoint
 from freshet.functions.numbers import is_complete
+from freshet.functions.times import micros
 from freshet.operators.json_objects import decode_objects
 from freshet.operators.ordering import Numbered, fill_forward, number_rows
 from freshet.operators.validation import first_failure
@@ -161,7 +162,7 @@ def timely_pairs(requests: DataFrame, answers: DataFrame, max_delay: timedelta =
     The join key includes a time slot of that length, so a recurring id is spread over time and a request meets only
     the answers of its own slot and the next.
     """
-    limit = max_delay // timedelta(microseconds=1)
+    limit = micros(max_delay)
     slot = F.expr(f"unix_micros(sent_at) div {max(limit, 1)}")
     asked = requests.select(
         F.col("message_id").alias("request_message_id"),

@@ -26,17 +26,24 @@ def training_sets_by_burst(history: DataFrame, feed: DataFrame, n_units: int, ga
     """
     with cached(arrivals(feed)) as datagrams:
         members = number_bursts(datagrams, gap).where(~F.col("is_marker"))
+    # Lines meet their step partition by partition, so that a huge burst is not joined in one task.
+    members = members.withColumn("part", F.spark_partition_id())
     bursts = (
         members.groupBy("source", "burst_no")
-        .agg(F.max(F.struct(*SEND_ORDER)).alias("last"), F.count("unit_id").alias("n_lines"))
-        .where("n_lines > 0")
-        .select("source", "burst_no", "last.*")
+        .agg(
+            F.max(F.struct(*SEND_ORDER)).alias("last"),
+            F.collect_set(F.when(F.col("unit_id").isNotNull(), F.col("part"))).alias("parts"),
+        )
+        .where(F.size("parts") > 0)
+        .select("source", "burst_no", "parts", "last.*")
     )
     ordered, n_steps = number_rows(bursts, SEND_ORDER)
-    steps = ordered.select((F.col("position") + 1).alias("step"), "source", "burst_no", "sent_at")
+    steps = ordered.withColumn("step", F.col("position") + 1)
+    step_of_part = steps.select("source", "burst_no", F.explode("parts").alias("part"), "step")
 
     initial = first_units(history, n_units).select(*ROW_KEY, F.lit(0).cast("long").alias("step"))
-    fed = members.where("unit_id is not null").join(steps, ["source", "burst_no"], "left").select(*ROW_KEY, "step")
+    lines = members.where(F.col("unit_id").isNotNull())
+    fed = lines.join(step_of_part, ["source", "burst_no", "part"], "left").select(*ROW_KEY, "step")
     gains = (
         initial.unionByName(fed)
         .groupBy(*ROW_KEY)

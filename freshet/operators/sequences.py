@@ -2,9 +2,10 @@
 
 Windows count rows, not cycles, so they span lost cycles. They are never padded and never mix units. Rows that repeat
 a unit and cycle count once. ``seq`` holds a window's rows, oldest first, each as an array of 32-bit features.
+A model that needs only a summary of each window passes its own ``cut``, and the windows are then never built.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,13 @@ from freshet.operators.units import (
 )
 from freshet.schemas import STEP_FEATURES
 
+WindowCutter = Callable[[Column, int], Column]
+
+
+def whole_windows(steps: Column, length: int) -> Column:
+    """Every stretch of ``length`` consecutive elements of an array that has at least that many."""
+    return F.transform(F.sequence(F.lit(1), F.size(steps) - length + 1), lambda start: F.slice(steps, start, length))
+
 
 def fit_reading_scaler(telemetry: DataFrame, features: Sequence[str] = STEP_FEATURES) -> RangeScaler:
     """Fit every feature but the cycle, which models see unscaled."""
@@ -38,6 +46,7 @@ def sliding_windows(
     length: int = WINDOW_LENGTH,
     horizon: int = FAILURE_HORIZON,
     features: Sequence[str] = STEP_FEATURES,
+    cut: WindowCutter = whole_windows,
     cycles_per_chunk: int = CYCLES_PER_CHUNK,
 ) -> DataFrame:
     """For every row with ``length`` earlier rows: those rows as ``seq``, and the row's own ``rul`` and ``label``.
@@ -57,12 +66,16 @@ def sliding_windows(
         .select("unit_id", "failure_cycle", F.coalesce(F.concat("lead_in", "steps"), "steps").alias("steps"))
     )
 
-    steps = F.col("steps")
-    windows = F.transform(
-        F.when(F.size(steps) > length, F.sequence(F.lit(length), F.size(steps) - 1)),
-        lambda i: F.struct(steps[i]["cycle"].alias("cycle"), F.slice(steps, i - length + 1, length)["x"].alias("seq")),
+    # A chunk's last row ends no window of its own: it leads into the next chunk, or it is the unit's last.
+    n_steps = F.size("steps")
+    spans = extended.where(n_steps > length).select(
+        "unit_id",
+        "failure_cycle",
+        F.slice("steps.cycle", length + 1, n_steps).alias("cycle"),
+        F.slice("steps.x", 1, n_steps - 1).alias("inputs"),
     )
-    return extended.select("unit_id", "failure_cycle", F.inline(windows)).select(
+    windows = F.inline(F.arrays_zip("cycle", cut(F.col("inputs"), length))).alias("cycle", "seq")
+    return spans.select("unit_id", "failure_cycle", windows).select(
         *ROW_KEY, "seq", *life_labels(F.col("failure_cycle") - F.col("cycle"), horizon)
     )
 
@@ -81,6 +94,7 @@ def last_windows(
     length: int = WINDOW_LENGTH,
     horizon: int = FAILURE_HORIZON,
     features: Sequence[str] = STEP_FEATURES,
+    cut: WindowCutter = whole_windows,
     cycles_per_chunk: int = CYCLES_PER_CHUNK,
 ) -> DataFrame:
     """For every unit with at least ``length`` rows: its last ``cycle``, and as ``seq`` the rows up to and with it.
@@ -96,7 +110,7 @@ def last_windows(
         .groupBy("unit_id")
         .agg(_joined_tails(length).alias("steps"))
         .where(F.size("steps") == length)
-        .select("unit_id", F.array_max("steps.cycle").alias("cycle"), F.col("steps.x").alias("seq"))
+        .select("unit_id", F.array_max("steps.cycle").alias("cycle"), cut(F.col("steps.x"), length)[0].alias("seq"))
     )
     if truth is None:
         return windows

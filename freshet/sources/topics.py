@@ -1,4 +1,4 @@
-"""Message transport, through Kafka or through a table that plays the part of a broker.
+"""Message transport, through Kafka or through tables that play the part of a broker.
 
 Either way a subscriber sees ``message_id``, ``topic``, ``sent_at`` and ``payload``. A publisher supplies the payload
 and, as ``message_id``, the id of the input row that caused the message.
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freshet import schemas
+from freshet.execution import union_all
 from freshet.sources.locations import Location
 from freshet.sources.tables import AppendTable
 
@@ -40,21 +41,27 @@ def single_message(spark: SparkSession, caused_by: int, payload: Column) -> Data
 
 
 class MessageLog:
-    """Topics kept in a table on shared storage, with exactly-once delivery."""
+    """Topics kept as tables on shared storage, with exactly-once delivery."""
 
     def __init__(self, location: Location):
-        self._table = AppendTable(location, schemas.MESSAGES)
+        self.location = location
 
     def publish(self, topic: str, messages: DataFrame, load: str) -> None:
+        # An empty load would still wake the subscribers, and a job that hears its own topic would never come to rest.
+        if messages.isEmpty():
+            return
         stamps = {"message_id": F.expr("bigint(message_id)"), "topic": F.lit(topic), "sent_at": F.current_timestamp()}
-        self._table.append(messages.withColumns(stamps), f"{topic}-{load}")
+        self._table(topic).append(messages.withColumns(stamps), load)
 
     def subscribe(self, topics: Sequence[str]) -> DataFrame:
-        return self._table.follow().where(F.col("topic").isin(*topics))
+        return union_all(self._table(topic).follow() for topic in topics)
 
     def read(self, topic: str) -> DataFrame:
         """Everything that was published to the topic so far."""
-        return self._table.read().where(F.col("topic") == topic)
+        return self._table(topic).read()
+
+    def _table(self, topic: str) -> AppendTable:
+        return AppendTable(self.location / topic, schemas.MESSAGES)
 
 
 class KafkaBus:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from freshet.execution import broadcast_if_small, checkpoint
+from freshet.functions.times import instant, micros, micros_between
 from freshet.operators.feed import IDLE_GAP, SEND_ORDER, arrivals, number_bursts, summarize_bursts
 from freshet.sources.locations import Location
 from freshet.sources.tables import AppendTable, KeyedTable
@@ -46,7 +47,7 @@ class BurstTracker(StreamJob):
         outdated = (
             self.bursts.read()
             .join(earliest, "source", "left")
-            .where(~F.col("is_closed") | (F.col("ended_at") + F.lit(self.gap) >= F.col("since.sent_at")))
+            .where(~F.col("is_closed") | (micros_between("ended_at", "since.sent_at") <= micros(self.gap)))
         )
         restarts = earliest.unionByName(_starts(outdated)).groupBy("source").agg(F.min("since").alias("since"))
         self.bursts.merge(self._bursts_since(checkpoint(restarts)), load, delete=outdated)
@@ -64,14 +65,14 @@ class BurstTracker(StreamJob):
 
     def _bursts_since(self, restarts: DataFrame) -> DataFrame:
         """Find each source's bursts anew from its ``since`` on. Files with only older arrivals are skipped."""
-        oldest_us = restarts.agg(F.min(F.unix_micros("since.sent_at"))).first()[0]
-        recent = self._arrivals.read().where(F.col("sent_at") >= F.timestamp_micros(F.lit(oldest_us).cast("long")))
-        clock_us = recent.agg(F.max(F.unix_micros("sent_at"))).first()[0]
+        oldest = instant(restarts.agg(F.min(F.unix_micros("since.sent_at"))).first()[0])
+        recent = self._arrivals.read().where(F.col("sent_at") >= oldest)
+        clock = instant(recent.agg(F.max(F.unix_micros("sent_at"))).first()[0])
 
         revisited = recent.join(broadcast_if_small(restarts), "source").where(F.struct(*SEND_ORDER) >= F.col("since"))
         first_id = F.min_by("datagram_id", F.struct(*SEND_ORDER)).alias("first_datagram_id")
         bursts = summarize_bursts(number_bursts(revisited.drop("since"), self.gap), first_id, gap=self.gap)
-        has_timed_out = F.unix_micros(F.col("ended_at") + F.lit(self.gap)) < F.lit(clock_us)
+        has_timed_out = micros_between("ended_at", clock) > micros(self.gap)
         return bursts.withColumn("is_closed", (F.col("closed_by") == "marker") | has_timed_out)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from freshet import schemas
 from freshet.execution import cached, concurrently, spread
 from freshet.functions.payloads import retrain_payload
+from freshet.functions.times import instant, micros
 from freshet.operators.messages import (
     BATCH_SIZE,
     DIGIT_TOPICS,
@@ -144,14 +145,15 @@ class PredictionMatching(MessageJob):
         )
 
     def handle(self, decoded: DataFrame, load: str) -> None:
-        stamped, reach = decoded.withColumn("load", F.lit(load)), F.lit(self.max_delay)
+        stamped = decoded.withColumn("load", F.lit(load))
+        sent, reach = F.unix_micros("sent_at"), micros(self.max_delay)
         steps = (
             lambda: self._requests.append(stamped.where("is_request"), load),
             lambda: self._answers.append(stamped.where("is_answer"), load),
-            decoded.agg(F.unix_micros(F.min("sent_at") - reach), F.unix_micros(F.max("sent_at") + reach)).first,
+            decoded.agg(F.min(sent) - reach, F.max(sent) + reach).first,
         )
-        requests, answers, bounds_us = concurrently(self.spark, steps)
-        in_reach = F.col("sent_at").between(*[F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds_us])
+        requests, answers, (earliest, latest) = concurrently(self.spark, steps)
+        in_reach = F.col("sent_at").between(instant(earliest), instant(latest))
 
         # A pair is found in the micro-batch that brings its later half, so it is found once.
         of_new_requests = timely_pairs(requests, self._answers.read().where(in_reach), self.max_delay)

@@ -5,7 +5,6 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from freshet import schemas
@@ -42,9 +41,11 @@ def test_settings_without_a_counterpart_are_refused(spark):
 
 
 def test_pooling_finds_level_and_trend_past_missing_readings(spark):
-    window = [[0.0, 2.0, None], [1.0, None, None], [2.0, 2.0, math.inf]]
-    pooled = pooled_windows(frame(spark, WINDOWS, [(window, 0, 0)]), length=3).select(vector_to_array("features"))
-    assert np.sinh(pooled.first()[0]) == pytest.approx([1, 2, 0, 1, 0, 0], abs=1e-6)
+    steps = [[0.0, 2.0, None], [1.0, None, None], [2.0, 2.0, math.inf], [0.0, 2.0, None]]
+    spans = frame(spark, "steps array<array<float>>", [(steps,), (steps[1:],)])
+    (longer,), (shorter,) = spans.coalesce(1).select(pooled_windows(F.col("steps"), 3)).collect()
+    assert np.sinh(longer) == pytest.approx(np.array([[1, 2, 0, 1, 0, 0], [1, 2, 0, -0.5, 0, 0]]), abs=1e-6)
+    assert shorter == longer[1:]
 
 
 def test_imported_models_load_by_version_and_check_their_input(spark):

@@ -10,6 +10,7 @@ from tests.sql_comparison import assert_same_rows, run_sql
 
 # The smallest tables are too short for these to return a full batch or any row at all.
 NEED_MORE_ROWS = {"rul_prediction_trace", "archive_requests_by_batch", "retrain_triggers_stream", "image_serving_loop"}
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def stated_queries():
@@ -24,4 +25,8 @@ def test_query_matches_its_sql(spark, tiny, small, query, statement):
     data = small if query.__name__ in NEED_MORE_ROWS else tiny
     expected = run_sql(statement, data.path)
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, data.path).toArrow(), expected)
+    result = query(spark, data.path)
+    assert_same_rows(result.toArrow(), expected)
+
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]

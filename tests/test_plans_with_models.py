@@ -8,9 +8,14 @@ import pandas as pd
 import pytest
 
 from freshet.cli import main
-from freshet.plans import census, fleet_training, images, wine
+from freshet.jobs.census import labelled
+from freshet.plans import census, feed, fleet_training, images, serving, wine
+from freshet.plans.feed_sql import LAND_TELEMETRY_STREAM
 from freshet.plans.fleet_sql import UNIT_LIFETIMES
 from freshet.plans.images_sql import IMAGES
+from freshet.plans.serving_sql import APPEND_TRAINING_IMAGES_STREAM, ROUTE_MESSAGES
+from freshet.plans.wine_sql import READ_WINE_CSV
+from freshet.schemas import WINE_FEATURES
 from tests.sql_comparison import assert_same_rows, run_sql
 
 
@@ -20,17 +25,57 @@ def f1_gain_over_always_predicting_one(scored: pd.DataFrame) -> float:
     return f1 - 2 * is_true.sum() / (is_true.sum() + len(scored))
 
 
-def test_the_first_failure_classifier_beats_the_best_constant(spark, small):
-    scored = fleet_training.failure_classifier_bootstrap(spark, small.path).toPandas()
-    assert (scored.prediction != scored.label).mean() <= 2 / 3 * scored.label.value_counts(normalize=True).min()
-    assert (scored.prediction == (scored.probability > 0.5)).all()
-    units = run_sql(UNIT_LIFETIMES, small.path).to_pandas()
-    assert set(scored.n_windows) == {units.nsmallest(100, "unit_id").n_windows.sum()}
-
-
-def test_the_remaining_life_regressor_beats_the_best_constant(spark, small):
-    scored = fleet_training.train_rul_regressor(spark, small.path).toPandas()
-    assert (scored.predicted_rul - scored.rul).abs().mean() <= 0.8 * (scored.rul - scored.rul.median()).abs().mean()
+def error_relative_to_the_best_constant(scored: pd.DataFrame) -> float:
+    if "predicted_rul" in scored:
+        return (scored.predicted_rul - scored.rul).abs().mean() / (scored.rul - scored.rul.median()).abs().mean()
+    return (scored.prediction != scored.label).mean() / (scored.label != scored.label.mode()[0]).mean()
+
+
+@pytest.mark.parametrize(
+    ("query", "n_units"),
+    [
+        (fleet_training.failure_classifier_bootstrap, 100),
+        (fleet_training.rul_regressor_bootstrap, 35),
+        (fleet_training.train_failure_classifier, None),
+        (fleet_training.train_rul_regressor, None),
+    ],
+)
+def test_telemetry_models_beat_the_best_constant(spark, small, query, n_units):
+    scored = query(spark, small.path).toPandas()
+    assert len(scored) > 50 and error_relative_to_the_best_constant(scored) < 0.5
+    units = run_sql(UNIT_LIFETIMES, small.path).to_pandas().sort_values("unit_id")
+    assert set(scored.n_windows) == {units.n_windows.iloc[:n_units].sum()}
+
+
+@pytest.mark.parametrize(
+    ("query", "n_units"),
+    [(fleet_training.failure_classifier_rolling_retrain, 100), (fleet_training.rul_regressor_rolling_retrain, 35)],
+)
+def test_rolling_models_end_on_the_latest_units(spark, small, query, n_units):
+    scored = query(spark, small.path).toPandas()
+    assert error_relative_to_the_best_constant(scored) < 0.5
+    latest = f"""
+        SELECT unit_id, greatest(count(*) - 25, 0) AS n_windows
+        FROM (SELECT unit_id, cycle FROM telemetry QUALIFY dense_rank() OVER (ORDER BY unit_id) <= {n_units}
+              UNION SELECT unit_id, cycle FROM ({LAND_TELEMETRY_STREAM}))
+        GROUP BY unit_id ORDER BY unit_id DESC LIMIT {n_units}"""
+    units = run_sql(latest, small.path).to_pandas()
+    recorded = set(zip(scored.n_windows, scored.lowest_unit, scored.model_version))
+    assert recorded == {(units.n_windows.sum(), units.unit_id.min(), 2)}
+
+
+def test_the_live_loop_evaluates_every_version_of_both_models(spark, tiny):
+    history = fleet_training.telemetry_live_loop(spark, tiny.path).toPandas()
+    by_version = history.pivot(index="model_version", columns="metric", values="value")
+    assert list(by_version.index) == [1, 2]
+    assert (by_version.accuracy > 0.6).all() and (by_version.mae < 15).all()
+
+
+def test_the_closest_regressor_wins_the_remaining_life_search(spark, tiny):
+    scored = fleet_training.tune_rul_regressor(spark, tiny.path).toPandas()
+    errors = (scored.predicted_rul - scored.rul).abs().groupby(scored.trial).mean()
+    assert scored.params.nunique() == 5 and set(scored.trial[scored.is_best]) == {errors.idxmin()}
+    assert error_relative_to_the_best_constant(scored[scored.is_best]) < 1
 
 
 def test_the_most_accurate_network_wins_the_failure_search(spark, tiny):
@@ -47,10 +92,65 @@ def test_the_image_classifier_reads_unseen_digits(spark, small):
     assert (probabilities.argmax(axis=1) == scored.prediction).all() and probabilities.sum(axis=1) == pytest.approx(1)
 
 
+def test_the_earliest_of_the_most_accurate_digit_networks_is_published(spark, small):
+    scored = images.image_model_bootstrap(spark, small.path).toPandas()
+    accuracies = (scored.prediction == scored.label).groupby(scored.trial).mean()
+    assert len(accuracies) == 10 and accuracies.max() >= 0.7
+    assert set(scored.trial[scored.is_best]) == {accuracies.idxmax()}
+
+
+def test_cumulative_retraining_learns_from_all_images_before_the_last_trigger(spark, small):
+    scored = serving.image_cumulative_retrain(spark, small.path).toPandas()
+    assert (scored.prediction == scored.label).mean() >= 0.7
+    stored = f"""
+        SELECT source_id FROM ({APPEND_TRAINING_IMAGES_STREAM})
+        WHERE origin = 'initial' OR source_id < (SELECT max(message_id) FROM ({ROUTE_MESSAGES}) WHERE kind = 'retrain')
+    """
+    assert set(scored.n_stored) == {run_sql(stored, small.path).num_rows}
+
+
 def test_the_income_classifier_beats_always_predicting_high_income(spark, small):
     assert f1_gain_over_always_predicting_one(census.train_income_classifier(spark, small.path).toPandas()) >= 0.1
 
 
+def test_the_incrementally_rebuilt_income_model_covers_all_full_batches(spark, small):
+    scored = census.census_incremental_retrain(spark, small.path).toPandas().sort_values("line_id")
+    n_joined = len(scored) // 200 * 200
+    n_base = small.table("census").where("income_bracket is not null").count()
+    assert list(scored.in_training) == [place < n_joined for place in range(len(scored))]
+    assert set(zip(scored.model_id, scored.n_training)) == {(n_joined // 200, n_base + n_joined)}
+    assert f1_gain_over_always_predicting_one(scored) >= 0.1
+
+
+def test_served_income_predictions_beat_always_predicting_high_income(spark, small):
+    labels = labelled(census.read_census_updates(spark, small.path))
+    scored = census.score_census_stream(spark, small.path).join(labels, "line_id").toPandas()
+    assert [json.loads(payload)["prediction"] for payload in scored.payload] == list(scored.prediction)
+    assert f1_gain_over_always_predicting_one(scored) >= 0.1
+
+
+@pytest.mark.parametrize("query", [census.census_tune_by_log_loss, census.census_tune_by_f1])
+def test_tuning_scores_every_row_out_of_its_fold(spark, tiny, query):
+    scored = query(spark, tiny.path, n_trials=1).toArrow()
+    folds = census.census_stratified_folds(spark, tiny.path).toArrow()
+    assert_same_rows(scored.select(folds.column_names), folds)
+    assert f1_gain_over_always_predicting_one(scored.to_pandas()) > 0
+
+
+def test_estimated_feed_counts_are_close_to_the_exact_ones(spark, tiny):
+    exact = f"""
+        SELECT source, count(*), count(DISTINCT unit_id), count(DISTINCT (unit_id, cycle))
+        FROM ({LAND_TELEMETRY_STREAM}) GROUP BY source ORDER BY source"""
+    estimated = feed.approx_feed_unit_counts(spark, tiny.path).orderBy("source").toPandas()
+    np.testing.assert_allclose(estimated.iloc[:, 1:], run_sql(exact, tiny.path).to_pandas().iloc[:, 1:], rtol=0.05)
+
+
+def test_wall_clock_bursts_hold_every_datagram_but_the_markers(spark, tiny):
+    sizes = "SELECT source, count(*) AS n_datagrams FROM telemetry_feed WHERE payload IS DISTINCT FROM 'complete'"
+    bursts = feed.wall_clock_bursts(spark, tiny.path).select("source", "n_datagrams")
+    assert_same_rows(bursts.toArrow(), run_sql(f"{sizes} GROUP BY source", tiny.path))
+
+
 def test_published_requests_decode_to_the_later_images_under_stable_ids(spark, tiny):
     first, second = (images.publish_image_requests(spark, tiny.path).toArrow() for _ in range(2))
     later = run_sql(f"WITH {IMAGES} SELECT sample_id, data, label FROM images WHERE NOT is_initial", tiny.path)
@@ -66,12 +166,24 @@ def test_published_requests_decode_to_the_later_images_under_stable_ids(spark, t
 def test_the_wine_errors_measure_the_test_rows(spark, tiny):
     scored = wine.wine_quality_regression(spark, tiny.path).toPandas()
     tested = scored[scored.is_test]
+    split = wine.wine_random_split(spark, tiny.path).toPandas()
+    assert set(tested.line_id) == set(split.line_id[split.subset == "test"])
     errors = tested.prediction - tested.quality
     assert abs(len(tested) - len(scored) / 4) <= 2 * math.sqrt(len(scored))
     expected = [math.sqrt((errors**2).mean()), errors.abs().mean(), 1 - (errors**2).mean() / tested.quality.var(ddof=0)]
     assert scored[["rmse", "mae", "r2"]].drop_duplicates().to_numpy().tolist() == [pytest.approx(expected)]
 
 
+def test_the_wine_coefficients_equal_those_of_coordinate_descent(spark, tiny):
+    samples = run_sql(READ_WINE_CSV, tiny.path).to_pandas()[[*WINE_FEATURES, "quality"]]
+    covariance, weights = samples.cov(ddof=0).to_numpy(), np.zeros(len(WINE_FEATURES))
+    for j in list(range(len(weights))) * 500:
+        pull = covariance[j, -1] - covariance[j, :-1] @ weights + covariance[j, j] * weights[j]
+        weights[j] = np.sign(pull) * max(abs(pull) - 0.25, 0) / (covariance[j, j] + 0.25)
+    expected = {**dict(zip(WINE_FEATURES, weights)), "intercept": samples.mean() @ [*-weights, 1]}
+    assert dict(wine.elastic_net_coefficients(spark, tiny.path).collect()) == pytest.approx(expected, rel=1e-6, abs=0)
+
+
 def test_the_command_line_lists_and_runs_queries(spark, tiny, tmp_path, capsys):
     main(["list"])
     assert "unit_lifetimes: Every unit's lifetime" in capsys.readouterr().out

@@ -135,11 +135,18 @@ def test_retraining_uses_what_came_before_the_last_true_flag(spark, folder, inbo
     assert rows_of(log.read("digit_train"), "payload") == [('{"training_completed":true,"model_version":1}',)]
 
 
-def test_a_retrained_model_takes_over_and_knows_what_was_served(spark, folder, inbox):
-    for delivery in ([request(k, digit=2) for k in range(10)], [request(10, digit=2)]):
-        loop = ImageFeedbackLoop(folder, "digits", batch_size=10)
-        loop.bootstrap(initial_images(spark, [0, 1] * 5))
-        loop.drain(inbox.deliver(delivery))
+def test_a_retrained_model_takes_over_the_running_service_which_then_comes_to_rest(spark, folder, inbox):
+    loop = ImageFeedbackLoop(folder, "digits", batch_size=10)
+    loop.bootstrap(initial_images(spark, [0, 1] * 5))
+    serving, retraining = loop.start(inbox.deliver([request(k, digit=2) for k in range(10)]))
+    try:
+        serving.processAllAvailable()
+        retraining.processAllAvailable()
+        inbox.deliver([request(10, digit=2)])
+        serving.processAllAvailable()
+    finally:
+        serving.stop()
+        retraining.stop()
     served = rows_of(loop.serving.served.read(), "model_version", "prediction = label")
     assert served == [(1, False)] * 10 + [(2, True)]
 
