@@ -2,6 +2,8 @@
 
 import argparse
 import inspect
+import json
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,22 +24,38 @@ def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _parameter(assignment: str) -> tuple[str, object]:
+    """Numbers and lists are written as JSON. Any other value is text."""
+    name, value = assignment.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     queries = available_queries()
     parser = argparse.ArgumentParser(prog="freshet", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name every query and say what it returns")
+    commands.add_parser("list", help="name every query and its parameters, and say what it returns")
     run = commands.add_parser("run", help="run a query on a folder of tables")
     run.add_argument("query", choices=queries, metavar="query")
     run.add_argument("data_dir", help="the folder that holds the tables")
     run.add_argument("--output", help="a new folder for the result as Parquet; without it, the first rows are shown")
+    run.add_argument(
+        "--set", action="append", default=[], type=_parameter, metavar="NAME=VALUE", help="a parameter of the query"
+    )
     options = parser.parse_args(arguments)
 
     if options.command == "list":
         for name, query in queries.items():
-            print(f"{name}: {inspect.getdoc(query)}")
+            parameters = "".join(f" [{parameter}]" for parameter in list(inspect.signature(query).parameters)[2:])
+            print(f"{name}{parameters}: {inspect.getdoc(query)}")
         return
-    result = queries[options.query](build_session(f"freshet {options.query}"), options.data_dir)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("freshet").setLevel(logging.INFO)
+    spark = build_session(f"freshet {options.query}")
+    result = queries[options.query](spark, options.data_dir, **dict(options.set))
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame
 from freshet.operators.trials import with_stage
 from freshet.sources.locations import Entry, FolderSeries, Location
 
+logger = logging.getLogger(__name__)
+
 RUN_SCHEMA = (
     "run_id string, model_name string, params map<string, string>, metrics map<string, double>, "
     "curves map<string, array<double>>, data map<string, bigint>"
@@ -80,7 +83,9 @@ class ModelRegistry:
             (version.location / _VERSION_FILE).write_json(record)
 
         self.record(run)
-        return self._series(run.model_name).add(write, job_id)
+        published = self._series(run.model_name).add(write, job_id)
+        logger.info("Version %d of %s is in %s", published.number, run.model_name, published.location.path)
+        return published
 
     def published(self, name: str, job_id: str) -> Entry | None:
         """The version that a job published, if any."""

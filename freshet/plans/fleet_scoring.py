@@ -63,11 +63,17 @@ def rul_evaluation_on_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.selectExpr("model_version", "n_samples as n_units", "mae")
 
 
-def failure_version_sweep(spark: SparkSession, data_dir: str, model_name: str = "classification_loss_45") -> DataFrame:
+def failure_version_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    model_name: str = "classification_loss_45",
+    first: int = FIRST_STUDIED,
+    last: int = LAST_STUDIED,
+) -> DataFrame:
     """The test accuracy of each studied version of a failure classifier, and their mean."""
     data = DataFolder(spark, data_dir)
     windows = final_test_windows(*_test_fleet(data))
-    swept = sweep_versions(windows, data.table("model_versions"), model_name, FIRST_STUDIED, LAST_STUDIED)
+    swept = sweep_versions(windows, data.table("model_versions"), model_name, first, last)
     return swept.selectExpr("model_version", "n_samples as n_units", "accuracy", "mean_accuracy")
 
 
@@ -78,12 +84,18 @@ def failure_confusion_by_version(spark: SparkSession, data_dir: str) -> DataFram
     return confusion_by_version(final_test_windows(*_test_fleet(data)), data.table("model_versions").where(is_studied))
 
 
-def rul_version_sweep(spark: SparkSession, data_dir: str, model_name: str = "regression_loss_50") -> DataFrame:
+def rul_version_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    model_name: str = "regression_loss_50",
+    first: int = FIRST_STUDIED,
+    last: int = LAST_STUDIED,
+) -> DataFrame:
     """The error of each studied version of a remaining-life model over all test windows, and their mean."""
     data = DataFolder(spark, data_dir)
     telemetry, truth = _test_fleet(data)
     windows = sliding_windows(telemetry, truth=truth).where(F.col("rul").isNotNull())
-    swept = sweep_versions(windows, data.table("model_versions"), model_name, FIRST_STUDIED, LAST_STUDIED)
+    swept = sweep_versions(windows, data.table("model_versions"), model_name, first, last)
     return swept.selectExpr("model_version", "n_samples as n_windows", "mae", "mean_mae")
 
 

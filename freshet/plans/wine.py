@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from freshet.execution import checkpoint, spread
 from freshet.jobs.wine import TARGET, import_lab_results, train_quality_model
-from freshet.models.elastic_net import coefficients, fit_elastic_net
+from freshet.models.elastic_net import DEFAULT_ALPHA, DEFAULT_L1_RATIO, coefficients, fit_elastic_net
 from freshet.operators.splits import DEFAULT_SEED, TEST_SHARE, is_test_row
 from freshet.schemas import WINE_FEATURES, WINE_FIELDS
 from freshet.sources.data_folder import DataFolder
@@ -34,9 +34,11 @@ def wine_random_split(
     return parse_delimited(_lines(spark, data_dir), WINE_FIELDS).rows.select("line_id", TARGET, subset.alias("subset"))
 
 
-def wine_quality_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def wine_quality_regression(
+    spark: SparkSession, data_dir: str, alpha: float = DEFAULT_ALPHA, l1_ratio: float = DEFAULT_L1_RATIO
+) -> DataFrame:
     """Every sample's predicted quality beside the test errors of the registered elastic net."""
-    return train_quality_model(_lines(spark, data_dir), Location.fresh(spark, "wine"))
+    return train_quality_model(_lines(spark, data_dir), Location.fresh(spark, "wine"), alpha, l1_ratio)
 
 
 def elastic_net_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Callable
@@ -13,6 +14,8 @@ from pyspark.sql import SparkSession
 
 from freshet.session import shared_folder
 
+logger = logging.getLogger(__name__)
+
 _NUMBER_WIDTH = 10
 
 
@@ -26,7 +29,9 @@ class Location:
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str) -> Location:
         """A new, unused folder inside the session's shared folder."""
-        return cls(spark, shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+        folder = cls(spark, shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+        logger.info("Writing to %s", folder.path)
+        return folder
 
     def __truediv__(self, name: object) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")

@@ -1,5 +1,6 @@
 """Detecting the end of a burst on the live feed, by the senders' clocks or by the wall clock."""
 
+import time
 from collections.abc import Iterator
 from datetime import timedelta
 from typing import Self
@@ -11,7 +12,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from freshet.execution import broadcast_if_small, checkpoint
 from freshet.functions.times import instant, micros, micros_between
-from freshet.operators.feed import IDLE_GAP, SEND_ORDER, arrivals, number_bursts, summarize_bursts
+from freshet.operators.feed import IDLE_GAP, SEND_ORDER, number_bursts, summarize_bursts
 from freshet.sources.locations import Location
 from freshet.sources.tables import AppendTable, KeyedTable
 from freshet.sources.telemetry import is_marker
@@ -26,11 +27,14 @@ class BurstTracker(StreamJob):
     A burst closes at a marker, or once any source has sent something more than ``gap`` after its end. A watermark
     would have to drop late datagrams or hold every burst back for them. Here a late datagram instead revises the
     bursts of its source from that point on, so it can extend, join or, as a marker, split closed ones.
+
+    With a ``quiet_period``, all bursts also close when nothing has arrived for that long by the wall clock.
     """
 
-    def __init__(self, folder: Location, gap: timedelta = IDLE_GAP):
+    def __init__(self, folder: Location, gap: timedelta = IDLE_GAP, quiet_period: timedelta | None = None):
         super().__init__(folder)
-        self.gap = gap
+        self.gap, self.quiet_period = gap, quiet_period
+        self._waiting_since: float | None = time.monotonic()
         self._arrivals = AppendTable(
             folder / "arrivals", "source string, sent_at timestamp, datagram_id bigint, is_marker boolean"
         )
@@ -41,8 +45,22 @@ class BurstTracker(StreamJob):
             _BURST_KEY,
         )
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        # The ticks add no rows. They make Spark run a micro-batch even when the feed is silent.
+        ticks = self.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+        return stream.unionByName(ticks.where(F.lit(False)).select(), allowMissingColumns=True)
+
     def process(self, batch: DataFrame, load: str) -> None:
-        arrived = self._arrivals.append(arrivals(batch), load)
+        now = time.monotonic()
+        if not batch.isEmpty():
+            self._waiting_since = now
+            self.add_datagrams(batch, load)
+        elif self._has_gone_quiet(now):
+            self.close_open_bursts()
+
+    def add_datagrams(self, batch: DataFrame, load: str) -> None:
+        """Store the arrivals, and replace every burst that is open or that they could change."""
+        arrived = self._arrivals.append(batch.withColumn("is_marker", is_marker(F.col("payload"))), load)
         earliest = arrived.groupBy("source").agg(F.min(F.struct(*SEND_ORDER)).alias("since"))
         outdated = (
             self.bursts.read()
@@ -53,9 +71,10 @@ class BurstTracker(StreamJob):
         self.bursts.merge(self._bursts_since(checkpoint(restarts)), load, delete=outdated)
 
     def close_open_bursts(self) -> None:
-        """Declare the input ended, which closes the bursts that were still waiting for their silence."""
+        """Close the bursts that are still waiting for their silence, as at the end of the input."""
         waiting = self.bursts.read().where(~F.col("is_closed"))
         self.bursts.merge(waiting.withColumn("is_closed", F.lit(True)), f"end-{self.bursts.n_loads()}")
+        self._waiting_since = None
 
     def in_closed_bursts(self, datagrams: DataFrame, as_of: int) -> DataFrame:
         """Drop the datagrams of bursts that were open after a load. Only a source's last burst can be open."""
@@ -63,6 +82,11 @@ class BurstTracker(StreamJob):
         joined = datagrams.join(broadcast_if_small(checkpoint(open_since)), "source", "left")
         return joined.where(F.col("since").isNull() | (F.struct(*SEND_ORDER) < F.col("since"))).drop("since")
 
+    def _has_gone_quiet(self, now: float) -> bool:
+        if self.quiet_period is None or self._waiting_since is None:
+            return False
+        return now - self._waiting_since > self.quiet_period.total_seconds()
+
     def _bursts_since(self, restarts: DataFrame) -> DataFrame:
         """Find each source's bursts anew from its ``since`` on. Files with only older arrivals are skipped."""
         oldest = instant(restarts.agg(F.min(F.unix_micros("since.sent_at"))).first()[0])

@@ -30,21 +30,20 @@ from freshet.streaming.job import StreamJob
 ANNOUNCEMENT_TOPIC = "telemetry_models"
 
 
-class FeedIngestion(StreamJob):
+class FeedIngestion(BurstTracker):
     """Lands the feed and tracks its bursts. Lines are stored first, so a visible burst has all its lines."""
 
     def __init__(self, folder: Location, gap: timedelta = IDLE_GAP):
-        super().__init__(folder)
+        super().__init__(folder, gap)
         self.landing = FeedLanding(folder)
-        self.tracker = BurstTracker(folder, gap)
 
-    def process(self, batch: DataFrame, load: str) -> None:
+    def add_datagrams(self, batch: DataFrame, load: str) -> None:
         self.landing.process(batch, load)
-        self.tracker.process(batch, load)
+        super().add_datagrams(batch, load)
 
     def closed_lines(self, as_of: int) -> DataFrame:
         """The data lines of the bursts that were closed after a given load of the bursts table."""
-        return self.tracker.in_closed_bursts(self.landing.lines.read(self.tracker.bursts.loads(as_of)), as_of)
+        return self.in_closed_bursts(self.landing.lines.read(self.bursts.loads(as_of)), as_of)
 
 
 class RollingRetraining(StreamJob):
@@ -72,7 +71,7 @@ class RollingRetraining(StreamJob):
 
     def closed_bursts(self) -> DataFrame:
         """The stream that this job runs on."""
-        return self.ingestion.tracker.bursts.follow().where("is_closed")
+        return self.ingestion.bursts.follow().where("is_closed")
 
     def process(self, batch: DataFrame, load: str) -> None:
         as_of = batch.agg(F.max(LOAD_NUMBER)).first()[0]
@@ -128,8 +127,13 @@ class TelemetryLoop:
         self.evaluations.append(TrainedModelEvaluation(folder, trainer, test_telemetry, truth))
         return self.evaluations[-1]
 
-    def start(self, feed: DataFrame) -> list[StreamingQuery]:
-        """Run all stages on a live feed until their queries are stopped."""
+    def start(self, feed: DataFrame, quiet_period: timedelta | None = None) -> list[StreamingQuery]:
+        """Run all stages on a live feed until their queries are stopped.
+
+        Retraining also starts when nothing has arrived for ``quiet_period``, by default the idle gap. Choose a longer
+        one if the feed is delivered in instalments that lie further apart.
+        """
+        self.ingestion.quiet_period = quiet_period or self.ingestion.gap
         queries = [self.ingestion.start(feed)]
         concurrently(self.folder.spark, [job.bootstrap for job in self.retrainings])
         queries += [job.start(job.closed_bursts()) for job in self.retrainings]
@@ -141,7 +145,7 @@ class TelemetryLoop:
         def ingest() -> None:
             self.ingestion.drain(feed)
             if input_ended:
-                self.ingestion.tracker.close_open_bursts()
+                self.ingestion.close_open_bursts()
 
         spark = self.folder.spark
         concurrently(spark, [ingest, *(job.bootstrap for job in self.retrainings)])

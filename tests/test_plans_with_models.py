@@ -186,6 +186,6 @@ def test_the_wine_coefficients_equal_those_of_coordinate_descent(spark, tiny):
 
 def test_the_command_line_lists_and_runs_queries(spark, tiny, tmp_path, capsys):
     main(["list"])
-    assert "unit_lifetimes: Every unit's lifetime" in capsys.readouterr().out
-    main(["run", "unit_lifetimes", tiny.path, "--output", str(tmp_path / "result")])
-    assert_same_rows(spark.read.parquet(str(tmp_path / "result")).toArrow(), run_sql(UNIT_LIFETIMES, tiny.path))
+    assert "first_units_snapshot [n_units]: The initial training set" in capsys.readouterr().out
+    main(["run", "first_units_snapshot", tiny.path, "--set", "n_units=2", "--output", str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).select("unit_id").distinct().count() == 2

@@ -133,6 +133,25 @@ def test_each_published_version_is_evaluated_once(spark, folder):
     assert rows_of(job.history.read(), "model_version", "mae") == [(1, 9), (2, 8)]
 
 
+def burst(unit, lifetime):
+    rows = wearing_unit(unit, lifetime)
+    return [datagram(1000 * unit + cycle, data_line(unit, cycle, value), 10 * unit) for _, cycle, value, *_ in rows]
+
+
+def test_the_running_loop_retrains_when_the_feed_just_goes_quiet(spark, folder, inbox):
+    loop = TelemetryLoop(folder, frame(spark, schemas.TELEMETRY, wearing_unit(1, 80)))
+    trainer = loop.add_model(FailureClassifier(), "failure", n_units=1)
+    queries = loop.start(inbox.deliver(burst(2, 70)))
+    try:
+        deadline = time.monotonic() + 300
+        while loop.bus.read(ANNOUNCEMENT_TOPIC).count() < 2 and time.monotonic() < deadline:
+            assert not any(query.awaitTermination(0.5) for query in queries)
+    finally:
+        for query in queries:
+            query.stop()
+    assert trainer.training_data(version=2) == {"n_samples": 45, "n_units": 1, "lowest_unit": 2}
+
+
 def test_the_loop_retrains_on_closed_bursts_only_and_never_twice(spark, folder, inbox):
     stored = frame(spark, schemas.TELEMETRY, [row for unit in (1, 2, 50) for row in wearing_unit(unit, 80)])
 
@@ -143,10 +162,6 @@ def test_the_loop_retrains_on_closed_bursts_only_and_never_twice(spark, folder,
         loop.drain(stream, input_ended)
         return loop, trainer
 
-    def burst(unit, lifetime):
-        rows = wearing_unit(unit, lifetime)
-        return [datagram(1000 * unit + cycle, data_line(unit, cycle, value), 10 * unit) for _, cycle, value, *_ in rows]
-
     run(inbox.deliver(burst(3, 70) + burst(4, 60)), input_ended=False)
     for _ in range(2):
         loop, trainer = run(inbox.stream(), input_ended=True)
