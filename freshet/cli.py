@@ -1,4 +1,4 @@
-"""The command line: list the ready-made queries, or run one."""
+"""The command line: import raw files, list the ready-made queries, or run one."""
 
 import argparse
 import inspect
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freshet.plans import census, feed, fleet, fleet_scoring, fleet_training, images, quality, searches, serving, wine
 from freshet.session import build_session
+from freshet.sources.data_folder import IMPORTABLE_TABLES, DataFolder
 
 PLAN_MODULES = (fleet, feed, fleet_training, fleet_scoring, images, serving, census, wine, quality, searches)
 
@@ -33,30 +34,51 @@ def _parameter(assignment: str) -> tuple[str, object]:
         return name, value
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    queries = available_queries()
+def _argument_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="freshet", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name every query and its parameters, and say what it returns")
-    run = commands.add_parser("run", help="run a query on a folder of tables")
-    run.add_argument("query", choices=queries, metavar="query")
-    run.add_argument("data_dir", help="the folder that holds the tables")
-    run.add_argument("--output", help="a new folder for the result as Parquet; without it, the first rows are shown")
-    run.add_argument(
+    commands = parser.add_subparsers(required=True)
+
+    listing = commands.add_parser("list", help="name every query and its parameters, and say what it returns")
+    listing.set_defaults(command=_list_queries)
+
+    importing = commands.add_parser("import", help="create a table from raw text or CSV files")
+    importing.add_argument("table", choices=IMPORTABLE_TABLES)
+    importing.add_argument("path", help="the file or folder to read")
+    importing.add_argument("data_dir", help="the folder that holds the tables")
+    importing.set_defaults(command=_import_table)
+
+    running = commands.add_parser("run", help="run a query on a folder of tables")
+    running.add_argument("query", choices=available_queries(), metavar="query")
+    running.add_argument("data_dir", help="the folder that holds the tables")
+    running.add_argument("--output", help="a new folder for the result as Parquet; without it, some rows are shown")
+    running.add_argument(
         "--set", action="append", default=[], type=_parameter, metavar="NAME=VALUE", help="a parameter of the query"
     )
-    options = parser.parse_args(arguments)
+    running.set_defaults(command=_run_query)
+    return parser
 
-    if options.command == "list":
-        for name, query in queries.items():
-            parameters = "".join(f" [{parameter}]" for parameter in list(inspect.signature(query).parameters)[2:])
-            print(f"{name}{parameters}: {inspect.getdoc(query)}")
-        return
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("freshet").setLevel(logging.INFO)
+
+def _list_queries(_: argparse.Namespace) -> None:
+    for name, query in available_queries().items():
+        parameters = "".join(f" [{parameter}]" for parameter in list(inspect.signature(query).parameters)[2:])
+        print(f"{name}{parameters}: {inspect.getdoc(query)}")
+
+
+def _import_table(options: argparse.Namespace) -> None:
+    DataFolder(build_session("freshet import"), options.data_dir).import_files(options.table, options.path)
+
+
+def _run_query(options: argparse.Namespace) -> None:
     spark = build_session(f"freshet {options.query}")
-    result = queries[options.query](spark, options.data_dir, **dict(options.set))
+    result = available_queries()[options.query](spark, options.data_dir, **dict(options.set))
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show()
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("freshet").setLevel(logging.INFO)
+    options = _argument_parser().parse_args(arguments)
+    options.command(options)

@@ -1,5 +1,7 @@
 """Preparing the census table and its JSON updates for the income model."""
 
+import uuid
+
 from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,10 +65,9 @@ def merge_updates(base: DataFrame, update_lines: DataFrame | None, quarantine: L
     return append_records(base, records)
 
 
-def snapshot_with_updates(
-    base: DataFrame, update_lines: DataFrame | None, folder: Location, name: str = "merged"
-) -> DataFrame:
-    """Store :func:`merge_updates` as a headed CSV snapshot, once per ``name``, and return it as stored."""
+def snapshot_with_updates(base: DataFrame, update_lines: DataFrame | None, folder: Location) -> DataFrame:
+    """Store :func:`merge_updates` as a new headed CSV snapshot, and return it as stored."""
+    name = uuid.uuid4().hex
     merged = merge_updates(base, update_lines, folder / "quarantine" / name / "unreadable")
     return write_csv_snapshot(merged, folder / "snapshots", name)
 

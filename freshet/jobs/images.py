@@ -1,15 +1,16 @@
 """The image store, the requests made from it, and the training of digit models."""
 
 from collections.abc import Sequence
+from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshet.execution import checkpoint, concurrently
 from freshet.functions.payloads import request_payload, stable_request_id
-from freshet.models.holdout import HoldoutSearch, load_pipeline
+from freshet.models.holdout import HoldoutSearch, HoldoutTrainer
 from freshet.models.networks import ImageClassifier, with_image_features
-from freshet.models.registry import ModelRegistry, job_id_of
 from freshet.models.search_space import Params, SearchSpace, draw_configurations
 from freshet.operators.images import (
     IMAGE_VALIDATION_SHARE,
@@ -23,6 +24,7 @@ from freshet.operators.messages import DIGIT_TOPICS
 from freshet.operators.ordering import number_rows
 from freshet.operators.splits import DEFAULT_SEED, hold_out_tail
 from freshet.sources.locations import Entry, FolderSeries, Location
+from freshet.sources.tables import write_table
 from freshet.sources.topics import MessageBus, outgoing
 
 BOOTSTRAP_TRIALS = 10
@@ -36,7 +38,7 @@ class ImageStore:
         self.spark = folder.spark
         self._generations = FolderSeries(folder)
 
-    def build(self, images: DataFrame) -> "ImageStore":
+    def build(self, images: DataFrame) -> Self:
         """Write both sets and the quarantine. Together they replace those of an earlier build in one step."""
         valid, rejects = validate_images(images)
         numbered, total = number_rows(stacked(valid), STACK_ORDER)
@@ -45,8 +47,8 @@ class ImageStore:
         tables = {"initial": rows.where(is_initial), "later": rows.where(~is_initial), "quarantine": rejects}
 
         def write(generation: Entry) -> None:
-            writers = [table.write.option("path", (generation.location / name).path) for name, table in tables.items()]
-            concurrently(self.spark, [writer.format("parquet").save for writer in writers])
+            writes = (partial(write_table, table, generation.location / name) for name, table in tables.items())
+            concurrently(self.spark, writes)
 
         self._generations.add(write)
         return self
@@ -73,23 +75,17 @@ def publish_requests(images: DataFrame, bus: MessageBus, load: str, topic: str =
     bus.publish(topic, outgoing(images, "sample_id", payload), load)
 
 
-class ImageTrainer:
-    """Trains one named digit model on ``data`` and ``label``, holding out the last tenth by ``order_by``.
-
-    Work that is repeated under the same ``tag``, as after a failure, publishes nothing new.
-    """
-
-    learner = ImageClassifier()
+class ImageTrainer(HoldoutTrainer):
+    """Trains one named digit model on ``data`` and ``label``, holding out the last tenth by ``order_by``."""
 
     def __init__(self, folder: Location, model_name: str):
-        self.model_name = model_name
-        self.registry = ModelRegistry(folder / "registry")
+        super().__init__(ImageClassifier(), folder, model_name)
 
     def bootstrap(self, store: ImageStore, n_trials: int = BOOTSTRAP_TRIALS) -> HoldoutSearch:
-        """Publish a first model: the best of ``n_trials`` on the store's initial images."""
+        """Publish a first model, once: the best of ``n_trials`` on the store's initial images."""
         return self.tune(store.initial(), ["position"], n_trials, tag="bootstrap")
 
-    def train(self, images: DataFrame, order_by: Sequence[str], tag: str = "train") -> HoldoutSearch:
+    def train(self, images: DataFrame, order_by: Sequence[str], tag: str | None = None) -> HoldoutSearch:
         """Train one network of the default shape and put it into production."""
         return self._search(images, order_by, [self.learner.default_params], tag)
 
@@ -100,26 +96,21 @@ class ImageTrainer:
         n_trials: int,
         space: SearchSpace | None = None,
         seed: int = DEFAULT_SEED,
-        tag: str = "tune",
+        tag: str | None = None,
     ) -> HoldoutSearch:
         """Train ``n_trials`` random configurations and put the most accurate into production."""
         configurations = draw_configurations(space or self.learner.search_space, n_trials, seed)
         return self._search(images, order_by, configurations, tag)
 
-    def published(self, tag: str) -> Entry | None:
-        """The version that the tagged work published, if it got that far."""
-        return self.registry.published(self.model_name, job_id_of(self.model_name, tag))
-
     def predict(self, images: DataFrame, version: int | None = None) -> DataFrame:
         """Add ``probabilities`` and ``prediction`` from a published model, by default the one in production."""
-        model = load_pipeline(self.registry.version(self.model_name, version))
-        return self.learner.predict(model, with_image_features(images))
+        return self.learner.predict(self._load_pipeline(self.version(version)), with_image_features(images))
 
     def _search(
-        self, images: DataFrame, order_by: Sequence[str], configurations: Sequence[Params], tag: str
+        self, images: DataFrame, order_by: Sequence[str], configurations: Sequence[Params], tag: str | None
     ) -> HoldoutSearch:
         samples = checkpoint(with_image_features(images).drop("data"))
         split = hold_out_tail(samples, order_by, IMAGE_VALIDATION_SHARE)
         search = HoldoutSearch.run(self.learner, split, configurations)
-        search.publish(self.registry, self.model_name, job_id_of(self.model_name, tag))
+        self._publish_best(search, tag)
         return search

@@ -14,11 +14,15 @@ def request_archive(folder: Location) -> BatchArchive:
 
 
 def archive_requests(messages: DataFrame, folder: Location, batch_size: int = BATCH_SIZE) -> BatchArchive:
-    """Archive the valid requests of a stored log. Running it again leaves the archive as it is."""
+    """Archive the valid requests of a stored log. A later run adds only those logged since, and counts on."""
     archive = request_archive(folder)
-    valid = decode_messages(messages).where("is_request").select("message_id", "request_id", "data", "label")
+    n_archived, last_id = archive.read().agg(F.count("*"), F.max("message_id")).first()
+    unseen = messages.where(F.col("message_id") > last_id) if n_archived else messages
+    valid = decode_messages(unseen).where("is_request").select("message_id", "request_id", "data", "label")
     with cached(valid) as requests:
-        archive.append(with_count_batches(requests, ["message_id"], batch_size).rows, "log")
+        batched, n_new = with_count_batches(requests, ["message_id"], batch_size, start=n_archived)
+    if n_new:
+        archive.append(batched, f"from-{n_archived}")
     return archive
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshet.execution import checkpoint, concurrently
-from freshet.models.holdout import HoldoutSearch, Learner
-from freshet.models.registry import ModelRegistry, job_id_of
+from freshet.models.holdout import HoldoutSearch, HoldoutTrainer, Learner
 from freshet.models.search_space import Params, SearchSpace, draw_configurations
-from freshet.models.sequence import RANGES_FILE, SequenceModel, pooled_windows, with_window_features
+from freshet.models.sequence import SequenceModel, pooled_windows, with_window_features
+from freshet.operators.scaling import RangeScaler
 from freshet.operators.sequences import fit_reading_scaler, sliding_windows
 from freshet.operators.splits import DEFAULT_SEED, hold_out_tail
 from freshet.operators.units import ROW_KEY, distinct_rows, first_units
@@ -20,28 +20,22 @@ VALIDATION_SHARE = 0.05
 CLASSIFIER_UNITS = 100
 REGRESSOR_UNITS = 35
 SEARCH_TRIALS = 5
+_RANGES_FILE = "ranges.json"
 
 
-class SequenceTrainer:
-    """Trains one named model and keeps its snapshots, runs and versions in ``folder``.
-
-    Every method takes a ``tag`` that names the piece of work. Called again with the same tag, as after a failure, it
-    publishes nothing new.
-    """
+class SequenceTrainer(HoldoutTrainer):
+    """Trains one named model on sliding windows, of which the last are held out."""
 
     def __init__(self, learner: Learner, folder: Location, model_name: str):
-        self.learner = learner
-        self.model_name = model_name
-        self.registry = ModelRegistry(folder / "registry")
+        super().__init__(learner, folder, model_name)
         self.snapshots = folder / "snapshots" / model_name
 
-    def bootstrap(self, telemetry: DataFrame, n_units: int, tag: str = "bootstrap") -> Entry:
-        """Publish a first model, trained on the ``n_units`` smallest unit ids."""
-        if version := self.published(tag):
-            return version
-        return self.train_on_snapshot(distinct_rows(first_units(telemetry, n_units)), tag)
+    def bootstrap(self, telemetry: DataFrame, n_units: int) -> Entry:
+        """Publish a first model, trained on the ``n_units`` smallest unit ids, unless that has been done."""
+        tag = "bootstrap"
+        return self.published(tag) or self.train_on_snapshot(distinct_rows(first_units(telemetry, n_units)), tag)
 
-    def train_on_snapshot(self, training_set: DataFrame, tag: str) -> Entry:
+    def train_on_snapshot(self, training_set: DataFrame, tag: str | None = None) -> Entry:
         """Like :meth:`train`, but also keep the training set as a text snapshot and record which units it spans."""
         rows = checkpoint(training_set)
         span = rows.agg(F.count_distinct("unit_id").alias("n_units"), F.min("unit_id").alias("lowest_unit"))
@@ -49,11 +43,12 @@ class SequenceTrainer:
         units, _ = concurrently(rows.sparkSession, steps)
         return self.train(rows, tag, units.asDict())
 
-    def train(self, telemetry: DataFrame, tag: str = "train", data: Mapping[str, int] | None = None) -> Entry:
+    def train(self, telemetry: DataFrame, tag: str | None = None, data: Mapping[str, int] | None = None) -> Entry:
         """Train from scratch with the learner's default parameters, and put the model into production."""
-        if not self.published(tag):
-            self._search(telemetry, [self.learner.default_params], tag, data)
-        return self.published(tag)
+        if version := self.published(tag):
+            return version
+        self._search(telemetry, [self.learner.default_params], tag, data)
+        return self.version()
 
     def tune(
         self,
@@ -61,29 +56,25 @@ class SequenceTrainer:
         n_trials: int = SEARCH_TRIALS,
         space: SearchSpace | None = None,
         seed: int = DEFAULT_SEED,
-        tag: str = "tune",
+        tag: str | None = None,
     ) -> HoldoutSearch:
         """Train ``n_trials`` random configurations, and put the best on the held-out windows into production."""
         return self._search(telemetry, draw_configurations(space or self.learner.search_space, n_trials, seed), tag)
 
-    def published(self, tag: str) -> Entry | None:
-        """The version that the tagged work published, if it got that far."""
-        return self.registry.published(self.model_name, job_id_of(self.model_name, tag))
-
     def load(self, version: int | None = None) -> SequenceModel:
-        """A published model, by default the one in production."""
-        return SequenceModel.load(self.learner, self.registry.version(self.model_name, version))
-
-    def training_data(self, version: int | None = None) -> Mapping[str, int]:
-        """What was recorded about a version's training set, such as ``n_samples``, its number of windows."""
-        return self.registry.run_of(self.registry.version(self.model_name, version)).data
+        """A published model with its ranges, by default the one in production."""
+        entry = self.version(version)
+        return SequenceModel(self.learner, RangeScaler.load(entry.location / _RANGES_FILE), self._load_pipeline(entry))
 
     def _search(
-        self, telemetry: DataFrame, configurations: Sequence[Params], tag: str, data: Mapping[str, int] | None = None
+        self,
+        telemetry: DataFrame,
+        configurations: Sequence[Params],
+        tag: str | None,
+        data: Mapping[str, int] | None = None,
     ) -> HoldoutSearch:
         scaler = fit_reading_scaler(telemetry)
         samples = checkpoint(with_window_features(sliding_windows(telemetry, scaler, cut=pooled_windows)))
         search = HoldoutSearch.run(self.learner, hold_out_tail(samples, ROW_KEY, VALIDATION_SHARE), configurations)
-        job_id = job_id_of(self.model_name, tag)
-        search.publish(self.registry, self.model_name, job_id, data, lambda folder: scaler.save(folder / RANGES_FILE))
+        self._publish_best(search, tag, data, lambda folder: scaler.save(folder / _RANGES_FILE))
         return search

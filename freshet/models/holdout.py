@@ -1,5 +1,8 @@
 """Training configurations of a learner against held-out rows, and publishing the best."""
 
+from __future__ import annotations
+
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -58,6 +61,8 @@ class Learner(ABC):
 
 
 class Trial(NamedTuple):
+    """One trained configuration and its metrics on the held-out rows."""
+
     number: int
     params: Params
     model: PipelineModel
@@ -81,7 +86,7 @@ class HoldoutSearch:
     trials: Sequence[Trial]
 
     @classmethod
-    def run(cls, learner: Learner, split: Split, configurations: Sequence[Params]) -> "HoldoutSearch":
+    def run(cls, learner: Learner, split: Split, configurations: Sequence[Params]) -> HoldoutSearch:
         """Fit each configuration on the head of checkpointed rows, and measure it on their tail."""
         first = split.head.select("features").first()
         if first is None:
@@ -109,31 +114,52 @@ class HoldoutSearch:
 
         return union_all(map(predictions, self.trials))
 
-    def publish(
+
+class HoldoutTrainer:
+    """What the trainers of a named model share: its runs and versions, kept in ``folder``.
+
+    A ``tag`` names a piece of training. Work that is repeated under its tag, as after a failure, publishes nothing
+    new. Work without a tag always publishes the next version.
+    """
+
+    def __init__(self, learner: Learner, folder: Location, model_name: str):
+        self.learner = learner
+        self.model_name = model_name
+        self.registry = ModelRegistry(folder / "registry")
+
+    def published(self, tag: str | None) -> Entry | None:
+        """The version that the tagged work published, if it got that far."""
+        return self.registry.published(self.model_name, tag) if tag else None
+
+    def version(self, number: int | None = None) -> Entry:
+        """A published version, by default the one in production."""
+        return self.registry.version(self.model_name, number)
+
+    def training_data(self, version: int | None = None) -> Mapping[str, int]:
+        """What was recorded about a version's training set, such as ``n_samples``."""
+        return self.registry.run_of(self.version(version)).data
+
+    def _load_pipeline(self, version: Entry) -> PipelineModel:
+        return PipelineModel.load((version.location / _PIPELINE_FOLDER).path)
+
+    def _publish_best(
         self,
-        registry: ModelRegistry,
-        model_name: str,
-        job_id: str,
+        search: HoldoutSearch,
+        tag: str | None,
         data: Mapping[str, int] | None = None,
         save_extras: Callable[[Location], None] | None = None,
-    ) -> Entry:
+    ) -> None:
         """Record every trial as a run, and put the best model into production as it is."""
-        facts = {"n_samples": self.split.total, **(data or {})}
-        runs = [
-            Run(f"{job_id}-{trial.number}", model_name, trial.params, trial.metrics, trial.curves(), facts)
-            for trial in self.trials
-        ]
-        for run in runs:
-            registry.record(run)
+        tag, facts = tag or uuid.uuid4().hex, {"n_samples": search.split.total, **(data or {})}
+        runs = []
+        for trial in search.trials:
+            run_id = f"{self.model_name}-{tag}-{trial.number}"
+            runs.append(Run(run_id, self.model_name, trial.params, trial.metrics, trial.curves(), facts))
+            self.registry.record(runs[-1])
 
         def save(folder: Location) -> None:
-            self.best.model.save((folder / _PIPELINE_FOLDER).path)
+            search.best.model.save((folder / _PIPELINE_FOLDER).path)
             if save_extras:
                 save_extras(folder)
 
-        return registry.publish(runs[self.best.number], save, job_id)
-
-
-def load_pipeline(version: Entry) -> PipelineModel:
-    """The fitted pipeline of a version that :meth:`HoldoutSearch.publish` made."""
-    return PipelineModel.load((version.location / _PIPELINE_FOLDER).path)
+        self.registry.publish(runs[search.best.number], save, tag)

@@ -56,7 +56,7 @@ class ImageClassifier(Learner):
     default_params = {"width1": 32}
     search_space = {"width1": range(8, 33), "width2": range(16, 49)}
     min_rows_per_task = 1000
-    iterations = 30
+    iterations = 20
 
     def pipeline(self, n_features: int, params: Params) -> Pipeline:
         return Pipeline(stages=[network(n_features, IMAGE_CLASSES, params, self.iterations)])

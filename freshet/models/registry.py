@@ -1,6 +1,5 @@
 """Training runs and published model versions, kept in a folder on shared storage."""
 
-import hashlib
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
@@ -27,11 +26,6 @@ class UnknownModelError(LookupError):
         super().__init__(f"no model is named {name!r}" if version is None else f"{name!r} has no version {version}")
 
 
-def job_id_of(*identity: object) -> str:
-    """The id of the job that ``identity`` describes. A retry gets the same id, which keeps it from publishing twice."""
-    return hashlib.sha256(json.dumps(identity, sort_keys=True).encode()).hexdigest()[:24]
-
-
 @dataclass(frozen=True)
 class Run:
     """What one training did and how well it went.
@@ -65,8 +59,8 @@ class ModelRegistry:
         run_id = (version.location / _VERSION_FILE).read_json()["run_id"]
         return Run(**(self.location / "runs" / f"{run_id}.json").read_json())
 
-    def publish(self, run: Run, save_model: Callable[[Location], None], job_id: str) -> Entry:
-        """Record the run and make its model the next version, unless the job ``job_id`` has published already.
+    def publish(self, run: Run, save_model: Callable[[Location], None], tag: str) -> Entry:
+        """Record the run and make its model the next version, unless the work named ``tag`` has published.
 
         The version's description holds the run's parameters.
         """
@@ -83,19 +77,19 @@ class ModelRegistry:
             (version.location / _VERSION_FILE).write_json(record)
 
         self.record(run)
-        published = self._series(run.model_name).add(write, job_id)
+        published = self._series(run.model_name).add(write, tag)
         logger.info("Version %d of %s is in %s", published.number, run.model_name, published.location.path)
         return published
 
-    def published(self, name: str, job_id: str) -> Entry | None:
-        """The version that a job published, if any."""
-        return self._series(name).find(job_id)
+    def published(self, name: str, tag: str) -> Entry | None:
+        """The version that the tagged work published, if any."""
+        return self._series(name).find(tag)
 
     def n_versions(self, name: str) -> int:
         return self._series(name).count()
 
     def version(self, name: str, number: int | None = None) -> Entry:
-        """A version's number, job id and folder. Without ``number``, those of the version in production."""
+        """A version's number, tag and folder. Without ``number``, those of the version in production."""
         wanted = self.n_versions(name) if number is None else number
         matching = self._series(name).entries(slice(wanted - 1, wanted)) if wanted > 0 else []
         if not matching:

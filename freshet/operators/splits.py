@@ -14,6 +14,9 @@ from freshet.operators.ordering import number_rows
 DEFAULT_SEED = 40
 TEST_SHARE = 0.25
 
+# Adds ``fold``, given the rows, their label, their key, the number of folds and a seed.
+FoldAssigner = Callable[[DataFrame, str, Sequence[str], int, int], DataFrame]
+
 
 class Split(NamedTuple):
     """The rows before and after a cut, and the size of the whole."""

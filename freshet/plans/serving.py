@@ -114,14 +114,13 @@ def image_cumulative_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
         schema = "sample_id bigint, label int, prediction int, n_stored bigint, model_version int"
         return spark.createDataFrame([], schema)
 
-    version = trainer.registry.version(DIGIT_MODEL)
     test_images = with_data(validate_images(data.table("digit_images")).rows.where(F.col("origin") == "test"))
     return trainer.predict(test_images).select(
         "sample_id",
         "label",
         "prediction",
-        F.lit(trainer.registry.run_of(version).data["n_samples"]).cast("long").alias("n_stored"),
-        F.lit(version.number).alias("model_version"),
+        F.lit(trainer.training_data()["n_samples"]).cast("long").alias("n_stored"),
+        F.lit(trainer.version().number).alias("model_version"),
     )
 
 

@@ -3,8 +3,14 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from freshet import schemas
+from freshet.sources.delimited import read_csv
+from freshet.sources.file_order import in_file_order, read_numbered_lines
+from freshet.sources.locations import Location
+from freshet.sources.tables import write_table
+from freshet.sources.telemetry import import_telemetry_text
 
 TABLE_SCHEMAS = {
     "telemetry": schemas.TELEMETRY,
@@ -20,6 +26,7 @@ TABLE_SCHEMAS = {
     "trials": schemas.TRIALS,
     "scored_samples": schemas.SCORED_SAMPLES,
 }
+IMPORTABLE_TABLES = ("telemetry", "telemetry_test", "rul_lines", "census", "census_updates", "wine_lines")
 
 
 @dataclass(frozen=True)
@@ -35,3 +42,23 @@ class DataFolder:
     def stream(self, name: str) -> DataFrame:
         # The file source takes folders and patterns but no single file. The braces make the name a pattern.
         return self.spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{self.path}/{{{name}.parquet}}")
+
+    def import_files(self, name: str, path: str) -> None:
+        """Create one of the ``IMPORTABLE_TABLES`` from raw files.
+
+        Telemetry comes as space-delimited text and the census as headed CSV. The other tables keep their lines as
+        they are. Ids follow the order of the files.
+        """
+        folder = Location(self.spark, self.path)
+        if name not in IMPORTABLE_TABLES:
+            raise ValueError(f"only {IMPORTABLE_TABLES} can be imported")
+        if (folder / f"{name}.parquet").exists():
+            raise FileExistsError(f"{self.path} already has the table {name}")
+        schema = StructType.fromDDL(TABLE_SCHEMAS[name])
+        if TABLE_SCHEMAS[name] == schemas.TELEMETRY:
+            rows = import_telemetry_text(path, folder / "quarantine" / name)
+        elif name == "census":
+            rows = in_file_order(read_csv(self.spark, path), "row_id")
+        else:
+            rows = read_numbered_lines(self.spark, path, schema.names[0])
+        write_table(rows.select(*schema.names).to(schema), folder / f"{name}.parquet")

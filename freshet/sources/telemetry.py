@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from freshet import schemas
 from freshet.functions.numbers import NUMBER_PATTERN, all_finite, finite_sql, matches, parse_count
-from freshet.operators.ordering import number_rows
 from freshet.schemas import READINGS
+from freshet.sources.file_order import read_numbered_lines
 from freshet.sources.locations import FolderSeries, Location
 from freshet.sources.tables import write_table
 
@@ -96,21 +96,9 @@ def parse_truth(numbered_lines: DataFrame) -> DataFrame:
     return numbered_lines.select(F.col("line_no").alias("unit_id"), more.alias("more"))
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text as ``line_no`` from 1 and ``line``, in parallel. Several files are numbered on in name order."""
-    lines = spark.read.text(path).select(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("line"),
-    )
-    numbered = number_rows(lines, ["file_path", "file_block_start", "read_order"]).rows
-    return numbered.select((F.col("position") + 1).alias("line_no"), "line")
-
-
 def read_truth_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a plain ground-truth file into ``unit_id`` and ``more``."""
-    return parse_truth(read_numbered_lines(spark, path))
+    return parse_truth(read_numbered_lines(spark, path, "line_no"))
 
 
 def _unpadded(text: Column) -> Column:

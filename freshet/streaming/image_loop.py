@@ -60,9 +60,8 @@ class TrainedModels:
         self._trainer = trainer
 
     def versions(self) -> DataFrame:
-        registry = self._trainer.registry
-        highest = registry.version(self._trainer.model_name).number
-        return registry.location.spark.range(1, highest + 1).selectExpr("int(id) as model_version")
+        spark, highest = self._trainer.registry.location.spark, self._trainer.version().number
+        return spark.range(1, highest + 1, numPartitions=1).selectExpr("int(id) as model_version")
 
     def classify(self, requests: DataFrame, used_versions: DataFrame) -> DataFrame:
         nothing = requests.limit(0).withColumn("prediction", F.lit(None).cast("int"))

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from freshet import schemas
 from freshet.jobs.census import fit_preprocessor
 from freshet.jobs.images import ImageTrainer
+from freshet.jobs.request_archive import archive_contents, archive_requests
 from freshet.operators.messages import Topics, decode_messages, first_answers, route
 from freshet.sources.topics import MessageLog
 from freshet.streaming.census import RESPONSE_TOPIC, RETRAIN_TOPIC, IncomeRetraining, IncomeScoring, RecordEncoding
@@ -71,6 +72,12 @@ def test_a_request_meets_its_first_answer_even_an_early_one(spark):
     assert rows_of(matched) == [("a", 2, 2, 3, 3, -1_000_000, True), ("b", 1, 0, 0, None, None, None)]
 
 
+def test_archiving_a_log_again_adds_only_what_is_new(spark, folder):
+    for n_logged in (3, 3, 5):
+        archive = archive_requests(frame(spark, schemas.MESSAGES, map(request, range(n_logged))), folder, batch_size=2)
+    assert rows_of(archive_contents(archive, batch_size=2)) == [(0, 2, 0, 1, 2), (1, 2, 2, 3, 4), (2, 1, 4, 4, 5)]
+
+
 def test_only_the_subscribed_topics_are_decoded(folder, inbox):
     rows = [message(1, "asks"), message(2, "orders", batch_id=5), request(3), (4, "asks", at(0), "{")]
     job = MessageDecoding(folder, Topics(data="asks", control="orders")).drain(inbox.deliver(rows))

@@ -6,6 +6,7 @@ import pytest
 
 from freshet import schemas
 from freshet.operators.json_objects import decode_objects
+from freshet.sources.data_folder import DataFolder
 from freshet.sources.delimited import infer_column_roles, parse_delimited, read_csv, write_csv_snapshot
 from freshet.sources.json_lines import BatchArchive, parse_records
 from freshet.sources.telemetry import (
@@ -104,6 +105,26 @@ def test_headed_csv_types_are_inferred(spark, tmp_path):
     assert rows_of(table) == [(None, 2, "b"), (1, 1.5, "a")]
 
 
+def test_raw_files_become_standard_tables(spark, tmp_path):
+    census_row = '"low, very",n,40,0,7,o,m,e,,{age}'
+    files = {
+        "telemetry": data_line(1, 1),
+        "wine_lines": "a;b\n\n1;2\n",
+        "census": "\n".join([",".join(reversed(schemas.CENSUS_FIELDS)), *[census_row.format(age=a) for a in (9, 3)]]),
+    }
+    data = DataFolder(spark, str(tmp_path / "tables"))
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+        data.import_files(name, str(tmp_path / name))
+
+    assert rows_of(data.table("telemetry")) == [telemetry_row(1, 1)]
+    assert rows_of(data.table("wine_lines")) == [(1, "a;b"), (2, ""), (3, "1;2")]
+    people = rows_of(data.table("census"), "row_id", "age", "workclass", "capital_gain", "income_bracket")
+    assert people == [(1, 9, None, 7.0, "low, very"), (2, 3, None, 7.0, "low, very")]
+    with pytest.raises(FileExistsError):
+        data.import_files("census", str(tmp_path / "census"))
+
+
 def test_headers_are_skipped_and_bad_lines_rejected(spark):
     lines = frame(spark, schemas.LINES, enumerate(['"x"|"n"', '"1.5"|2', "x|n", "1,5|2", "1|-2", "|2", "1|2|", " 1|2"]))
     rows, rejects = parse_delimited(lines, {"x": "double", "n": "int"}, "|")
