@@ -16,6 +16,7 @@ T = TypeVar("T")
 
 MAX_BROADCAST_ROWS = 500_000
 _MIN_COMPRESSED_BYTES_PER_TASK = 48 * 2**10
+_MIN_SHUFFLE_BYTES_PER_TASK = 2**20
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -40,15 +41,20 @@ def spread(scan: DataFrame, unique_key: str) -> DataFrame:
     Payloads and pixels compress so well that many seconds of work can sit in one file split. A tiny scan, and one
     that keeps most cores busy as it is, are returned unchanged, so large inputs are never shuffled.
     """
-    n_bytes = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    useful = min(scan.sparkSession.sparkContext.defaultParallelism, n_bytes // _MIN_COMPRESSED_BYTES_PER_TASK)
+    useful = min(_cores(scan), _estimated_bytes(scan) // _MIN_COMPRESSED_BYTES_PER_TASK)
     is_narrow = useful > 1 and scan.rdd.getNumPartitions() < useful / 2
     return scan.repartition(useful, unique_key) if is_narrow else scan
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """The partitions for a shuffle that AQE cannot shrink: the configured number, or fewer for a small input."""
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, max(_cores(rows), _estimated_bytes(rows) // _MIN_SHUFFLE_BYTES_PER_TASK))
+
+
 def sized_for_iteration(stored: DataFrame, n_rows: int, min_rows_per_task: int) -> DataFrame:
     """Partition checkpointed rows for a learner that makes many passes: all cores if there is work for them all."""
-    cores = stored.sparkSession.sparkContext.defaultParallelism
+    cores = _cores(stored)
     useful, present = max(1, n_rows // min_rows_per_task), stored.rdd.getNumPartitions()
     if present < min(useful, cores):
         return stored.repartition(min(useful, cores))
@@ -75,3 +81,11 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], parall
     with ThreadPoolExecutor(parallelism) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshet.execution import concurrently, sized_for_iteration, union_all
+from freshet.execution import checkpoint, concurrently, sized_for_iteration, union_all
 from freshet.models.registry import ModelRegistry, Run
 from freshet.models.search_space import Params, SearchSpace
 from freshet.operators.splits import Split
@@ -23,6 +23,10 @@ PARALLEL_TRIALS = 5
 _PIPELINE_FOLDER = "pipeline"
 
 
+class TooFewSamplesError(ValueError):
+    """Nothing is left to train on once the validation rows are held out."""
+
+
 class Learner(ABC):
     """A family of MLlib pipelines over a ``features`` vector, with the metrics that tell which member is better."""
 
@@ -90,8 +94,10 @@ class HoldoutSearch:
         """Fit each configuration on the head of checkpointed rows, and measure it on their tail."""
         first = split.head.select("features").first()
         if first is None:
-            raise ValueError(f"{split.total} samples are too few to train on")
+            raise TooFewSamplesError(f"{split.total} samples are too few to train on")
         training = learner.training_rows(sized_for_iteration(split.head, split.total, learner.min_rows_per_task))
+        if len(configurations) > 1:
+            split = split._replace(tail=checkpoint(split.tail))
 
         def run_trial(number: int, params: Params) -> Trial:
             model = learner.pipeline(len(first.features), params).fit(training)

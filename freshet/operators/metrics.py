@@ -33,10 +33,15 @@ def mean_squared_error(prediction: str = "prediction", label: str = "label") ->
     return F.avg(error * error)
 
 
+def positive_scores() -> dict[str, Column]:
+    """Aggregates: the precision, recall and F1 of class 1."""
+    is_true, is_predicted = F.col("label") == 1, F.col("prediction") == 1
+    return class_scores(F.count_if(is_true), F.count_if(is_predicted), F.count_if(is_true & is_predicted))
+
+
 def positive_f1() -> Column:
     """Aggregate: the F1 of class 1, which is 0 if the class neither occurs nor is predicted."""
-    is_true, is_predicted = F.col("label") == 1, F.col("prediction") == 1
-    return ratio_or_zero(2 * F.count_if(is_true & is_predicted), F.count_if(is_true) + F.count_if(is_predicted))
+    return positive_scores()["f1_score"]
 
 
 def cross_entropy(true_class_probability: Column) -> Column:

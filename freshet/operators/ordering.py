@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from freshet.execution import checkpoint
+from freshet.execution import checkpoint, shuffle_width
 
 SortKey = Sequence[str | Column]
 
@@ -130,8 +130,8 @@ def top_per_group(rows: DataFrame, group: str, order: Column, count: int) -> Dat
 
 def _in_blocks(rows: DataFrame, order_by: SortKey) -> DataFrame:
     """Add ``_block``, and pin each block to its own partition. A window alone would hash several blocks into one."""
-    n_blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.repartitionByRange(*order_by).withColumn("_block", F.spark_partition_id())
+    n_blocks = shuffle_width(rows)
+    ranged = rows.repartitionByRange(n_blocks, *order_by).withColumn("_block", F.spark_partition_id())
     return ranged.repartitionById(n_blocks, "_block")
 
 

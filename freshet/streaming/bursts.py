@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from freshet.execution import broadcast_if_small, checkpoint
+from freshet.execution import broadcast_if_small, cached, checkpoint
 from freshet.functions.times import instant, micros, micros_between
 from freshet.operators.feed import IDLE_GAP, SEND_ORDER, number_bursts, summarize_bursts
 from freshet.sources.locations import Location
@@ -129,10 +129,12 @@ class WallClockBursts(StreamJob):
                 yield ids.agg(first_id="min", last_id="max", n="count")
 
         def track(key: tuple[str], summaries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            spans, marker_ids = [state.get] if state.exists else [], []
-            for summary in () if state.hasTimedOut else summaries:
-                spans += summary.loc[~summary.is_marker, ["first_id", "last_id", "n"]].to_numpy().tolist()
-                marker_ids += summary.last_id[summary.is_marker].tolist()
+            spans = [state.get] if state.exists else []
+            marker_ids = []
+            if not state.hasTimedOut:
+                for summary in summaries:
+                    spans += summary.loc[~summary.is_marker, ["first_id", "last_id", "n"]].to_numpy().tolist()
+                    marker_ids += summary.last_id[summary.is_marker].tolist()
             if not spans:
                 return
             first_ids, last_ids, sizes = zip(*spans)
@@ -152,9 +154,10 @@ class WallClockBursts(StreamJob):
         )
 
     def process(self, batch: DataFrame, load: str) -> None:
-        closed = checkpoint(batch)
-        if not closed.isEmpty():
-            self.bursts.append(closed, load)
+        # Counting reads every partition, which is what commits their state.
+        with cached(batch) as closed:
+            if closed.count():
+                self.bursts.append(closed, load)
 
     def drain(self, stream: DataFrame) -> Self:
         """Process what has arrived, and stop once every burst has closed. A query with timers never ends by itself."""

@@ -4,6 +4,7 @@ The stages are separate streaming queries that meet only in tables. Ingestion th
 and each stage can be stopped and restarted on its own.
 """
 
+import logging
 from datetime import timedelta
 from functools import partial
 
@@ -14,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from freshet.execution import concurrently
 from freshet.functions.payloads import completion_payload
 from freshet.jobs.sequence_training import SequenceTrainer
-from freshet.models.holdout import Learner
+from freshet.models.holdout import Learner, TooFewSamplesError
 from freshet.operators.feed import IDLE_GAP
 from freshet.operators.ordering import keep_latest
 from freshet.operators.units import ROW_KEY, first_units, latest_units
@@ -27,6 +28,8 @@ from freshet.streaming.evaluation import TrainedModelEvaluation
 from freshet.streaming.feed import FeedLanding
 from freshet.streaming.job import StreamJob
 
+logger = logging.getLogger(__name__)
+
 ANNOUNCEMENT_TOPIC = "telemetry_models"
 
 
@@ -78,7 +81,13 @@ class RollingRetraining(StreamJob):
         if as_of is None:
             return
         tag = f"bursts-{as_of}"
-        self._announce(self.trainer.published(tag) or self.trainer.train_on_snapshot(self._training_set(as_of), tag))
+        try:
+            version = self.trainer.published(tag) or self.trainer.train_on_snapshot(self._training_set(as_of), tag)
+        except TooFewSamplesError as error:
+            # Failing would block the stream for good, because a restart meets the same bursts.
+            logger.warning("%s stays as it is: %s", self.trainer.model_name, error)
+        else:
+            self._announce(version)
 
     def _training_set(self, as_of: int) -> DataFrame:
         initial = pack_readings(first_units(self.stored_telemetry, self.n_units))

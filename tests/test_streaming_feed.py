@@ -152,6 +152,13 @@ def test_the_running_loop_retrains_when_the_feed_just_goes_quiet(spark, folder,
     assert trainer.training_data(version=2) == {"n_samples": 45, "n_units": 1, "lowest_unit": 2}
 
 
+def test_the_model_stays_if_the_latest_units_are_too_short_to_train_on(spark, folder, inbox):
+    loop = TelemetryLoop(folder, frame(spark, schemas.TELEMETRY, wearing_unit(1, 80)))
+    trainer = loop.add_model(FailureClassifier(), "failure", n_units=1)
+    loop.drain(inbox.deliver(burst(2, 10)))
+    assert trainer.version().number == 1
+
+
 def test_the_loop_retrains_on_closed_bursts_only_and_never_twice(spark, folder, inbox):
     stored = frame(spark, schemas.TELEMETRY, [row for unit in (1, 2, 50) for row in wearing_unit(unit, 80)])
 
