@@ -78,6 +78,7 @@ def _run_query(options: argparse.Namespace) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("freshet").setLevel(logging.INFO)
     options = _argument_parser().parse_args(arguments)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def micros(duration: timedelta) -> int:
+    """A duration in whole microseconds."""
     return duration // timedelta(microseconds=1)
 
 

@@ -73,6 +73,7 @@ def snapshot_with_updates(base: DataFrame, update_lines: DataFrame | None, folde
 
 
 def preprocessor_location(folder: Location, preprocessor_id: int) -> Location:
+    """Where :func:`build_training_rows` saves a preprocessor."""
     return folder / "preprocessors" / preprocessor_id
 
 

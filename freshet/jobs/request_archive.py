@@ -10,6 +10,7 @@ from freshet.sources.locations import Location
 
 
 def request_archive(folder: Location) -> BatchArchive:
+    """The archive in ``folder``, which keeps each request's ids, image and label."""
     return BatchArchive(folder, "message_id bigint, request_id string, data array<float>, label int")
 
 

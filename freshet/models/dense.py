@@ -30,6 +30,8 @@ _ROWS_PER_BLOCK = 256
 
 @dataclass(frozen=True, eq=False)
 class DenseModel:
+    """One imported version. Each of its ``layers`` is a matrix of weights, one row per output, and a bias."""
+
     name: str
     version: int
     task: str

@@ -22,6 +22,8 @@ _VERSION_FILE = "version.json"
 
 
 class UnknownModelError(LookupError):
+    """The model, or the version of it, that was asked for does not exist."""
+
     def __init__(self, name: str, version: int | None = None):
         super().__init__(f"no model is named {name!r}" if version is None else f"{name!r} has no version {version}")
 

@@ -27,6 +27,7 @@ def lifetimes(telemetry: DataFrame, length: int = WINDOW_LENGTH) -> DataFrame:
 
 
 def chunk_of_cycle(cycles_per_chunk: int) -> Column:
+    """The ``chunk`` that a row's cycle falls in."""
     return F.expr(f"cycle div {cycles_per_chunk:d}").alias("chunk")
 
 

@@ -12,6 +12,7 @@ _JSON_TYPES = {
 
 
 def object_or_null(text: str) -> str:
+    """The text if it is a JSON object, otherwise null."""
     return f"if(json_type(if(json_valid({text}), {text}, NULL)) = 'OBJECT', {text}, NULL)"
 
 

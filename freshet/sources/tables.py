@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from freshet.execution import broadcast_if_small, checkpoint
 from freshet.operators.ordering import keep_latest
 from freshet.sources.locations import Entry, FolderSeries, Location, checked_name
 
@@ -96,7 +97,7 @@ class KeyedTable:
 
         entry = self._changes.add(write, load)
         if entry.number % self.compact_every == 0:
-            write_table(self._resolve(entry.number), self._compacted / entry.number)
+            write_table(self._resolve(self.revisions(entry.number)), self._compacted / entry.number)
         stored = _read_folders(self.spark, self._stored_schema, [entry.location])
         return stored.where(~F.col(DELETED)).select(*self.schema.names)
 
@@ -110,16 +111,26 @@ class KeyedTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were after load number ``as_of``."""
-        return self._resolve(self.n_loads() if as_of is None else as_of).select(*self.schema.names)
+        return self._resolve(self.revisions(as_of)).select(*self.schema.names)
 
-    def follow(self) -> DataFrame:
-        """The changes as a stream, with the further columns ``load_no`` and ``is_deleted``."""
-        return AppendTable(self._changes.location, self._stored_schema).follow()
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The current rows of some keys. If the keys are few, only their rows are shuffled."""
+        wanted = broadcast_if_small(checkpoint(keys.select(*self.key).distinct()))
+        return self._resolve(self.revisions().join(wanted, self.key, "left_semi")).select(*self.schema.names)
 
-    def _resolve(self, as_of: int) -> DataFrame:
+    def revisions(self, as_of: int | None = None) -> DataFrame:
+        """The current rows, and those replaced or deleted since the last compaction. Any filter reaches the scan."""
+        as_of = self.n_loads() if as_of is None else as_of
         compactions = range(as_of - as_of % self.compact_every, 0, -self.compact_every)
         covered = next((number for number in compactions if (self._compacted / number).exists()), 0)
         folders = [self._compacted / covered] if covered else []
         folders += [entry.location for entry in self._changes.entries(slice(covered, as_of))]
-        stored = _read_folders(self.spark, self._stored_schema, folders)
-        return keep_latest(stored, self.key, [*self.precedence, LOAD_NUMBER, ~F.col(DELETED)]).where(~F.col(DELETED))
+        return _read_folders(self.spark, self._stored_schema, folders)
+
+    def follow(self) -> DataFrame:
+        """The changes as a stream, with the further columns ``load_no`` and ``is_deleted``."""
+        return AppendTable(self._changes.location, self._stored_schema).follow()
+
+    def _resolve(self, revisions: DataFrame) -> DataFrame:
+        is_live = ~F.col(DELETED)
+        return keep_latest(revisions, self.key, [*self.precedence, LOAD_NUMBER, is_live]).where(is_live)

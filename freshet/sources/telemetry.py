@@ -28,6 +28,7 @@ _SNAPSHOT_FORMAT = {"sep": " ", "nullValue": "NaN"}
 
 
 def is_marker(payload: Column) -> Column:
+    """Whether a payload is exactly the word that ends a burst."""
     return payload.eqNullSafe(END_MARKER)
 
 

@@ -23,6 +23,8 @@ _OFFSET_BITS = 14
 
 
 class MessageBus(Protocol):
+    """What jobs need from a transport."""
+
     def publish(self, topic: str, messages: DataFrame, load: str) -> None:
         """Send ``message_id`` and ``payload`` rows as UTF-8, unless this load was sent to the topic before."""
 
@@ -88,6 +90,7 @@ class KafkaBus:
 
 
 def to_kafka_records(topic: str, messages: DataFrame) -> DataFrame:
+    """Outgoing messages in the columns of Spark's Kafka sink, keyed by their id."""
     key, value = F.encode(F.col("message_id").cast("string"), "UTF-8"), F.encode("payload", "UTF-8")
     return messages.select(F.lit(topic).alias("topic"), key.alias("key"), value.alias("value"))
 

@@ -18,7 +18,8 @@ from freshet.sources.tables import AppendTable, KeyedTable
 from freshet.sources.telemetry import is_marker
 from freshet.streaming.job import StreamJob
 
-_BURST_KEY = ["source", "first_datagram_id"]
+# The start follows from the first datagram. As part of the key, it lets reads skip the files of older bursts.
+_BURST_KEY = ["source", "first_datagram_id", "started_at"]
 
 
 class BurstTracker(StreamJob):
@@ -63,7 +64,7 @@ class BurstTracker(StreamJob):
         arrived = self._arrivals.append(batch.withColumn("is_marker", is_marker(F.col("payload"))), load)
         earliest = arrived.groupBy("source").agg(F.min(F.struct(*SEND_ORDER)).alias("since"))
         outdated = (
-            self.bursts.read()
+            self._recent_bursts(arrived)
             .join(earliest, "source", "left")
             .where(~F.col("is_closed") | (micros_between("ended_at", "since.sent_at") <= micros(self.gap)))
         )
@@ -87,6 +88,13 @@ class BurstTracker(StreamJob):
             return False
         return now - self._waiting_since > self.quiet_period.total_seconds()
 
+    def _recent_bursts(self, arrived: DataFrame) -> DataFrame:
+        """The bursts from the start of the oldest one that is open or ends within reach of the arrivals."""
+        reach = instant(arrived.agg(F.min(F.unix_micros("sent_at")) - micros(self.gap)).first()[0])
+        candidates = self.bursts.revisions().where(~F.col("is_closed") | (F.col("ended_at") >= reach))
+        oldest = instant(candidates.agg(F.min(F.unix_micros("started_at"))).first()[0])
+        return self.bursts.read().where(F.col("started_at") >= oldest)
+
     def _bursts_since(self, restarts: DataFrame) -> DataFrame:
         """Find each source's bursts anew from its ``since`` on. Files with only older arrivals are skipped."""
         oldest = instant(restarts.agg(F.min(F.unix_micros("since.sent_at"))).first()[0])

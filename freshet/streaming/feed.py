@@ -95,8 +95,7 @@ class LiveUnitScoring(StreamJob):
 
     def process(self, batch: DataFrame, load: str) -> None:
         with cached(data_lines(spread(batch, "datagram_id")).select(*ROW_KEY, "datagram_id", "readings")) as lines:
-            touched = self.recent.read().join(lines.select("unit_id").distinct(), "unit_id", "left_semi")
-            arrivals = lines.unionByName(touched.select("unit_id", F.inline("window")))
+            arrivals = lines.unionByName(self.recent.look_up(lines).select("unit_id", F.inline("window")))
             windows = (
                 last_rows(keep_latest(arrivals, ROW_KEY, ["datagram_id"]))
                 .groupBy("unit_id")

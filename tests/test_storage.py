@@ -1,5 +1,6 @@
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +62,16 @@ def test_keyed_tables_upsert_delete_and_look_back(spark, folder, compact_every):
     table.merge(frame(spark, schema, [(1, "again")]), "first")
     assert rows_of(table.read()) == [(1, "a"), (2, "b"), (4, None)]
     assert rows_of(table.read(as_of=1)) == [(1, "a"), (2, "a"), (3, "a")]
+    assert rows_of(table.look_up(frame(spark, "k int", [(2,), (2,), (3,), (9,)]))) == [(2, "b")]
+
+
+def test_a_filter_on_a_time_in_the_key_can_skip_stored_files(spark, folder):
+    table = KeyedTable(folder, "t timestamp, v int", ["t"])
+    stored = table.merge(frame(spark, "t timestamp, v int", [(at(0), 1)]).coalesce(1), "load")
+    statistics = pq.read_metadata(stored.inputFiles()[0]).row_group(0).column(0).statistics
+    assert statistics.max == at(0)
+    plan = table.read().where(F.col("t") >= at(5))._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(t," in plan
 
 
 def test_publishing_archives_the_previous_version_and_a_retry_adds_none(folder):
