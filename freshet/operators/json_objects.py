@@ -6,7 +6,7 @@ quotes and trailing text, and cannot tell a null value from an absent key.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.execution import evaluate_once
@@ -35,18 +35,16 @@ def decode_objects(rows: DataFrame, column: str, fields: Mapping[str, str]) -> D
     if unsupported:
         raise ValueError(f"cannot decode JSON values as {sorted(unsupported)}")
     scalars = [key for key, data_type in fields.items() if data_type in _ACCEPTED_KINDS]
-    members = ", ".join(f"`{key}`: {'variant' if key in scalars else 'array<double>'}" for key in fields)
 
-    # The parser reaches the envelope's last key only if the text inside is complete and nothing trails it.
-    envelope = F.concat(F.lit('{"body":['), F.col(column), F.lit('],"sealed":true}'))
-    schema = f"body array<struct<{members}>>, sealed boolean, flaw string"
-    parsed = evaluate_once(rows, "_parsed", F.from_json(envelope, schema, _STRICT))
+    # Lists parse several times faster as numbers than as variants. A text with a flaw is parsed again: without any
+    # fields to tell broken syntax from a list of another type, and then with variants to get its other values.
+    typed = evaluate_once(rows, "_typed", _parse(column, fields, "array<double>"))
+    is_flawed = F.col("_typed.flaw").isNotNull()
+    is_mistyped = is_flawed & _parse(column, {}, "variant")["flaw"].isNull()
+    parsed = evaluate_once(typed, "_untyped", F.when(is_mistyped, _body(_parse(column, fields, "variant"))))
+    salvaged = [F.col("_untyped")[key].alias(key) if key in scalars else _number_list(key) for key in fields]
+    body = F.when(~is_flawed, _body(F.col("_typed"))).when(F.col("_untyped").isNotNull(), F.struct(*salvaged))
 
-    # A flaw is either a value of the wrong type or broken syntax. A second look, without types, tells which.
-    sealed = F.when(F.col("_parsed.flaw").isNull(), F.col("_parsed.sealed")).otherwise(
-        F.from_json(envelope, "sealed boolean", _STRICT)["sealed"]
-    )
-    body = F.when(sealed & (F.size("_parsed.body") == 1), F.get("_parsed.body", 0))
     presence = ", ".join(f"_object.`{key}` is not null as `{key}`" for key in scalars)
     return evaluate_once(parsed, "_object", body).selectExpr(
         *[f"`{name}`" for name in rows.columns],
@@ -56,6 +54,23 @@ def decode_objects(rows: DataFrame, column: str, fields: Mapping[str, str]) -> D
     )
 
 
+def _parse(column: str, fields: Mapping[str, str], list_type: str) -> Column:
+    """Parse the text inside an envelope, whose last key is reached only if the text is complete and nothing trails."""
+    envelope = F.concat(F.lit('{"body":['), F.col(column), F.lit('],"sealed":true}'))
+    members = ", ".join(f"`{key}`: {list_type if kind in _NUMBER_LISTS else 'variant'}" for key, kind in fields.items())
+    return F.from_json(envelope, f"body array<struct<{members}>>, sealed boolean, flaw string", _STRICT)
+
+
+def _body(envelope: Column) -> Column:
+    return F.when(envelope["sealed"] & (F.size(envelope["body"]) == 1), F.get(envelope["body"], 0))
+
+
+def _number_list(key: str) -> Column:
+    value = F.col("_untyped")[key]
+    holds_numbers = F.schema_of_variant(value).rlike(f"^ARRAY<({_ACCEPTED_KINDS['double']}|VOID)")
+    return F.when(holds_numbers, value.cast("array<double>")).alias(key)
+
+
 def _typed_value_sql(value: str, data_type: str) -> str:
     if data_type in _NUMBER_LISTS:
         return f"cast({value} as {data_type})"

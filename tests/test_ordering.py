@@ -22,6 +22,15 @@ def test_positions_are_dense_across_blocks_and_key_gaps(spark):
     assert rows_of(numbered) == [(*key, position) for position, key in enumerate(sorted(keys))]
 
 
+def test_positions_outlive_the_shuffle_files_of_a_lost_executor(spark):
+    numbered = number_rows(spark.range(5000), [F.xxhash64("id")]).rows
+    before = rows_of(numbered)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows_of(numbered) == before
+    assert "ReliableCheckpointRDD" in numbered.rdd.toDebugString().decode()
+
+
 def test_numbering_no_rows(spark):
     numbered, total = number_rows(frame(spark, "k int", []), ["k"])
     assert (total, numbered.collect(), numbered.dtypes[-1]) == (0, [], ("position", "bigint"))
