@@ -130,7 +130,7 @@ def census_incremental_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arriving labelled rows as judged by the model that was rebuilt after the last full batch of them."""
     data, folder = DataFolder(spark, data_dir), Location.fresh(spark, "income")
     job = IncomeRetraining(folder, data.table("census"), MessageLog(folder / "topics"))
-    concurrently(spark, [job.bootstrap, lambda: job.drain(data.stream("census_updates"))])
+    concurrently(spark, [job.bootstrap, lambda: job.drain(data.stream("census_updates", in_order=True))])
 
     model_id = job.counter.full_batches()
     scored = job.trainer.load(model_id).predict(labelled(job.records.read()), ["line_id", LABEL, "batch_id"])

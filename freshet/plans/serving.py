@@ -76,7 +76,8 @@ def retrain_triggers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches of arriving requests, each full one with the retrain message that it caused."""
     folder = Location.fresh(spark, "triggers")
     log = MessageLog(folder / "topics")
-    batches = RetrainTriggers(folder, log).drain(DataFolder(spark, data_dir).stream(MESSAGES)).batches()
+    job = RetrainTriggers(folder, log).drain(DataFolder(spark, data_dir).stream(MESSAGES, in_order=True))
+    batches = job.batches()
     published = log.read(DIGIT_TOPICS.control).selectExpr("message_id as last_message_id", "payload")
     return batches.join(published, "last_message_id", "left").select(*batches.columns, "payload")
 
@@ -95,7 +96,7 @@ def image_serving_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     data, folder = DataFolder(spark, data_dir), Location.fresh(spark, "serving")
     models = ImportedModels(lambda: _digit_versions(data))
     job = ImageServing(folder, models, TrainingImages(folder / "training_images"), MessageLog(folder / "topics"))
-    return job.drain(data.stream(MESSAGES)).served.read()
+    return job.drain(data.stream(MESSAGES, in_order=True)).served.read()
 
 
 def append_training_images_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +110,7 @@ def image_cumulative_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     data, folder = DataFolder(spark, data_dir), Location.fresh(spark, "retraining")
     trainer = ImageTrainer(folder, DIGIT_MODEL)
     job = ImageRetraining(folder, trainer, _initial_training_images(data, folder), MessageLog(folder / "topics"))
-    job.drain(data.stream(MESSAGES))
+    job.drain(data.stream(MESSAGES, in_order=True))
     if not trainer.registry.n_versions(DIGIT_MODEL):
         schema = "sample_id bigint, label int, prediction int, n_stored bigint, model_version int"
         return spark.createDataFrame([], schema)

@@ -15,6 +15,7 @@ from freshet.sources.locations import FolderSeries, Location
 
 _PARSERS = {"double": parse_number, "int": parse_count, "string": lambda text: text}
 _CSV_DIALECT = {"header": True, "escape": '"'}
+_ROWS_PER_SNAPSHOT_FILE = 1_000_000
 
 
 def split_fields(line: Column, separator: str) -> Column:
@@ -76,10 +77,13 @@ def infer_column_roles(lines: DataFrame, target: str, separator: str = ";") -> D
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, separator: str = ",") -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, separator: str = ",", multi_line: bool = False
+) -> DataFrame:
     """Read well-formed, headed CSV files, inferring the types unless a schema is given.
 
-    An empty field is null, and a quoted empty field is empty text.
+    An empty field is null, and a quoted empty field is empty text. ``multi_line`` allows line ends inside quoted
+    values, at the price that each file is read by one task.
     """
     # Spark reads the null word as null wherever it stands, so it must be one that no value equals.
     null_word = uuid.uuid4().hex
@@ -88,7 +92,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
         schema,
         sep=separator,
         inferSchema=schema is None,
-        multiLine=True,
+        multiLine=multi_line,
         nullValue=null_word,
         mode="FAILFAST",
         **_CSV_DIALECT,
@@ -98,6 +102,6 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 def write_csv_snapshot(rows: DataFrame, snapshots: Location, name: str | None = None) -> DataFrame:
     """Store rows as headed CSV in a new folder, and return them as stored. Every value survives unchanged."""
     keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    writer = rows.write.options(lineSep="\n", **keep_spaces, **_CSV_DIALECT)
+    writer = rows.write.options(lineSep="\n", maxRecordsPerFile=_ROWS_PER_SNAPSHOT_FILE, **keep_spaces, **_CSV_DIALECT)
     entry = FolderSeries(snapshots).add(lambda new: writer.csv(new.location.path), name)
-    return read_csv(snapshots.spark, entry.location.path, rows.schema)
+    return read_csv(snapshots.spark, entry.location.path, rows.schema, multi_line=True)
