@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -13,16 +14,28 @@ from freshet.sources.topics import MessageLog, from_kafka_records, single_messag
 from tests.builders import at, frame, rows_of
 
 
-def test_scratch_data_goes_to_the_configured_folder(spark):
-    configured = spark.conf.get("spark.checkpoint.dir")
-    assert Location.fresh(spark, "job").path.startswith(configured)
-    assert configured in checkpoint(spark.range(3))._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+def fake_session(master, settings):
+    chosen = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    return SimpleNamespace(sparkContext=context, conf=settings)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_scratch_data_goes_to_the_shared_folder(spark):
+    shared = shared_folder(spark)
+    assert Location.fresh(spark, "job").path.startswith(shared)
+    assert shared in checkpoint(spark.range(3))._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+
+
+@pytest.mark.parametrize("master", ["yarn", "local[2]"])
+def test_the_configured_folder_is_the_shared_one(master):
+    session = fake_session(master, {"spark.checkpoint.dir": "hdfs:///shared"})
+    assert shared_folder(session) == session.sparkContext.getCheckpointDir() == "hdfs:///shared"
+
+
+def test_only_a_local_session_falls_back_to_a_temporary_folder():
+    assert Path(shared_folder(fake_session("local[2]", {}))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(fake_session("yarn", {}))
 
 
 def test_only_small_tables_are_marked_for_broadcast(spark):
