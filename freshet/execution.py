@@ -42,7 +42,7 @@ def spread(scan: DataFrame, unique_key: str) -> DataFrame:
     that keeps most cores busy as it is, are returned unchanged, so large inputs are never shuffled.
     """
     useful = min(_cores(scan), _estimated_bytes(scan) // _MIN_COMPRESSED_BYTES_PER_TASK)
-    is_narrow = useful > 1 and scan.rdd.getNumPartitions() < useful / 2
+    is_narrow = useful > 1 and scan.rdd.getNumPartitions() <= useful / 2
     return scan.repartition(useful, unique_key) if is_narrow else scan
 
 
