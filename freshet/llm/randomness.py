@@ -30,13 +30,9 @@ def infer_encoding(token: str) -> str | None:
 
 def randomness_p_value(token: str, encoding: str) -> float:
     """The share of random tokens that look at least as regular as this one, by Fisher's combination of four tests."""
-    size, counts = len(_VALUES[encoding]), Counter(token)
-    values = [_VALUES[encoding][symbol] for symbol in token]
-    by_symbol = [(count, 1 / size) for count in counts.values()]
-    by_class = [(sum(counts[symbol] for symbol in part), len(part) / size) for part in ENCODINGS[encoding]]
+    size, values = len(_VALUES[encoding]), [_VALUES[encoding][symbol] for symbol in token]
     p_values = [
-        uniformity_test(by_symbol, size),
-        uniformity_test(by_class, len(by_class)),
+        *uniformity_tests(token, ENCODINGS[encoding]),
         runs_test(values, size),
         serial_correlation_test(values, size),
     ]
@@ -45,10 +41,19 @@ def randomness_p_value(token: str, encoding: str) -> float:
     return chi_squared_tail(-2 * sum(map(math.log, p_values)), 2 * len(p_values))
 
 
-def uniformity_test(cells: list[tuple[int, float]], n_cells: int) -> float:
-    """Pearson's chi-squared test of counts against their expected shares. Empty cells need not be listed."""
-    total = sum(count for count, _ in cells)
-    return chi_squared_tail(sum(count**2 / (total * share) for count, share in cells) - total, n_cells - 1)
+def uniformity_tests(token: str, classes: tuple[str, ...]) -> tuple[float, float]:
+    """Pearson's chi-squared test in two independent parts: between the classes of characters, and within them.
+
+    The first has few degrees of freedom, which gives it power even on a short token.
+    """
+    counts, size = Counter(token), sum(map(len, classes))
+    totals = {members: total for members in classes if (total := sum(counts[symbol] for symbol in members))}
+    between = sum(total**2 * size / (len(token) * len(members)) for members, total in totals.items())
+    within = sum(counts[symbol] ** 2 * len(members) / total for members, total in totals.items() for symbol in members)
+    return (
+        chi_squared_tail(between - len(token), len(classes) - 1),
+        chi_squared_tail(within - len(token), sum(map(len, totals)) - len(totals)),
+    )
 
 
 def runs_test(values: list[int], size: int) -> float:
