@@ -5,21 +5,47 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame, SparkSession
-
-from freshet.plans import census, feed, fleet, fleet_scoring, fleet_training, images, quality, searches, serving, wine
+from types import ModuleType
+
+from pyspark.sql import DataFrame
+
+from freshet.plans import (
+    census,
+    feed,
+    fleet,
+    fleet_scoring,
+    fleet_training,
+    images,
+    lifecycles,
+    quality,
+    releases,
+    searches,
+    serving,
+    wine,
+)
 from freshet.session import build_session
 from freshet.sources.data_folder import IMPORTABLE_TABLES, DataFolder
 
-PLAN_MODULES = (fleet, feed, fleet_training, fleet_scoring, images, serving, census, wine, quality, searches)
-
-
-def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+PLAN_MODULES = (
+    fleet,
+    feed,
+    fleet_training,
+    fleet_scoring,
+    images,
+    serving,
+    census,
+    wine,
+    quality,
+    searches,
+    lifecycles,
+)
+
+
+def available_queries(modules: Sequence[ModuleType] = PLAN_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the plan modules, by name."""
     return {
         name: member
-        for module in PLAN_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -34,23 +60,27 @@ def _parameter(assignment: str) -> tuple[str, object]:
         return name, value
 
 
-def _argument_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="freshet", description=__doc__)
+def query_parser(program: str, modules: Sequence[ModuleType], with_import: bool = False) -> argparse.ArgumentParser:
+    """A command line that lists and runs the queries of some modules, and optionally imports tables for them."""
+    queries, parser = available_queries(modules), argparse.ArgumentParser(prog=program)
+    parser.set_defaults(queries=queries, fail=parser.error)
     commands = parser.add_subparsers(required=True)
 
     listing = commands.add_parser("list", help="name every query and its parameters, and say what it returns")
     listing.set_defaults(command=_list_queries)
 
-    importing = commands.add_parser("import", help="create a table from raw text or CSV files")
-    importing.add_argument("table", choices=IMPORTABLE_TABLES)
-    importing.add_argument("path", help="the file or folder to read")
-    importing.add_argument("data_dir", help="the folder that holds the tables")
-    importing.set_defaults(command=_import_table)
+    if with_import:
+        importing = commands.add_parser("import", help="create a table from raw text or CSV files")
+        importing.add_argument("table", choices=IMPORTABLE_TABLES)
+        importing.add_argument("path", help="the file or folder to read")
+        importing.add_argument("data_dir", help="the folder that holds the tables")
+        importing.set_defaults(command=_import_table)
 
     running = commands.add_parser("run", help="run a query on a folder of tables")
-    running.add_argument("query", choices=available_queries(), metavar="query")
+    running.add_argument("query", choices=queries, metavar="query")
     running.add_argument("data_dir", help="the folder that holds the tables")
     running.add_argument("--output", help="a new folder for the result as Parquet; without it, some rows are shown")
+    running.add_argument("--job-folder", help="where the query keeps its models and progress from run to run")
     running.add_argument(
         "--set", action="append", default=[], type=_parameter, metavar="NAME=VALUE", help="a parameter of the query"
     )
@@ -58,8 +88,8 @@ def _argument_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _list_queries(_: argparse.Namespace) -> None:
-    for name, query in available_queries().items():
+def _list_queries(options: argparse.Namespace) -> None:
+    for name, query in options.queries.items():
         parameters = "".join(f" [{parameter}]" for parameter in list(inspect.signature(query).parameters)[2:])
         print(f"{name}{parameters}: {inspect.getdoc(query)}")
 
@@ -69,17 +99,28 @@ def _import_table(options: argparse.Namespace) -> None:
 
 
 def _run_query(options: argparse.Namespace) -> None:
-    spark = build_session(f"freshet {options.query}")
-    result = available_queries()[options.query](spark, options.data_dir, **dict(options.set))
+    query, parameters = options.queries[options.query], dict(options.set)
+    if options.job_folder:
+        parameters["job_folder"] = options.job_folder
+    try:
+        inspect.signature(query).bind(None, options.data_dir, **parameters)
+    except TypeError as error:
+        options.fail(f"{options.query}: {error}")
+    result = query(build_session(f"freshet {options.query}"), options.data_dir, **parameters)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show()
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def run_command(parser: argparse.ArgumentParser, arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("freshet").setLevel(logging.INFO)
-    options = _argument_parser().parse_args(arguments)
+    options = parser.parse_args(arguments)
     options.command(options)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """The command line of ``freshet``."""
+    run_command(query_parser("freshet", (*PLAN_MODULES, releases), with_import=True), arguments)

@@ -12,6 +12,7 @@ from freshet.operators.ordering import number_rows
 from freshet.operators.preprocessing import ColumnScaler, Preprocessor, Roles, column_roles
 from freshet.operators.validation import validate
 from freshet.sources.delimited import write_csv_snapshot
+from freshet.sources.fingerprints import claim_for_inputs
 from freshet.sources.json_lines import parse_records
 from freshet.sources.locations import Location
 from freshet.sources.tables import write_table
@@ -82,9 +83,11 @@ def build_training_rows(
 ) -> DataFrame:
     """Merge, label, scale, cross and code the rows, and save the snapshot and the preprocessor under their id.
 
-    Id 0 also saves the order of the input columns, which later data is expected to follow.
+    Id 0 also saves the order of the input columns, which later data is expected to follow. Using an id again is a
+    retry if the inputs are the same, and an error otherwise.
     """
     name = f"preprocessor-{preprocessor_id}"
+    claim_for_inputs(folder / "inputs" / f"{name}.json", [base] if update_lines is None else [base, update_lines])
     merged = merge_updates(base, update_lines, folder / "quarantine" / name / "unreadable")
     stated, unlabelled = validate(merged, {"no_income_bracket": F.col(BRACKET).isNotNull()})
     rows = with_income_label(stated)

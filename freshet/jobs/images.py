@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freshet.execution import checkpoint, concurrently
+from freshet.functions.numbers import is_finite
 from freshet.functions.payloads import request_payload, stable_request_id
 from freshet.models.holdout import HoldoutSearch, HoldoutTrainer
 from freshet.models.networks import ImageClassifier, with_image_features
@@ -76,7 +77,10 @@ def publish_requests(images: DataFrame, bus: MessageBus, load: str, topic: str =
 
 
 class ImageTrainer(HoldoutTrainer):
-    """Trains one named digit model on ``data`` and ``label``, holding out the last tenth by ``order_by``."""
+    """Trains one named digit model on ``data`` and ``label``, holding out the last tenth by ``order_by``.
+
+    Images with an infinite value, which is what a number too large for a float becomes, are not learned from.
+    """
 
     def __init__(self, folder: Location, model_name: str):
         super().__init__(ImageClassifier(), folder, model_name)
@@ -109,7 +113,8 @@ class ImageTrainer(HoldoutTrainer):
     def _search(
         self, images: DataFrame, order_by: Sequence[str], configurations: Sequence[Params], tag: str | None
     ) -> HoldoutSearch:
-        samples = checkpoint(with_image_features(images).drop("data"))
+        usable = images.where(is_finite(F.array_min("data")) & is_finite(F.array_max("data")))
+        samples = checkpoint(with_image_features(usable).drop("data"))
         split = hold_out_tail(samples, order_by, IMAGE_VALIDATION_SHARE)
         search = HoldoutSearch.run(self.learner, split, configurations)
         self._publish_best(search, tag)

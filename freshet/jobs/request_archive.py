@@ -17,7 +17,11 @@ def request_archive(folder: Location) -> BatchArchive:
 def archive_requests(messages: DataFrame, folder: Location, batch_size: int = BATCH_SIZE) -> BatchArchive:
     """Archive the valid requests of a stored log. A later run adds only those logged since, and counts on."""
     archive = request_archive(folder)
-    n_archived, last_id = archive.read().agg(F.count("*"), F.max("message_id")).first()
+    n_archived, last_id = 0, None
+    if latest := archive.latest_load():
+        name, rows = latest
+        n_latest, last_id = rows.agg(F.count("*"), F.max("message_id")).first()
+        n_archived = int(name.removeprefix("from-")) + n_latest
     unseen = messages.where(F.col("message_id") > last_id) if n_archived else messages
     valid = decode_messages(unseen).where("is_request").select("message_id", "request_id", "data", "label")
     with cached(valid) as requests:

@@ -29,6 +29,7 @@ class SequenceTrainer(HoldoutTrainer):
     def __init__(self, learner: Learner, folder: Location, model_name: str):
         super().__init__(learner, folder, model_name)
         self.snapshots = folder / "snapshots" / model_name
+        self.studies = folder / "studies" / model_name
 
     def bootstrap(self, telemetry: DataFrame, n_units: int) -> Entry:
         """Publish a first model, trained on the ``n_units`` smallest unit ids, unless that has been done."""

@@ -20,6 +20,10 @@ from freshet.sources.locations import Location
 from freshet.sources.tables import KeyedTable
 
 VERSION_KEY = ["model_name", "model_version"]
+CLASSIFIER_QUALITY = (
+    "accuracy double, confusion array<array<bigint>>, report array<struct<class_name: string, support: bigint, "
+    "n_predicted: bigint, n_correct: bigint, precision_score: double, recall_score: double, f1_score: double>>"
+)
 
 
 def final_test_windows(telemetry: DataFrame, truth: DataFrame, scaler: RangeScaler | None = None) -> DataFrame:
@@ -40,14 +44,8 @@ def score_units(windows: DataFrame, classifier: DenseModel, regressor: DenseMode
     )
 
 
-def evaluate_versions(windows: DataFrame, model_versions: DataFrame) -> DataFrame:
-    """One row per version, even if there are no windows: its ``task``, ``n_samples`` and its quality.
-
-    Regressors get ``mae``. Classifiers get ``accuracy``, the ``confusion`` counts by true and then by predicted
-    class, and a ``report`` with the counts and scores of each class.
-    """
-    scored = score_with_versions(windows, F.flatten("seq"), model_versions, ["rul", "label"])
-    is_classifier = F.col("task") == BINARY
+def classifier_quality() -> dict[str, Column]:
+    """Aggregates of a failure classifier's ``label`` and ``prediction`` that list both classes, even absent ones."""
     confusion = [[F.expr(f"count_if(label = {i} and prediction = {j})") for j in (0, 1)] for i in (0, 1)]
 
     def report_line(class_id: int, class_name: str) -> Column:
@@ -59,7 +57,21 @@ def evaluate_versions(windows: DataFrame, model_versions: DataFrame) -> DataFram
         line = {"class_name": F.lit(class_name), **counts, **class_scores(**counts)}
         return F.struct(*[value.alias(name) for name, value in line.items()])
 
-    report = [report_line(class_id, class_name) for class_id, class_name in enumerate(FAILURE_CLASS_NAMES)]
+    return {
+        "accuracy": accuracy(),
+        "confusion": F.array(*[F.array(*cells) for cells in confusion]),
+        "report": F.array(*[report_line(class_id, name) for class_id, name in enumerate(FAILURE_CLASS_NAMES)]),
+    }
+
+
+def evaluate_versions(windows: DataFrame, model_versions: DataFrame) -> DataFrame:
+    """One row per version, even if there are no windows: its ``task``, ``n_samples`` and its quality.
+
+    Regressors get ``mae``. Classifiers get ``accuracy``, the ``confusion`` counts by true and then by predicted
+    class, and a ``report`` with the counts and scores of each class.
+    """
+    scored = score_with_versions(windows, F.flatten("seq"), model_versions, ["rul", "label"])
+    is_classifier = F.col("task") == BINARY
     return (
         scored.withColumn("prediction", binarize(F.col("score")))
         .unionByName(model_versions.select(*VERSION_KEY, "task"), allowMissingColumns=True)
@@ -67,9 +79,7 @@ def evaluate_versions(windows: DataFrame, model_versions: DataFrame) -> DataFram
         .agg(
             F.count("rul").alias("n_samples"),
             F.when(F.col("task") == REGRESSION, mean_absolute_error("score", "rul")).alias("mae"),
-            F.when(is_classifier, accuracy()).alias("accuracy"),
-            F.when(is_classifier, F.array(*[F.array(*cells) for cells in confusion])).alias("confusion"),
-            F.when(is_classifier, F.array(*report)).alias("report"),
+            *[F.when(is_classifier, value).alias(name) for name, value in classifier_quality().items()],
         )
     )
 

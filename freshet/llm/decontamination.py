@@ -9,6 +9,7 @@ those that pass enter the join, with the few words around them. The benchmark ma
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from freshet.execution import broadcast_if_small, checkpoint, union_all
 from freshet.llm.documents import lower_ascii, whole_text
 
 # After lower-casing, a word is a run of ASCII letters, digits and any characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = r"[a-z0-9\x80-\x{10FFFF}]+"
 BITMAP_CELLS = 2**21
 _POSITION_BITS = 32
 _POSITION_MASK = 2**_POSITION_BITS - 1
@@ -108,44 +109,47 @@ def _item_windows(benchmark: DataFrame, window: int) -> tuple[DataFrame, list[in
 
 
 def _winnow(rows: DataFrame, guarantees: Sequence[int]) -> DataFrame:
-    """One row per fingerprint of ``words``, with its ``position``. A row without any stays, with a null position."""
-    gram_sizes = {span: (span + 1) // 2 for span in guarantees}
-    ranked = rows.withColumns({f"ranks_{size}": _ranked_grams(size) for size in gram_sizes.values()})
-    picks = F.concat(*[_window_minima(size, span - size + 1) for span, size in gram_sizes.items()])
-    # Exploding a plain column keeps this step in generated code, which does not copy the words for every pick.
-    picked = ranked.select(*rows.columns, F.array_distinct(picks).alias("picks")).select(
-        *rows.columns, F.posexplode_outer("picks").alias("pick_number", "pick")
+    """One row per fingerprint of ``words``, with its ``position``. Every input row has one that ``is_first``.
+
+    The windows slide over exploded rows, not within arrays, because only that runs as generated code. There a row
+    refers to its document's arrays and does not copy them.
+    """
+    hashed = rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    at_words = hashed.select("*", F.posexplode_outer("hashes").alias("start", "hash")).withColumns(
+        {_word_hash(step): F.get("hashes", F.col("start") + step) for step in range(-1, max(guarantees))}
     )
+    picks = at_words.select(*rows.columns, "start", F.array(*map(_new_pick, guarantees)).alias("picks"))
+    picked = picks.select("*", F.posexplode_outer("picks").alias("level", "pick"))
+
+    is_first = (F.coalesce("start", F.lit(0)) == 0) & (F.col("level") == 0)
     position = F.col("pick").bitwiseAND(_POSITION_MASK).cast("int")
     gram = F.slice("words", position + 1, F.shiftright("pick", _POSITION_BITS).cast("int"))
-    return picked.withColumns({"position": position, "fingerprint": F.xxhash64(gram)})
-
-
-def _ranked_grams(size: int) -> Column:
-    """Each k-gram's hash with its position in the low bits, so that the least one is also the leftmost of equals."""
-
-    def rank(start: Column) -> Column:
-        gram_hash = F.xxhash64(*[F.col("words")[start + step] for step in range(size)])
-        return gram_hash.bitwiseAND(~_POSITION_MASK).bitwiseOR(start)
+    return picked.where(F.col("pick").isNotNull() | is_first).select(
+        *rows.columns, is_first.alias("is_first"), position.alias("position"), F.xxhash64(gram).alias("fingerprint")
+    )
 
-    return F.transform(_window_starts("words", size), rank)
 
+def _new_pick(span: int) -> Column:
+    """The position of the least k-gram in the ``span`` words from ``start``, with k in the high bits.
 
-def _window_minima(size: int, width: int) -> Column:
-    """The position of the least of every ``width`` consecutive k-grams, with k in the high bits."""
-    ranks = f"ranks_{size}"
+    It is null if the text ends earlier, or if the span before chose the same k-gram.
+    """
+    size, start = (span + 1) // 2, F.col("start")
+    ranks = [_gram_rank(first, size) for first in range(-1, span - size + 1)]
+    least, least_before = reduce(F.least, ranks[1:]), reduce(F.least, ranks[:-1])
+    is_new = ((least != least_before) | (start == 0)) & F.col(_word_hash(span - 1)).isNotNull()
+    return F.when(is_new, least.bitwiseAND(_POSITION_MASK).bitwiseOR(size << _POSITION_BITS))
 
-    def pick(start: Column) -> Column:
-        rivals = [F.col(ranks)[start + step] for step in range(width)]
-        least = F.least(*rivals) if width > 1 else rivals[0]
-        return least.bitwiseAND(_POSITION_MASK).bitwiseOR(size << _POSITION_BITS)
 
-    return F.transform(_window_starts(ranks, width), pick)
+def _gram_rank(first: int, size: int) -> Column:
+    """A k-gram's hash with its position in the low bits, so that the least one is also the leftmost of equals."""
+    gram_hash = " ^ ".join(f"shiftleft({_word_hash(first + step)}, {step})" for step in range(size))
+    return F.expr(f"(({gram_hash}) & {~_POSITION_MASK}) | (start + {first})")
 
 
-def _window_starts(array: str, width: int) -> Column:
-    last = F.size(array) - width
-    return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array())
+def _word_hash(step: int) -> str:
+    """The column with the hash of the word that is ``step`` after ``start``."""
+    return f"hash_{step + 1}"
 
 
 def _screen(fingerprints: DataFrame, windows: DataFrame, window: int) -> DataFrame:
@@ -155,16 +159,15 @@ def _screen(fingerprints: DataFrame, windows: DataFrame, window: int) -> DataFra
     bitmap = windows.groupBy(cell).agg(F.bit_or(bit).alias("bits"))
 
     may_hit = F.col("position").isNotNull() & (F.col("bits").bitwiseAND(bit) != 0)
-    is_first = F.coalesce("pick_number", F.lit(0)) == 0
     context_start = F.greatest(F.col("position") - (window - 1), F.lit(0))
     return (
         fingerprints.select("*", cell)
         .join(F.broadcast(bitmap), "cell", "left")
-        .where(may_hit | is_first)
+        .where(may_hit | F.col("is_first"))
         .select(
             "row_key",
             F.size("words").cast("long").alias("n_words"),
-            is_first.alias("is_first"),
+            "is_first",
             "fingerprint",
             "position",
             context_start.alias("context_start"),

@@ -16,7 +16,6 @@ from freshet.llm.documents import identified_texts, one_row_per_id, without_docu
 DIGIT_GROWTH = 16
 MAX_DIGIT_BYTES = 2**22
 _ROWS_PER_SALT = 256
-_MAX_SALTS = 2**16
 
 Normalizer = Callable[[Column], Column]
 
@@ -31,17 +30,18 @@ def exact_duplicate_groups(
     id are not reported, and an empty table gives an empty result.
     """
     text = normalize(F.col("text")) if normalize else F.col("text")
+    max_salts = F.lit(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     undecided = identified_texts(docs).select(
         "doc_id",
         F.lit(0).cast("long").alias("bucket"),
-        F.lit(_MAX_SALTS).alias("n_salts"),
+        max_salts.alias("n_salts"),
         text.cast("binary").alias("unread"),
     )
     decided, width = [], first_digit_bytes
     while True:
         level = checkpoint(_split_buckets(undecided, width))
         decided.append(level.where("unread is null").select("doc_id", F.col("bucket").alias("keep_id"), "group_size"))
-        n_salts = F.least(F.ceil(F.col("group_size") / _ROWS_PER_SALT), F.lit(_MAX_SALTS))
+        n_salts = F.least(F.ceil(F.col("group_size") / _ROWS_PER_SALT), max_salts)
         undecided = level.where("unread is not null").select("doc_id", "bucket", n_salts.alias("n_salts"), "unread")
         if undecided.isEmpty():
             return union_all(decided).withColumn("kept", F.col("doc_id") == F.col("keep_id"))

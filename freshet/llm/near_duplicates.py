@@ -43,15 +43,16 @@ def near_duplicate_groups(
     """
     texts = identified_texts(docs)
     band = text_function(lambda batch: minhash.band(similarity.sets(batch)), BANDED)
-    banded = checkpoint(texts.select("doc_id", band("text").alias("banded")).select("doc_id", "banded.*"))
+    load = (F.octet_length("text").cast("long") + _BYTES_PER_DOCUMENT).alias("load")
+    banded = checkpoint(texts.select("doc_id", load, band("text").alias("bands")).select("doc_id", "load", "bands.*"))
 
-    load = F.octet_length("text").cast("long") + _BYTES_PER_DOCUMENT
-    candidates = checkpoint(_gather_buckets(banded).join(texts, "doc_id").withColumn("load", load))
+    placed = checkpoint(_gather_buckets(banded))
     n_blocks = F.ceil(F.sum("load") / block_bytes).alias("n_blocks")
-    crowded = checkpoint(candidates.groupBy("home").agg(n_blocks).where("n_blocks > 1"))
-    stars = connected_components(_verify(_deal_blocks(candidates, crowded), similarity))
+    crowded = checkpoint(placed.groupBy("home").agg(n_blocks).where("n_blocks > 1"))
+    candidates = checkpoint(placed.join(crowded, "home", "left").join(texts, "doc_id"))
+    stars = connected_components(_verify(_deal_blocks(candidates), similarity))
     if not crowded.isEmpty():
-        unsettled = candidates.join(crowded, "home", "left_semi")
+        unsettled = checkpoint(candidates.where("n_blocks is not null"))
         further = _verify(_pair_blocks(_contenders(unsettled, stars, similarity), block_bytes), similarity)
         stars = stars if further.isEmpty() else connected_components(stars.union(further))
 
@@ -68,31 +69,30 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _gather_buckets(banded: DataFrame) -> DataFrame:
     """List each document's shared buckets by home. A bucket's home is the least id that shares one with a member."""
-    members = _by_bucket(banded)
+    members = _by_bucket(banded.select("doc_id", "buckets"))
     shared = members.groupBy("bucket").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     neighbours = checkpoint(
         members.join(checkpoint(shared.where("first_id != last_id").drop("last_id")), "bucket")
-        .groupBy("doc_id", "n_shingles")
+        .groupBy("doc_id")
         .agg(F.min("first_id").alias("neighbour"), F.collect_list("bucket").alias("buckets"))
     )
     homes = checkpoint(_by_bucket(neighbours).groupBy("bucket").agg(F.min("neighbour").alias("home")))
     placed = _by_bucket(neighbours).join(homes, "bucket")
-    return placed.groupBy(*_PLACE, "n_shingles").agg(F.collect_list("bucket").alias("buckets"))
+    listed = placed.groupBy(*_PLACE).agg(F.collect_list("bucket").alias("buckets"))
+    return listed.join(banded.drop("buckets"), "doc_id")
 
 
-def _deal_blocks(candidates: DataFrame, crowded: DataFrame) -> DataFrame:
+def _deal_blocks(candidates: DataFrame) -> DataFrame:
     """Make one block of each home that fits in one, and two independent sets of blocks of every other home."""
     deals = [_block_number(deal, F.col("n_blocks")) * 2 + deal for deal in (0, 1)]
     blocks = F.when(F.col("n_blocks").isNull(), F.array(F.lit(0))).otherwise(F.array(*deals))
-    dealt = candidates.join(crowded, "home", "left").withColumn("block", F.explode(blocks))
-    return dealt.withColumn("component", F.col("doc_id"))
+    return candidates.withColumn("block", F.explode(blocks)).withColumn("component", F.col("doc_id"))
 
 
 def _contenders(candidates: DataFrame, stars: DataFrame, similarity: Similarity) -> DataFrame:
     """The candidates that could still be linked with another component, with the buckets in which they could."""
-    texts = checkpoint(candidates)
-    contested = checkpoint(_in_mixed_buckets(_by_bucket(_with_component(texts.drop("text"), stars))))
-    texts = texts.select(*_PLACE, "text")
+    contested = checkpoint(_in_mixed_buckets(_by_bucket(_with_component(candidates.drop("text"), stars))))
+    texts = candidates.select(*_PLACE, "text")
 
     rivals = contested.select(*_PLACE, "component").distinct().join(texts, _PLACE)
     overlap = F.least("n_exposed", "n_shingles")
@@ -144,7 +144,9 @@ def _pair_blocks(contenders: DataFrame, block_bytes: int) -> DataFrame:
 
 
 def _verify(blocks: DataFrame, similarity: Similarity) -> DataFrame:
-    grouped = blocks.select("home", "block", "component", "buckets", "text").groupBy("home", "block")
+    # Grouped by the two columns themselves, the rows could stay in an earlier partitioning by home alone.
+    key = F.struct("home", "block").alias("key")
+    grouped = blocks.select(key, "component", "buckets", "text").groupBy("key")
     return checkpoint(grouped.applyInArrow(lambda block: similarity.spanning_links(block), "node long, parent long"))
 
 

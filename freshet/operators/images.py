@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from freshet.functions.numbers import is_complete
 from freshet.functions.tensors import MAX_PIXEL, normalize_pixels, one_hot, reshape
-from freshet.operators.splits import Split, split_at, with_tail_subset
+from freshet.operators.splits import Split, hold_out_tail, split_at
 from freshet.operators.validation import Validated, validate
 from freshet.schemas import IMAGE_CLASSES, IMAGE_SHAPE
 
@@ -58,7 +58,8 @@ def training_tensors(
     n_classes: int = IMAGE_CLASSES,
     validation_share: float = IMAGE_VALIDATION_SHARE,
 ) -> DataFrame:
-    """Each image as a nested ``tensor`` with a ``one_hot`` target and its ``subset``."""
-    images = with_data(with_tail_subset(stacked(valid_images), STACK_ORDER, validation_share))
+    """Each image as a nested ``tensor`` with a ``one_hot`` target and its ``subset``. No pixels are shuffled."""
+    head, tail, _ = hold_out_tail(stacked(valid_images), STACK_ORDER, validation_share)
+    images = with_data(head.withColumn("subset", F.lit("train")).union(tail.withColumn("subset", F.lit("validation"))))
     tensor, target = reshape(F.col("data"), shape), one_hot(F.col("label"), n_classes)
     return images.select("sample_id", tensor.alias("tensor"), target.alias("one_hot"), "subset")

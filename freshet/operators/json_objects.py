@@ -4,6 +4,7 @@ Plain ``from_json`` is too forgiving for data that trains models: it turns numbe
 quotes and trailing text, and cannot tell a null value from an absent key.
 """
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,8 @@ _ACCEPTED_KINDS = {
     "double": "BIGINT|DECIMAL|DOUBLE",
 }
 _NUMBER_LISTS = ("array<float>", "array<double>")
+# The keys of the envelope around each text. They cannot be guessed, so no text can close it and open a look-alike.
+_BODY, _SEAL = (f"{role}_{secrets.token_hex(12)}" for role in ("body", "seal"))
 
 
 def decode_objects(rows: DataFrame, column: str, fields: Mapping[str, str]) -> DataFrame:
@@ -43,6 +46,7 @@ def decode_objects(rows: DataFrame, column: str, fields: Mapping[str, str]) -> D
     is_mistyped = is_flawed & _parse(column, {}, "variant")["flaw"].isNull()
     parsed = evaluate_once(typed, "_untyped", F.when(is_mistyped, _body(_parse(column, fields, "variant"))))
     salvaged = [F.col("_untyped")[key].alias(key) if key in scalars else _number_list(key) for key in fields]
+    salvaged.append(F.lit(False).alias(_SEAL))
     body = F.when(~is_flawed, _body(F.col("_typed"))).when(F.col("_untyped").isNotNull(), F.struct(*salvaged))
 
     presence = ", ".join(f"_object.`{key}` is not null as `{key}`" for key in scalars)
@@ -55,14 +59,16 @@ def decode_objects(rows: DataFrame, column: str, fields: Mapping[str, str]) -> D
 
 
 def _parse(column: str, fields: Mapping[str, str], list_type: str) -> Column:
-    """Parse the text inside an envelope, whose last key is reached only if the text is complete and nothing trails."""
-    envelope = F.concat(F.lit('{"body":['), F.col(column), F.lit('],"sealed":true}'))
-    members = ", ".join(f"`{key}`: {list_type if kind in _NUMBER_LISTS else 'variant'}" for key, kind in fields.items())
-    return F.from_json(envelope, f"body array<struct<{members}>>, sealed boolean, flaw string", _STRICT)
+    """Parse the text in a list with a seal, which comes second only if the text is complete and nothing trails."""
+    envelope = F.concat(F.lit(f'{{"{_BODY}":['), F.col(column), F.lit(f',{{"{_SEAL}":true}}]}}'))
+    members = [f"`{key}`: {list_type if kind in _NUMBER_LISTS else 'variant'}" for key, kind in fields.items()]
+    element = ", ".join([*members, f"{_SEAL}: boolean"])
+    return F.from_json(envelope, f"{_BODY} array<struct<{element}>>, flaw string", _STRICT)
 
 
 def _body(envelope: Column) -> Column:
-    return F.when(envelope["sealed"] & (F.size(envelope["body"]) == 1), F.get(envelope["body"], 0))
+    elements = envelope[_BODY]
+    return F.when(F.get(elements, 1)[_SEAL], F.get(elements, 0))
 
 
 def _number_list(key: str) -> Column:

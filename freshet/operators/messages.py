@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freshet.execution import checkpoint
+from freshet.execution import broadcast_if_small, checkpoint
 from freshet.functions.numbers import is_complete
 from freshet.functions.times import micros
 from freshet.operators.json_objects import decode_objects
@@ -32,6 +32,7 @@ MESSAGE_FIELDS = {
 BATCH_SIZE = 200
 INITIAL_VERSION = 1
 MAX_ANSWER_DELAY = timedelta(minutes=10)
+MESSAGES_PER_TILE = 1024
 
 
 class Topics(NamedTuple):
@@ -156,11 +157,13 @@ def first_answers(decoded: DataFrame) -> DataFrame:
     )
 
 
-def timely_pairs(requests: DataFrame, answers: DataFrame, max_delay: timedelta = MAX_ANSWER_DELAY) -> DataFrame:
+def timely_pairs(
+    requests: DataFrame, answers: DataFrame, max_delay: timedelta = MAX_ANSWER_DELAY, tile_size: int = MESSAGES_PER_TILE
+) -> DataFrame:
     """Every request with every answer of its id that was sent at most ``max_delay`` after it.
 
-    The join key includes a time slot of that length, so a recurring id is spread over time and a request meets only
-    the answers of its own slot and the next.
+    The join key includes a time slot of that length, so a request meets only the answers of its own slot and the next.
+    Where an id recurs often within a slot, its pairs are cut into tiles of about ``tile_size`` messages a side.
     """
     limit = micros(max_delay)
     slot = F.expr(f"unix_micros(sent_at) div {max(limit, 1)}")
@@ -179,13 +182,35 @@ def timely_pairs(requests: DataFrame, answers: DataFrame, max_delay: timedelta =
         slot.alias("slot"),
     )
     return (
-        asked.join(answered, ["request_id", "slot"])
+        _join_in_tiles(asked, answered, tile_size)
         .withColumn("delay_us", F.col("answered_us") - F.col("asked_us"))
         .where(F.col("delay_us").between(0, limit))
         .select("request_message_id", "answer_message_id", "request_id", "label", "prediction", "delay_us")
     )
 
 
+def _join_in_tiles(asked: DataFrame, answered: DataFrame, tile_size: int) -> DataFrame:
+    """Salt each side of a heavy key by its message id, and repeat it for every salt of the other side."""
+    key, sides = ["request_id", "slot"], {"request": asked, "answer": answered}
+    salt_counts = [F.ceil(F.count(f"{side}_message_id") / tile_size).alias(f"{side}_salts") for side in sides]
+    sizes = asked.unionByName(answered, allowMissingColumns=True).groupBy(*key).agg(*salt_counts)
+    heavy = checkpoint(sizes.where("request_salts * answer_salts > 1"))
+    if heavy.isEmpty():
+        return asked.join(answered, key)
+
+    heavy, tile = broadcast_if_small(heavy), [*key, "request_salt", "answer_salt"]
+    # Spark would merge partitions by the size of their input, which says little about their pairs.
+    width = int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiled(side: str, other: str) -> DataFrame:
+        own = f"pmod(xxhash64({side}_message_id), coalesce({side}_salts, 1)) as {side}_salt"
+        every_other = f"explode(sequence(0, coalesce({other}_salts, 1) - 1)) as {other}_salt"
+        salted = sides[side].join(heavy, key, "left").selectExpr(*sides[side].columns, own, every_other)
+        return salted.repartition(width, *tile).hint("merge")
+
+    return tiled("request", "answer").join(tiled("answer", "request"), tile)
+
+
 def accuracy_by_active_version(decoded: DataFrame, known_versions: DataFrame) -> DataFrame:
     """How many of the requests made while each version was live were answered, and how many rightly."""
     asked = (

@@ -3,13 +3,11 @@
 Replaying the bursts one by one would be sequential, and joining every burst with every earlier unit quadratic.
 Instead this uses that "the largest units so far, with their row counts" can be merged: a unit that is among the
 largest overall is among the largest of every stretch of steps in which it occurs. Steps are cut into blocks, the
-blocks' summaries are accumulated, and then every block replays its own steps from the state it inherits.
+blocks' summaries are accumulated in the same way, and then every block replays its steps from the state it inherits.
 """
 
-import math
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +16,8 @@ from freshet.operators.feed import IDLE_GAP, SEND_ORDER, arrivals, number_bursts
 from freshet.operators.ordering import number_rows, top_per_group
 from freshet.operators.units import ROW_KEY, first_units
 
+STEPS_PER_BLOCK = 512
+
 
 def training_sets_by_burst(history: DataFrame, feed: DataFrame, n_units: int, gap: timedelta = IDLE_GAP) -> DataFrame:
     """One row per burst with data, describing the ``n_units`` largest units known once it has ended.
@@ -37,8 +37,7 @@ def training_sets_by_burst(history: DataFrame, feed: DataFrame, n_units: int, ga
         .where(F.size("parts") > 0)
         .select("source", "burst_no", "parts", "last.*")
     )
-    ordered, n_steps = number_rows(bursts, SEND_ORDER)
-    steps = ordered.withColumn("step", F.col("position") + 1)
+    steps = number_rows(bursts, SEND_ORDER).rows.withColumn("step", F.col("position") + 1)
     step_of_part = steps.select("source", "burst_no", F.explode("parts").alias("part"), "step")
 
     initial = first_units(history, n_units).select(*ROW_KEY, F.lit(0).cast("long").alias("step"))
@@ -53,7 +52,7 @@ def training_sets_by_burst(history: DataFrame, feed: DataFrame, n_units: int, ga
     )
     # A step that only repeats known rows gains nothing, but it still has a training set.
     every_step = gains.unionByName(steps.select("step"), allowMissingColumns=True)
-    return steps.join(running_largest_units(every_step, n_units, math.isqrt(n_steps) + 1), "step").select(
+    return steps.join(running_largest_units(every_step, n_units), "step").select(
         "step",
         "source",
         F.col("sent_at").alias("ended_at"),
@@ -64,35 +63,40 @@ def training_sets_by_burst(history: DataFrame, feed: DataFrame, n_units: int, ga
     )
 
 
-def running_largest_units(gains: DataFrame, n_units: int, steps_per_block: int) -> DataFrame:
+def running_largest_units(gains: DataFrame, n_units: int, steps_per_block: int = STEPS_PER_BLOCK) -> DataFrame:
     """For each ``step`` of ``gains``, the ``units`` with the largest ids so far and the ``n_rows`` they have gained."""
     in_blocks = gains.withColumn("block", F.expr(f"step div {steps_per_block:d}"))
     relevant = checkpoint(top_per_group(in_blocks, "step", F.desc("unit_id"), n_units))
+    if relevant.where("block > 0").isEmpty():
+        return _replay(relevant, n_units)
 
-    block_totals = relevant.groupBy("block", "unit_id").agg(F.sum("n_rows").alias("n_rows"))
-    blocks_as_steps = top_per_group(block_totals, "block", F.desc("unit_id"), n_units).select(
-        F.col("block").alias("step"), "unit_id", "n_rows", F.lit(0).alias("block")
-    )
-    inherited = _replay(blocks_as_steps, n_units).select(
+    block_totals = relevant.groupBy(F.col("block").alias("step"), "unit_id").agg(F.sum("n_rows").alias("n_rows"))
+    inherited = running_largest_units(block_totals, n_units).select(
         F.lit(-1).cast("long").alias("step"), F.inline("units"), (F.col("step") + 1).alias("block")
     )
     return _replay(relevant.unionByName(inherited), n_units).where("step >= 0")
 
 
 def _replay(gains: DataFrame, n_units: int) -> DataFrame:
-    """Go through each block's steps in order. A block holds at most ``n_units`` rows per step."""
-
-    def replay_block(block: pa.Table) -> pa.Table:
-        kept: dict[int, int] = {}
-        after_step = {}
-        for gain in block.sort_by("step").to_pylist():
-            if gain["unit_id"] is not None:
-                kept[gain["unit_id"]] = kept.get(gain["unit_id"], 0) + gain["n_rows"]
-            if len(kept) > n_units:
-                del kept[min(kept)]
-            after_step[gain["step"]] = list(kept.items())
-        units = pa.list_(pa.struct({"unit_id": pa.int64(), "n_rows": pa.int64()}))
-        return pa.table({"step": pa.array(after_step.keys()), "units": pa.array(after_step.values(), units)})
-
-    schema = "step bigint, units array<struct<unit_id: bigint, n_rows: bigint>>"
-    return gains.groupBy("block").applyInArrow(replay_block, schema)
+    """Fold each block's steps in order. A block holds at most ``n_units`` rows per step."""
+    merged = """
+        map_zip_with(
+            map_from_entries(coalesce(try_element_at(done, -1).units, array())),
+            map_from_entries(next.units),
+            (unit, kept, gained) -> coalesce(kept, 0) + coalesce(gained, 0))
+    """
+    units = "array<struct<unit_id: bigint, n_rows: bigint>>"
+    largest = f"cast(slice(sort_array(map_entries({merged}), false), 1, {n_units:d}) as {units})"
+    states = f"""
+        aggregate(
+            steps,
+            cast(array() as array<struct<step: bigint, units: {units}>>),
+            (done, next) -> array_append(done, named_struct('step', next.step, 'units', {largest})))
+    """
+    return (
+        gains.groupBy("block", "step")
+        .agg(F.collect_list(F.when(F.col("unit_id").isNotNull(), F.struct("unit_id", "n_rows"))).alias("units"))
+        .groupBy("block")
+        .agg(F.sort_array(F.collect_list(F.struct("step", "units"))).alias("steps"))
+        .select(F.inline(F.expr(states)))
+    )

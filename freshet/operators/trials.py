@@ -57,8 +57,8 @@ def curve_points(trials: DataFrame) -> DataFrame:
     return points.select("trial_id", (F.col("index") + 1).alias("round_no"), "n_folds", "mean_loss", best_so_far)
 
 
-def early_stop(curve: Column, patience: int = PATIENCE, tolerance: float = 0.0) -> Column:
-    """Walk a loss curve until ``patience`` rounds in a row fail to beat the best by more than ``tolerance``.
+def early_stop(curve: Column, patience: int = PATIENCE) -> Column:
+    """Walk a loss curve until ``patience`` rounds in a row fail to beat the best.
 
     Gives a struct of ``best_round``, ``best_loss`` and ``stop_round``.
     """
@@ -70,7 +70,7 @@ def early_stop(curve: Column, patience: int = PATIENCE, tolerance: float = 0.0)
         this_round = so_far["stop_round"] + 1
         return (
             F.when(so_far["stop_round"] - so_far["best_round"] >= patience, so_far)
-            .when(loss < so_far["best_loss"] - tolerance, state(this_round, loss, this_round))
+            .when(loss < so_far["best_loss"], state(this_round, loss, this_round))
             .otherwise(state(so_far["best_round"], so_far["best_loss"], this_round))
         )
 

@@ -4,6 +4,9 @@ One unit may hold a large share of all rows, so nothing here shuffles rows by un
 and chunk, a fixed span of cycles, and only one summary row per chunk is brought together per unit.
 """
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ ROW_KEY = ["unit_id", "cycle"]
 CHUNK_KEY = ["unit_id", "chunk"]
 CYCLES_PER_CHUNK = 4096
 WINDOW_LENGTH = 25
+LOSS_LEVELS = (0, 15, 25, 50)
 
 
 def lifetimes(telemetry: DataFrame, length: int = WINDOW_LENGTH) -> DataFrame:
@@ -26,6 +30,18 @@ def lifetimes(telemetry: DataFrame, length: int = WINDOW_LENGTH) -> DataFrame:
     return units.withColumns({"has_history": spare >= 0, "n_windows": F.greatest(spare, F.lit(0))})
 
 
+def unit_loss_levels(telemetry: DataFrame, levels: Sequence[int] = LOSS_LEVELS) -> DataFrame:
+    """Each unit's ``loss_level``: the one nearest to the percentage that it lacks of the cycles from 1 to its last.
+
+    Ties go to the lower level. Decimals keep the comparison exact, however large the cycles.
+    """
+    expected = F.max("cycle").cast("decimal(20)")
+    n_lost, level = expected - F.count_distinct("cycle"), F.lit(min(levels))
+    for lower, higher in pairwise(sorted(levels)):
+        level = F.when(200 * n_lost > (lower + higher) * expected, higher).otherwise(level)
+    return telemetry.where("cycle >= 1").groupBy("unit_id").agg(level.alias("loss_level"))
+
+
 def chunk_of_cycle(cycles_per_chunk: int) -> Column:
     """The ``chunk`` that a row's cycle falls in."""
     return F.expr(f"cycle div {cycles_per_chunk:d}").alias("chunk")

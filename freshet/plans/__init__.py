@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of the standard tables.
 
-Each is a function of ``(spark, data_dir)`` that returns a DataFrame. A query that stores something does so in a new
-folder under ``spark.checkpoint.dir``, and a streaming one drains its table and returns the final state. To choose
-the folders and parameters yourself, or to keep a stream running, use the jobs that these functions call.
+Each is a function of ``(spark, data_dir)`` that returns a DataFrame, and a streaming one drains its table and returns
+the final state. A query that is given a ``job_folder`` goes on from what its earlier runs left there. Otherwise it
+stores in a new folder under ``spark.checkpoint.dir``. To keep a stream running, use the jobs that these functions call.
 """

@@ -39,16 +39,18 @@ def read_census_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return records
 
 
-def append_census_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_census_rows(spark: SparkSession, data_dir: str, job_folder: str | None = None) -> DataFrame:
     """The base rows followed by the new ones, as read back from their CSV snapshot."""
-    data = DataFolder(spark, data_dir)
-    return snapshot_with_updates(data.table("census"), _update_lines(data), Location.fresh(spark, "census"))
+    data, folder = DataFolder(spark, data_dir), Location.for_job(spark, job_folder, "census")
+    return snapshot_with_updates(data.table("census"), _update_lines(data), folder)
 
 
-def census_training_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def census_training_build(
+    spark: SparkSession, data_dir: str, preprocessor_id: int = 0, job_folder: str | None = None
+) -> DataFrame:
     """Base and new rows together as labelled, scaled, crossed and coded training rows."""
-    data = DataFolder(spark, data_dir)
-    return build_training_rows(data.table("census"), Location.fresh(spark, "census"), _update_lines(data))
+    data, folder = DataFolder(spark, data_dir), Location.for_job(spark, job_folder, "census")
+    return build_training_rows(data.table("census"), folder, _update_lines(data), preprocessor_id)
 
 
 def census_crossed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +79,9 @@ def census_transform_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return known
 
 
-def census_transform_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def census_transform_stream(spark: SparkSession, data_dir: str, job_folder: str | None = None) -> DataFrame:
     """Every arriving row as the saved preprocessor transforms it, with a spare code for unseen categories."""
-    data, folder = DataFolder(spark, data_dir), Location.fresh(spark, "census")
+    data, folder = DataFolder(spark, data_dir), Location.for_job(spark, job_folder, "census")
     return RecordEncoding(folder, _saved_preprocessor(data, folder)).drain(data.stream("census_updates")).encoded.read()
 
 
@@ -100,18 +102,19 @@ def census_stratified_folds(spark: SparkSession, data_dir: str, n_folds: int = F
     return with_stratified_folds(rows, LABEL, ["row_id"], n_folds)
 
 
-def train_income_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_income_classifier(spark: SparkSession, data_dir: str, job_folder: str | None = None) -> DataFrame:
     """The new labelled rows as judged by saved boosted trees that learn from the base table."""
-    trainer = IncomeTrainer(Location.fresh(spark, "income"))
+    trainer = IncomeTrainer(Location.for_job(spark, job_folder, "income"))
     trainer.train(labelled(DataFolder(spark, data_dir).table("census")))
     return trainer.load().predict(labelled(read_census_updates(spark, data_dir)), ["line_id", LABEL])
 
 
-def score_census_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_census_stream(spark: SparkSession, data_dir: str, job_folder: str | None = None) -> DataFrame:
     """The newest income model's answer to each arriving row, with the response that was published."""
-    data, folder = DataFolder(spark, data_dir), Location.fresh(spark, "income")
+    data, folder = DataFolder(spark, data_dir), Location.for_job(spark, job_folder, "income")
     trainer, log = IncomeTrainer(folder), MessageLog(folder / "topics")
-    trainer.train(labelled(data.table("census")))
+    if not trainer.registry.n_versions(trainer.model_name):
+        trainer.train(labelled(data.table("census")))
     served = IncomeScoring(folder, trainer, log).drain(data.stream("census_updates")).served.read()
     return served.join(log.read(RESPONSE_TOPIC).selectExpr("message_id as line_id", "payload"), "line_id")
 
@@ -126,11 +129,12 @@ def census_tune_by_f1(spark: SparkSession, data_dir: str, n_trials: int = SHORT_
     return _tuned(spark, data_dir, "f1", n_trials)
 
 
-def census_incremental_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
+def census_incremental_retrain(spark: SparkSession, data_dir: str, job_folder: str | None = None) -> DataFrame:
     """The arriving labelled rows as judged by the model that was rebuilt after the last full batch of them."""
-    data, folder = DataFolder(spark, data_dir), Location.fresh(spark, "income")
+    data, folder = DataFolder(spark, data_dir), Location.for_job(spark, job_folder, "income")
     job = IncomeRetraining(folder, data.table("census"), MessageLog(folder / "topics"))
-    concurrently(spark, [job.bootstrap, lambda: job.drain(data.stream("census_updates", in_order=True))])
+    job.bootstrap()
+    job.drain_in_order(data.stream("census_updates"), "line_id")
 
     model_id = job.counter.full_batches()
     scored = job.trainer.load(model_id).predict(labelled(job.records.read()), ["line_id", LABEL, "batch_id"])

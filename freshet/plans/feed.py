@@ -42,32 +42,34 @@ def rolling_training_sets(spark: SparkSession, data_dir: str, n_units: int = REG
     return training_sets_by_burst(data.table("telemetry"), data.table(FEED), n_units)
 
 
-def land_telemetry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_telemetry_stream(spark: SparkSession, data_dir: str, job_folder: str | None = None) -> DataFrame:
     """The landing table, with one typed row for each data line of the live feed."""
-    return FeedLanding(Location.fresh(spark, "landing")).drain(DataFolder(spark, data_dir).stream(FEED)).lines.read()
+    job = FeedLanding(Location.for_job(spark, job_folder, "landing"))
+    return job.drain(DataFolder(spark, data_dir).stream(FEED)).lines.read()
 
 
-def upsert_telemetry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_telemetry_stream(spark: SparkSession, data_dir: str, job_folder: str | None = None) -> DataFrame:
     """The history after the live feed was merged in, with the last arrival of each unit and cycle."""
     data = DataFolder(spark, data_dir)
-    job = HistoryUpsert(Location.fresh(spark, "history"))
+    job = HistoryUpsert(Location.for_job(spark, job_folder, "history"))
     job.start_from(data.table("telemetry"))
     return job.drain(data.stream(FEED)).history.read()
 
 
-def approx_feed_unit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feed_unit_counts(spark: SparkSession, data_dir: str, job_folder: str | None = None) -> DataFrame:
     """Running estimates of the distinct units and rows that each gateway has delivered."""
-    return DeliveryCounts(Location.fresh(spark, "counts")).drain(DataFolder(spark, data_dir).stream(FEED)).counts.read()
+    job = DeliveryCounts(Location.for_job(spark, job_folder, "counts"))
+    return job.drain(DataFolder(spark, data_dir).stream(FEED)).counts.read()
 
 
-def idle_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def idle_bursts_stream(spark: SparkSession, data_dir: str, job_folder: str | None = None) -> DataFrame:
     """The bursts of the live feed, revised for late datagrams and all closed by the end of the input."""
-    tracker = BurstTracker(Location.fresh(spark, "bursts")).drain(DataFolder(spark, data_dir).stream(FEED))
-    tracker.close_open_bursts()
+    tracker = BurstTracker(Location.for_job(spark, job_folder, "bursts"))
+    tracker.drain(DataFolder(spark, data_dir).stream(FEED)).close_open_bursts()
     return tracker.bursts.read().where("is_closed").drop("is_closed")
 
 
-def wall_clock_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bursts by time of arrival, closed by real silence. A stored feed arrives at once, as one burst per gateway."""
-    job = WallClockBursts(Location.fresh(spark, "bursts"))
-    return job.drain(DataFolder(spark, data_dir).stream(FEED)).bursts.read()
+def wall_clock_bursts(spark: SparkSession, data_dir: str, job_folder: str | None = None) -> DataFrame:
+    """Bursts by time of arrival, each closed by a marker or by real silence. A stored feed arrives all at once."""
+    job = WallClockBursts(Location.for_job(spark, job_folder, "bursts"))
+    return job.drain(DataFolder(spark, data_dir).stream(FEED)).closed_bursts()

@@ -44,22 +44,22 @@ def score_test_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_units(last_windows(data.table("telemetry_test"), scaler).drop("cycle"), classifier, regressor)
 
 
-def score_live_units_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_live_units_stream(spark: SparkSession, data_dir: str, job_folder: str | None = None) -> DataFrame:
     """Each unit's latest failure risk and remaining life, kept current from the live feed."""
     data = DataFolder(spark, data_dir)
-    job = LiveUnitScoring(Location.fresh(spark, "scores"), *_production(data))
+    job = LiveUnitScoring(Location.for_job(spark, job_folder, "scores"), *_production(data))
     return job.drain(data.stream("telemetry_feed")).scores.read()
 
 
-def failure_evaluation_on_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_evaluation_on_publish(spark: SparkSession, data_dir: str, job_folder: str | None = None) -> DataFrame:
     """The class report of every published failure classifier on the test fleet."""
-    history = _evaluation_history(DataFolder(spark, data_dir), CLASSIFIER)
+    history = _evaluation_history(DataFolder(spark, data_dir), CLASSIFIER, job_folder)
     return history.select("model_version", F.inline("report"), F.coalesce("accuracy", F.lit(0.0)).alias("accuracy"))
 
 
-def rul_evaluation_on_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def rul_evaluation_on_publish(spark: SparkSession, data_dir: str, job_folder: str | None = None) -> DataFrame:
     """The mean absolute error of every published remaining-life model on the test fleet."""
-    history = _evaluation_history(DataFolder(spark, data_dir), REGRESSOR)
+    history = _evaluation_history(DataFolder(spark, data_dir), REGRESSOR, job_folder)
     return history.selectExpr("model_version", "n_samples as n_units", "mae")
 
 
@@ -138,6 +138,7 @@ def _production(data: DataFolder) -> tuple[RangeScaler, DenseModel, DenseModel]:
     return tuple(concurrently(data.spark, loads))
 
 
-def _evaluation_history(data: DataFolder, model_name: str) -> DataFrame:
-    job = ImportedModelEvaluation(Location.fresh(data.spark, "evaluation"), model_name, *_test_fleet(data))
+def _evaluation_history(data: DataFolder, model_name: str, job_folder: str | None) -> DataFrame:
+    folder = Location.for_job(data.spark, job_folder, "evaluation")
+    job = ImportedModelEvaluation(folder, model_name, *_test_fleet(data))
     return job.drain(data.stream("model_versions")).history.read()

@@ -51,10 +51,10 @@ def image_model_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("trial", "sample_id", "label", "width1", "width2", "prediction", "is_best")
 
 
-def train_image_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_image_classifier(spark: SparkSession, data_dir: str, job_folder: str | None = None) -> DataFrame:
     """The test images as judged by a saved classifier that learns from all training images."""
     images = with_data(validate_images(_images(spark, data_dir)).rows)
-    trainer = ImageTrainer(Location.fresh(spark, "training"), DIGIT_MODEL)
+    trainer = ImageTrainer(Location.for_job(spark, job_folder, "training"), DIGIT_MODEL)
     n_images = trainer.train(images.where(F.col("origin") == "train"), ["sample_id"]).split.total
     return trainer.predict(images.where(F.col("origin") == "test")).select(
         "sample_id", "label", "probabilities", "prediction", F.lit(n_images).cast("long").alias("n_images")

@@ -21,7 +21,13 @@ from freshet.plans.images import DIGIT_MODEL
 from freshet.sources.data_folder import DataFolder
 from freshet.sources.locations import Location
 from freshet.sources.topics import MessageLog
-from freshet.streaming.image_loop import ImageRetraining, ImageServing, ImportedModels, RequestScoring
+from freshet.streaming.image_loop import (
+    ImageFeedbackLoop,
+    ImageRetraining,
+    ImageServing,
+    ImportedModels,
+    RequestScoring,
+)
 from freshet.streaming.messages import (
     MessageDecoding,
     PredictionMatching,
@@ -31,6 +37,7 @@ from freshet.streaming.messages import (
 )
 
 MESSAGES = "topic_messages"
+FEEDBACK_RETRAININGS = 4
 
 
 def route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,62 +62,63 @@ def served_accuracy_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy_by_active_version(message_outline(_log(data)), _digit_versions(data))
 
 
-def archive_requests_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_requests_by_batch(spark: SparkSession, data_dir: str, job_folder: str | None = None) -> DataFrame:
     """What the archive holds, batch by batch, once all logged requests are written to it."""
-    return archive_contents(archive_requests(_log(DataFolder(spark, data_dir)), Location.fresh(spark, "archive")))
+    folder = Location.for_job(spark, job_folder, "archive")
+    return archive_contents(archive_requests(_log(DataFolder(spark, data_dir)), folder))
 
 
-def decode_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_message_stream(spark: SparkSession, data_dir: str, job_folder: str | None = None) -> DataFrame:
     """The typed table of all JSON objects that arrive on the data and control topics."""
-    job = MessageDecoding(Location.fresh(spark, "decoding"))
+    job = MessageDecoding(Location.for_job(spark, job_folder, "decoding"))
     return job.drain(DataFolder(spark, data_dir).stream(MESSAGES)).messages.read()
 
 
-def match_predictions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_predictions_stream(spark: SparkSession, data_dir: str, job_folder: str | None = None) -> DataFrame:
     """Every live request with every answer that follows it within ten minutes."""
-    job = PredictionMatching(Location.fresh(spark, "matching"))
+    job = PredictionMatching(Location.for_job(spark, job_folder, "matching"))
     return job.drain(DataFolder(spark, data_dir).stream(MESSAGES)).pairs.read()
 
 
-def retrain_triggers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_triggers_stream(spark: SparkSession, data_dir: str, job_folder: str | None = None) -> DataFrame:
     """The batches of arriving requests, each full one with the retrain message that it caused."""
-    folder = Location.fresh(spark, "triggers")
+    folder = Location.for_job(spark, job_folder, "triggers")
     log = MessageLog(folder / "topics")
-    job = RetrainTriggers(folder, log).drain(DataFolder(spark, data_dir).stream(MESSAGES, in_order=True))
+    job = RetrainTriggers(folder, log).drain_in_order(DataFolder(spark, data_dir).stream(MESSAGES), "message_id")
     batches = job.batches()
     published = log.read(DIGIT_TOPICS.control).selectExpr("message_id as last_message_id", "payload")
     return batches.join(published, "last_message_id", "left").select(*batches.columns, "payload")
 
 
-def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_request_stream(spark: SparkSession, data_dir: str, job_folder: str | None = None) -> DataFrame:
     """The production model's answer to each arriving request, with the response that was published."""
-    data, folder = DataFolder(spark, data_dir), Location.fresh(spark, "scoring")
+    data, folder = DataFolder(spark, data_dir), Location.for_job(spark, job_folder, "scoring")
     log = MessageLog(folder / "topics")
     job = RequestScoring(folder, load_dense_model(data.table("model_versions"), DIGIT_MODEL), log)
     served = job.drain(data.stream(MESSAGES)).served.read()
     return served.join(log.read(DIGIT_TOPICS.data).select("message_id", "payload"), "message_id")
 
 
-def image_serving_loop(spark: SparkSession, data_dir: str) -> DataFrame:
+def image_serving_loop(spark: SparkSession, data_dir: str, job_folder: str | None = None) -> DataFrame:
     """Each request as it was served while models were swapped, with the batch that it was kept in."""
-    data, folder = DataFolder(spark, data_dir), Location.fresh(spark, "serving")
+    data, folder = DataFolder(spark, data_dir), Location.for_job(spark, job_folder, "serving")
     models = ImportedModels(lambda: _digit_versions(data))
     job = ImageServing(folder, models, TrainingImages(folder / "training_images"), MessageLog(folder / "topics"))
-    return job.drain(data.stream(MESSAGES, in_order=True)).served.read()
+    return job.drain_in_order(data.stream(MESSAGES), "message_id").served.read()
 
 
-def append_training_images_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_training_images_stream(spark: SparkSession, data_dir: str, job_folder: str | None = None) -> DataFrame:
     """The training images after every labelled request has joined the initial ones."""
-    data, folder = DataFolder(spark, data_dir), Location.fresh(spark, "collection")
+    data, folder = DataFolder(spark, data_dir), Location.for_job(spark, job_folder, "collection")
     return RequestCollection(folder, _initial_training_images(data, folder)).drain(data.stream(MESSAGES)).images.read()
 
 
-def image_cumulative_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
+def image_cumulative_retrain(spark: SparkSession, data_dir: str, job_folder: str | None = None) -> DataFrame:
     """The test images as judged by the model that the last retrain message produced. No rows if none came."""
-    data, folder = DataFolder(spark, data_dir), Location.fresh(spark, "retraining")
+    data, folder = DataFolder(spark, data_dir), Location.for_job(spark, job_folder, "retraining")
     trainer = ImageTrainer(folder, DIGIT_MODEL)
     job = ImageRetraining(folder, trainer, _initial_training_images(data, folder), MessageLog(folder / "topics"))
-    job.drain(data.stream(MESSAGES, in_order=True))
+    job.drain_in_order(data.stream(MESSAGES), "message_id")
     if not trainer.registry.n_versions(DIGIT_MODEL):
         schema = "sample_id bigint, label int, prediction int, n_stored bigint, model_version int"
         return spark.createDataFrame([], schema)
@@ -125,6 +133,17 @@ def image_cumulative_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def image_feedback_loop(
+    spark: SparkSession, data_dir: str, n_retrainings: int = FEEDBACK_RETRAININGS, job_folder: str | None = None
+) -> DataFrame:
+    """Each logged request as served by models that were retrained, at batch ends, on the requests before it."""
+    data = DataFolder(spark, data_dir)
+    loop = ImageFeedbackLoop(Location.for_job(spark, job_folder, "feedback"), DIGIT_MODEL)
+    loop.bootstrap(_initial_images(data))
+    loop.catch_up(data.table(MESSAGES), n_retrainings)
+    return loop.serving.served.read()
+
+
 def _log(data: DataFolder) -> DataFrame:
     return spread(data.table(MESSAGES), "message_id")
 
@@ -133,7 +152,11 @@ def _digit_versions(data: DataFolder) -> DataFrame:
     return data.table("model_versions").where(F.col("model_name") == DIGIT_MODEL)
 
 
+def _initial_images(data: DataFolder) -> DataFrame:
+    return with_data(split_initial(validate_images(data.table("digit_images")).rows).head)
+
+
 def _initial_training_images(data: DataFolder, folder: Location) -> TrainingImages:
     images = TrainingImages(folder / "training_images")
-    images.start_from(with_data(split_initial(validate_images(data.table("digit_images")).rows).head))
+    images.start_from(_initial_images(data))
     return images

@@ -40,14 +40,9 @@ class DataFolder:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
 
-    def stream(self, name: str, in_order: bool = False) -> DataFrame:
-        """The table as a stream, which takes a large backlog in micro-batches of bounded size.
-
-        Files come in no particular order. With ``in_order`` all waiting files form one micro-batch, within which a
-        job can follow the ids.
-        """
-        options = {} if in_order else {"maxBytesPerTrigger": MAX_MICRO_BATCH_BYTES}
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options)
+    def stream(self, name: str) -> DataFrame:
+        """The table as a stream, which takes a large backlog in micro-batches of bounded size, in any order."""
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).options(maxBytesPerTrigger=MAX_MICRO_BATCH_BYTES)
         # The file source takes folders and patterns but no single file. The braces make the name a pattern.
         return reader.parquet(f"{self.path}/{{{name}.parquet}}")
 

@@ -6,6 +6,7 @@ import json
 import logging
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any, NamedTuple
@@ -17,6 +18,7 @@ from freshet.session import shared_folder
 logger = logging.getLogger(__name__)
 
 _NUMBER_WIDTH = 10
+_NAME_FILE = "_name.json"
 
 
 @dataclass(frozen=True)
@@ -33,6 +35,11 @@ class Location:
         logger.info("Writing to %s", folder.path)
         return folder
 
+    @classmethod
+    def for_job(cls, spark: SparkSession, path: str | None, purpose: str) -> Location:
+        """The folder of a job that goes on from earlier runs, or without ``path`` a fresh one."""
+        return cls(spark, path) if path else cls.fresh(spark, purpose)
+
     def __truediv__(self, name: object) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
@@ -44,11 +51,10 @@ class Location:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
-    def children(self, pattern: str = "[^_.]*", part: slice = slice(None)) -> list[str]:
-        """The sorted names that match a glob pattern, by default all but hidden ones. Only ``part`` is fetched."""
+    def children(self, pattern: str = "[^_.]*") -> list[str]:
+        """The sorted names that match a glob pattern, by default all but hidden ones."""
         file_system, path = (self / pattern)._resolve()
-        statuses = file_system.globStatus(path) or []
-        return [statuses[index].getPath().getName() for index in range(len(statuses))[part]]
+        return [status.getPath().getName() for status in file_system.globStatus(path) or []]
 
     def read_json(self) -> Any:
         """Read a small JSON document."""
@@ -100,38 +106,58 @@ class FolderSeries:
     """Immutable subfolders, numbered from 1 in the order they were added, for one writer at a time.
 
     Snapshots, table loads and model versions are all stored this way. The name of an entry identifies the work that
-    made it, so adding a name a second time does nothing.
+    made it, so adding a name a second time does nothing. Entries are found by their paths and the folder is never
+    listed, so adding one costs hardly more in an old series than in a new one.
     """
 
     location: Location
 
+    def folder(self, number: int) -> Location:
+        return self.location / f"{number:0{_NUMBER_WIDTH}d}"
+
+    def entry(self, number: int) -> Entry:
+        return Entry(number, (self.folder(number) / _NAME_FILE).read_json(), self.folder(number))
+
     def entries(self, part: slice = slice(None)) -> list[Entry]:
         """The entries in order. Entry number ``n`` is at index ``n - 1``."""
-        return self._matching("*", part)
+        return [self.entry(number) for number in range(1, self.count() + 1)[part]]
 
     def find(self, name: str) -> Entry | None:
-        return next(iter(self._matching(checked_name(name))), None)
+        return self._find(name, self.latest())
 
     def latest(self) -> Entry | None:
         return next(iter(self.entries(slice(-1, None))), None)
 
     def count(self) -> int:
-        latest = self.latest()
-        return latest.number if latest else 0
+        beyond = 1
+        while self.folder(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda number: not self.folder(number).exists())
 
     def add(self, write: Callable[[Entry], object], name: str | None = None) -> Entry:
         """Add an entry through ``write``, or return the one that has this name. Without a name it is always new."""
-        name = name or uuid.uuid4().hex
-        if existing := self.find(name):
+        name, latest = name or uuid.uuid4().hex, self.latest()
+        if existing := self._find(name, latest):
             return existing
-        number = self.count() + 1
-        entry = Entry(number, name, self.location / f"{number:0{_NUMBER_WIDTH}d}-{name}")
-        entry.location.write_once(lambda pending: write(entry._replace(location=pending)))
-        return entry
-
-    def _matching(self, name_pattern: str, part: slice = slice(None)) -> list[Entry]:
-        children = self.location.children(f"{'[0-9]' * _NUMBER_WIDTH}-{name_pattern}", part)
-        return [Entry(int(child[:_NUMBER_WIDTH]), child.partition("-")[2], self.location / child) for child in children]
+        # An entry is indexed when its successor is added, so the index never names one that failed to appear.
+        if latest:
+            self._index(latest.name).write_once(lambda pending: pending.write_json(latest.number))
+        number = latest.number + 1 if latest else 1
+
+        def write_named(pending: Location) -> None:
+            write(Entry(number, name, pending))
+            (pending / _NAME_FILE).write_json(name)
+
+        self.folder(number).write_once(write_named)
+        return Entry(number, name, self.folder(number))
+
+    def _find(self, name: str, latest: Entry | None) -> Entry | None:
+        if self._index(name).exists():
+            return self.entry(self._index(name).read_json())
+        return latest if latest and latest.name == name else None
+
+    def _index(self, name: str) -> Location:
+        return self.location / "_names" / checked_name(name)
 
 
 def checked_name(name: str) -> str:

@@ -2,16 +2,17 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from freshet.execution import broadcast_if_small, checkpoint
+from freshet.execution import MAX_BROADCAST_ROWS, broadcast_if_small, checkpoint
 from freshet.operators.ordering import keep_latest
 from freshet.sources.locations import Entry, FolderSeries, Location, checked_name
 
 LOAD_NUMBER = "load_no"
 DELETED = "is_deleted"
+_BUCKET = "key_bucket"
 
 
 def _as_struct(schema: str | StructType) -> StructType:
@@ -50,7 +51,7 @@ class AppendTable:
         if loads is None:
             folders = [self.location] if self.location.exists() else []
         else:
-            folders = [self.location / load for load in sorted(set(loads).intersection(self.loads()))]
+            folders = [self.location / load for load in sorted(set(loads)) if (self.location / load).exists()]
         return _read_folders(self.location.spark, self.schema, folders)
 
     def follow(self) -> DataFrame:
@@ -65,7 +66,10 @@ class KeyedTable:
 
     A merge writes only the changed rows, so its cost does not depend on the size of the table. Reads resolve the
     changes: the row that ranks highest by ``precedence`` wins, then the one from the latest load. After every
-    ``compact_every`` loads the resolved table is stored, and reads start from there.
+    ``compact_every`` loads the resolved table is stored as the new base, and reads start from there.
+
+    ``bucket`` maps a key to one of at most a few thousand integers. Rows are then filed by it, and a look-up opens
+    only the buckets of its keys.
     """
 
     def __init__(
@@ -75,16 +79,23 @@ class KeyedTable:
         key: Sequence[str],
         precedence: Sequence[str] = (),
         compact_every: int = 50,
+        bucket: Column | None = None,
     ):
         self.spark = location.spark
         self.schema = _as_struct(schema)
         self.key = list(key)
         self.precedence = list(precedence)
         self.compact_every = compact_every
+        self.bucket = bucket
         self._stored_schema = StructType(list(self.schema)).add(LOAD_NUMBER, "long").add(DELETED, "boolean")
         self._changes = FolderSeries(location / "changes")
         self._compacted = location / "compacted"
 
+    def start_from(self, rows: DataFrame) -> None:
+        """Store ``rows`` as the base that precedes all loads, unless there is one."""
+        first = rows.select(*self.schema.names).withColumns({LOAD_NUMBER: F.expr("0L"), DELETED: F.lit(False)})
+        self._compact(first, 0)
+
     def merge(self, rows: DataFrame, load: str, delete: DataFrame | None = None) -> DataFrame:
         """Remove the keys in ``delete``, then insert or replace ``rows``. Returns the load's rows as stored."""
         changes = rows.select(*self.schema.names, F.lit(False).alias(DELETED))
@@ -93,44 +104,79 @@ class KeyedTable:
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
 
         def write(new: Entry) -> None:
-            changes.withColumn(LOAD_NUMBER, F.lit(new.number).cast("long")).write.parquet(new.location.path)
+            self._write(changes.withColumn(LOAD_NUMBER, F.lit(new.number).cast("long")), new.location)
 
         entry = self._changes.add(write, load)
         if entry.number % self.compact_every == 0:
-            write_table(self._resolve(self.revisions(entry.number)), self._compacted / entry.number)
-        stored = _read_folders(self.spark, self._stored_schema, [entry.location])
-        return stored.where(~F.col(DELETED)).select(*self.schema.names)
+            self._compact(self.revisions(entry.number), entry.number)
+        return self._stored([entry.location]).where(~F.col(DELETED)).select(*self.schema.names)
 
     def n_loads(self) -> int:
         """The number of the latest load. Loads count from 1."""
         return self._changes.count()
 
-    def loads(self, as_of: int) -> list[str]:
-        """The names of the loads up to number ``as_of``."""
-        return [entry.name for entry in self._changes.entries(slice(as_of))]
+    def load_number(self, load: str) -> int:
+        """The number that a load has, or will get if it is merged next."""
+        entry = self._changes.find(load)
+        return entry.number if entry else self.n_loads() + 1
 
     def read(self, as_of: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were after load number ``as_of``."""
-        return self._resolve(self.revisions(as_of)).select(*self.schema.names)
+        """The current rows, or the rows as they were after load number ``as_of``.
+
+        While the changes are few, the rows of the base that they leave alone are not shuffled.
+        """
+        base_folders, change_folders = self._folders(as_of)
+        base, changes = self._stored(base_folders), self._stored(change_folders)
+        if not change_folders:
+            rows = base
+        elif base_folders and changes.count() <= MAX_BROADCAST_ROWS:
+            changed = F.broadcast(changes.select(F.struct(*self.key).alias("_changed")))
+            is_changed = F.struct(*self.key) == F.col("_changed")
+            contested = base.join(changed, is_changed, "left_semi").union(changes)
+            rows = base.join(changed, is_changed, "left_anti").union(self._resolve(contested))
+        else:
+            rows = self._resolve(base.union(changes))
+        return rows.select(*self.schema.names)
 
     def look_up(self, keys: DataFrame) -> DataFrame:
         """The current rows of some keys. If the keys are few, only their rows are shuffled."""
-        wanted = broadcast_if_small(checkpoint(keys.select(*self.key).distinct()))
-        return self._resolve(self.revisions().join(wanted, self.key, "left_semi")).select(*self.schema.names)
+        wanted = checkpoint(keys.select(*self.key).distinct())
+        folders = [folder for part in self._folders() for folder in part]
+        if folders and self.bucket is not None:
+            touched = ",".join(str(bucket) for (bucket,) in wanted.select(self.bucket).distinct().collect())
+            folders = [folder / name for folder in folders for name in folder.children(f"{_BUCKET}={{{touched}}}")]
+        revisions = self._stored(folders).join(broadcast_if_small(wanted), self.key, "left_semi")
+        return self._resolve(revisions).select(*self.schema.names)
 
     def revisions(self, as_of: int | None = None) -> DataFrame:
         """The current rows, and those replaced or deleted since the last compaction. Any filter reaches the scan."""
-        as_of = self.n_loads() if as_of is None else as_of
-        compactions = range(as_of - as_of % self.compact_every, 0, -self.compact_every)
-        covered = next((number for number in compactions if (self._compacted / number).exists()), 0)
-        folders = [self._compacted / covered] if covered else []
-        folders += [entry.location for entry in self._changes.entries(slice(covered, as_of))]
-        return _read_folders(self.spark, self._stored_schema, folders)
+        return self._stored([folder for part in self._folders(as_of) for folder in part])
 
     def follow(self) -> DataFrame:
         """The changes as a stream, with the further columns ``load_no`` and ``is_deleted``."""
         return AppendTable(self._changes.location, self._stored_schema).follow()
 
+    def _folders(self, as_of: int | None = None) -> tuple[list[Location], list[Location]]:
+        """The latest base, if there is one, and the loads after it."""
+        as_of = self.n_loads() if as_of is None else as_of
+        compactions = range(as_of - as_of % self.compact_every, -1, -self.compact_every)
+        covered = next((number for number in compactions if (self._compacted / number).exists()), None)
+        changes = [self._changes.folder(number + 1) for number in range(covered or 0, as_of)]
+        return [] if covered is None else [self._compacted / covered], changes
+
+    def _stored(self, folders: Sequence[Location]) -> DataFrame:
+        return _read_folders(self.spark, self._stored_schema, folders)
+
+    def _compact(self, revisions: DataFrame, as_of: int) -> None:
+        (self._compacted / as_of).write_once(lambda pending: self._write(self._resolve(revisions), pending))
+
+    def _write(self, rows: DataFrame, folder: Location) -> None:
+        if self.bucket is None:
+            rows.write.parquet(folder.path)
+        else:
+            filed = rows.withColumn(_BUCKET, self.bucket).hint("rebalance", _BUCKET)
+            filed.write.parquet(folder.path, partitionBy=_BUCKET)
+
     def _resolve(self, revisions: DataFrame) -> DataFrame:
         is_live = ~F.col(DELETED)
         return keep_latest(revisions, self.key, [*self.precedence, LOAD_NUMBER, is_live]).where(is_live)

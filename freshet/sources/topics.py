@@ -1,26 +1,22 @@
 """Message transport, through Kafka or through tables that play the part of a broker.
 
-Either way a subscriber sees ``message_id``, ``topic``, ``sent_at`` and ``payload``. A publisher supplies the payload
+Either way a subscriber sees ``topic``, ``sent_at`` and ``payload``: with a ``message_id`` from tables, and with the
+``partition`` and ``offset`` from Kafka, which :func:`number_records` turns into ids. A publisher supplies the payload
 and, as ``message_id``, the id of the input row that caused the message.
 """
 
 from collections.abc import Mapping, Sequence
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freshet import schemas
 from freshet.execution import union_all
+from freshet.operators.ordering import Numbered, number_rows
 from freshet.sources.locations import Location
 from freshet.sources.tables import AppendTable
 
-# The layout of a message id made from a Kafka record: milliseconds since 2020, then topic, partition and offset.
-_KAFKA_EPOCH_MS = 1_577_836_800_000
-_TOPIC_BITS = 1
-_PARTITION_BITS = 8
-_OFFSET_BITS = 14
-
 
 class MessageBus(Protocol):
     """What jobs need from a transport."""
@@ -86,7 +82,7 @@ class KafkaBus:
 
     def subscribe(self, topics: Sequence[str]) -> DataFrame:
         options = {"startingOffsets": "earliest", **self.options, "subscribe": ",".join(topics)}
-        return from_kafka_records(self.receipts.spark.readStream.format("kafka").options(**options).load(), topics)
+        return from_kafka_records(self.receipts.spark.readStream.format("kafka").options(**options).load())
 
 
 def to_kafka_records(topic: str, messages: DataFrame) -> DataFrame:
@@ -95,22 +91,18 @@ def to_kafka_records(topic: str, messages: DataFrame) -> DataFrame:
     return messages.select(F.lit(topic).alias("topic"), key.alias("key"), value.alias("value"))
 
 
-def from_kafka_records(records: DataFrame, topics: Sequence[str]) -> DataFrame:
-    """Kafka has no order across topics, so ids follow the record timestamps.
+def from_kafka_records(records: DataFrame) -> DataFrame:
+    """The records of Spark's Kafka source as messages that have no id yet."""
+    return records.selectExpr("topic", "partition", "offset", "timestamp as sent_at", "string(value) as payload")
+
+
+def number_records(records: DataFrame, first_id: int = 0) -> Numbered:
+    """Give one micro-batch of Kafka messages consecutive ids.
 
-    They are unique for two topics of 256 partitions that each take up to 16,384 records in a millisecond.
+    Within a partition they follow the offsets. Kafka has no order across partitions, so these are interleaved by the
+    latest time that each has reached, which unlike a record's own time never goes back.
     """
-    if len(topics) > 2**_TOPIC_BITS:
-        raise ValueError(f"one subscription can order at most {2**_TOPIC_BITS} topics")
-    partition = F.when(F.col("partition") < 2**_PARTITION_BITS, F.col("partition")).otherwise(
-        F.raise_error(f"one subscription can order at most {2**_PARTITION_BITS} partitions per topic")
-    )
-    message_id = F.unix_millis("timestamp") - _KAFKA_EPOCH_MS
-    for bits, part in (
-        (_TOPIC_BITS, F.array_position(F.lit(list(topics)), F.col("topic")) - 1),
-        (_PARTITION_BITS, partition),
-        (_OFFSET_BITS, F.col("offset") % 2**_OFFSET_BITS),
-    ):
-        message_id = F.shiftleft(message_id, bits) + part
-    payload = F.col("value").cast("string").alias("payload")
-    return records.select(message_id.alias("message_id"), "topic", F.col("timestamp").alias("sent_at"), payload)
+    reached = F.max("sent_at").over(Window.partitionBy("topic", "partition").orderBy("offset"))
+    numbered, total = number_rows(records.withColumn("reached", reached), ["reached", "topic", "partition", "offset"])
+    message_id = (F.col("position") + first_id).alias("message_id")
+    return Numbered(numbered.select(message_id, "topic", "sent_at", "payload"), total)

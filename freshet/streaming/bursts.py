@@ -1,19 +1,17 @@
 """Detecting the end of a burst on the live feed, by the senders' clocks or by the wall clock."""
 
 import time
-from collections.abc import Iterator
 from datetime import timedelta
 from typing import Self
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from freshet.execution import broadcast_if_small, cached, checkpoint
 from freshet.functions.times import instant, micros, micros_between
 from freshet.operators.feed import IDLE_GAP, SEND_ORDER, number_bursts, summarize_bursts
-from freshet.sources.locations import Location
+from freshet.operators.ordering import number_runs
+from freshet.sources.locations import Entry, FolderSeries, Location
 from freshet.sources.tables import AppendTable, KeyedTable
 from freshet.sources.telemetry import is_marker
 from freshet.streaming.job import StreamJob
@@ -47,9 +45,7 @@ class BurstTracker(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # The ticks add no rows. They make Spark run a micro-batch even when the feed is silent.
-        ticks = self.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
-        return stream.unionByName(ticks.where(F.lit(False)).select(), allowMissingColumns=True)
+        return _with_ticks(stream)
 
     def process(self, batch: DataFrame, load: str) -> None:
         now = time.monotonic()
@@ -112,69 +108,86 @@ def _starts(bursts: DataFrame) -> DataFrame:
     return bursts.selectExpr("source", "struct(started_at as sent_at, first_datagram_id as datagram_id) as since")
 
 
+def _with_ticks(stream: DataFrame) -> DataFrame:
+    """The ticks add no rows. They make Spark run a micro-batch even when the feed is silent."""
+    ticks = stream.sparkSession.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    return stream.unionByName(ticks.where(F.lit(False)).select(), allowMissingColumns=True)
+
+
 class WallClockBursts(StreamJob):
-    """Appends a source's burst to ``bursts`` after ``gap`` of real silence, even if nothing ever arrives again.
+    """Closes a source's burst at every marker, and after ``gap`` of real silence even if nothing ever arrives again.
 
-    Datagrams that come in the same trigger belong to one burst, and a marker that comes last closes it at once.
+    Datagrams that come in the same trigger count as simultaneous, and follow each other by id. Each step stores the
+    bursts that it closed beside those that are still open, which the next step continues.
     """
 
-    _STATE = "first_datagram_id bigint, last_datagram_id bigint, n_datagrams bigint"
-    _BURST = f"source string, {_STATE}, closed_by string"
-    _POLL_SECONDS = 0.1
+    _STEP = (
+        "source string, first_datagram_id bigint, last_datagram_id bigint, n_datagrams bigint, closed_by string, "
+        "deadline double"
+    )
+    _DEADLINE_FILE = "_deadlines.json"
 
     def __init__(self, folder: Location, gap: timedelta = IDLE_GAP):
         super().__init__(folder)
         self.gap = gap
-        self.bursts = AppendTable(folder / "bursts", self._BURST)
+        self._steps = FolderSeries(folder / "bursts")
+
+    def closed_bursts(self) -> DataFrame:
+        """Each burst's source, first and last datagram and size, and whether a marker or silence closed it."""
+        return AppendTable(self._steps.location, self._STEP).read().where("closed_by is not null").drop("deadline")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        gap_ms, columns = self.gap // timedelta(milliseconds=1), self.bursts.schema.names
-
-        def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            # A busy source reaches its state as a few summaries per task, and not row by row.
-            for datagrams in batches:
-                ids = datagrams.groupby(["source", "is_marker"], as_index=False)["datagram_id"]
-                yield ids.agg(first_id="min", last_id="max", n="count")
-
-        def track(key: tuple[str], summaries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-            spans = [state.get] if state.exists else []
-            marker_ids = []
-            if not state.hasTimedOut:
-                for summary in summaries:
-                    spans += summary.loc[~summary.is_marker, ["first_id", "last_id", "n"]].to_numpy().tolist()
-                    marker_ids += summary.last_id[summary.is_marker].tolist()
-            if not spans:
-                return
-            first_ids, last_ids, sizes = zip(*spans)
-            burst = min(first_ids), max(last_ids), sum(sizes)
-            if state.hasTimedOut or any(marker_id > burst[1] for marker_id in marker_ids):
-                state.remove()
-                yield pd.DataFrame([(*key, *burst, "silence" if state.hasTimedOut else "marker")], columns=columns)
-            else:
-                state.update(burst)
-                state.setTimeoutDuration(gap_ms)
-
-        return (
-            stream.select("source", "datagram_id", is_marker(F.col("payload")).alias("is_marker"))
-            .mapInPandas(summarize, "source string, is_marker boolean, first_id bigint, last_id bigint, n bigint")
-            .groupBy("source")
-            .applyInPandasWithState(track, self._BURST, self._STATE, "append", GroupStateTimeout.ProcessingTimeTimeout)
-        )
+        return _with_ticks(stream)
 
     def process(self, batch: DataFrame, load: str) -> None:
-        # Counting reads every partition, which is what commits their state.
-        with cached(batch) as closed:
-            if closed.count():
-                self.bursts.append(closed, load)
+        now = time.time()
+        if batch.isEmpty() and all(deadline > now for deadline in self._deadlines()):
+            return
+        marks = is_marker(F.col("payload"))
+        arrived = batch.select(
+            "source",
+            "datagram_id",
+            marks.alias("is_marker"),
+            *[F.when(~marks, F.col("datagram_id")).alias(name) for name in ("first_datagram_id", "last_datagram_id")],
+            (~marks).cast("long").alias("n_datagrams"),
+            F.lit(now + self.gap.total_seconds()).alias("deadline"),
+        )
+        self._add_step(arrived.unionByName(self._open_bursts(), allowMissingColumns=True), now, load)
 
     def drain(self, stream: DataFrame) -> Self:
-        """Process what has arrived, and stop once every burst has closed. A query with timers never ends by itself."""
-        query = self._writer(stream).trigger(availableNow=True).start()
-        try:
-            while not query.awaitTermination(self._POLL_SECONDS):
-                progress = query.lastProgress
-                if progress and progress.numInputRows == 0 and not any(s.numRowsTotal for s in progress.stateOperators):
-                    break
-        finally:
-            query.stop()
+        """Process what has arrived, and wait until silence has closed every burst."""
+        super().drain(stream)
+        while deadlines := self._deadlines():
+            time.sleep(max(deadlines[-1] - time.time(), 0))
+            self._add_step(self._open_bursts(), time.time())
         return self
+
+    def _deadlines(self) -> list[float]:
+        """When the first and the last open burst will time out, if any is open."""
+        latest = self._steps.latest()
+        return (latest.location / self._DEADLINE_FILE).read_json() if latest else []
+
+    def _open_bursts(self) -> DataFrame:
+        """One row per open burst, whose null id puts it before the new datagrams of its source."""
+        latest = AppendTable(self._steps.folder(self._steps.count()), self._STEP).read()
+        return latest.where("closed_by is null").selectExpr("*", "bigint(null) as datagram_id", "false as is_marker")
+
+    def _add_step(self, parts: DataFrame, now: float, load: str | None = None) -> None:
+        def follows_marker(previous: Column, _: Column) -> Column:
+            return previous.isNull() | previous["is_marker"]
+
+        def write(step: Entry) -> None:
+            closed_by = F.when(F.bool_or("is_marker"), "marker").when(F.max("deadline") <= now, "silence")
+            numbered = number_runs(parts, "source", ["datagram_id"], ["is_marker"], follows_marker, "stretch")
+            bursts = numbered.groupBy("source", "stretch").agg(
+                F.min("first_datagram_id").alias("first_datagram_id"),
+                F.max("last_datagram_id").alias("last_datagram_id"),
+                F.sum("n_datagrams").alias("n_datagrams"),
+                closed_by.alias("closed_by"),
+                F.max("deadline").alias("deadline"),
+            )
+            bursts.where("n_datagrams > 0").drop("stretch").write.parquet(step.location.path)
+            first, last = bursts.where("closed_by is null").agg(F.min("deadline"), F.max("deadline")).first()
+            (step.location / self._DEADLINE_FILE).write_json([first, last] if first else [])
+
+        self._steps.add(write, load)

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from freshet.execution import checkpoint
 from freshet.jobs.sequence_training import SequenceTrainer
-from freshet.jobs.version_studies import VERSION_KEY, evaluate_versions, final_test_windows
+from freshet.jobs.trained_studies import ClassifierStudy
+from freshet.jobs.version_studies import CLASSIFIER_QUALITY, VERSION_KEY, evaluate_versions, final_test_windows
+from freshet.models.sequence import FailureClassifier
 from freshet.operators.units import distinct_rows, last_rows
 from freshet.sources.locations import Location
 from freshet.sources.tables import AppendTable
@@ -20,12 +22,8 @@ class ImportedModelEvaluation(StreamJob):
     def __init__(self, folder: Location, model_name: str, test_telemetry: DataFrame, truth: DataFrame):
         super().__init__(folder)
         self.model_name, self.test_telemetry, self.truth = model_name, test_telemetry, truth
-        self.history = AppendTable(
-            folder / "history",
-            "model_name string, model_version int, n_samples bigint, mae double, accuracy double, "
-            "confusion array<array<bigint>>, report array<struct<class_name: string, support: bigint, "
-            "n_predicted: bigint, n_correct: bigint, precision_score: double, recall_score: double, f1_score: double>>",
-        )
+        schema = f"model_name string, model_version int, n_samples bigint, mae double, {CLASSIFIER_QUALITY}"
+        self.history = AppendTable(folder / "history", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("model_name") == self.model_name)
@@ -40,13 +38,17 @@ class ImportedModelEvaluation(StreamJob):
 
 
 class TrainedModelEvaluation(StreamJob):
-    """Follows a trainer's versions, and adds one row per version and metric to ``history``."""
+    """Follows a trainer's versions, and adds one row per version and metric to ``history``.
+
+    The confusion matrices and class reports of a failure classifier go to ``study``.
+    """
 
     def __init__(self, folder: Location, trainer: SequenceTrainer, test_telemetry: DataFrame, truth: DataFrame):
         super().__init__(folder)
         self.trainer, self.test_telemetry, self.truth = trainer, test_telemetry, truth
         schema = "model_name string, model_version int, metric string, value double"
         self.history = AppendTable(folder / "history", schema)
+        self.study = ClassifierStudy(trainer) if isinstance(trainer.learner, FailureClassifier) else None
 
     def published_versions(self) -> DataFrame:
         """The stream that this job runs on."""
@@ -54,7 +56,10 @@ class TrainedModelEvaluation(StreamJob):
 
     def process(self, batch: DataFrame, load: str) -> None:
         for name, version in sorted(batch.select(*VERSION_KEY).collect()):
-            measured = self.trainer.learner.measure(self.trainer.load(version).predict(self._final_rows, self.truth))
+            predicted = checkpoint(self.trainer.load(version).predict(self._final_rows, self.truth))
+            if self.study:
+                self.study.record(version, predicted)
+            measured = self.trainer.learner.measure(predicted)
             entries = measured.unpivot([], measured.columns, "metric", "value")
             tagged = entries.withColumns({"model_name": F.lit(name), "model_version": F.lit(version)})
             self.history.append(tagged, f"version-{version}")

@@ -21,6 +21,9 @@ _LINE_SCHEMA = (
     "datagram_id bigint, source string, sent_at timestamp, unit_id bigint, cycle bigint, readings array<double>"
 )
 _SCORE_SCHEMA = "unit_id bigint, last_cycle bigint, probability double, predicted_rul double"
+# Units come one after another, so filing neighbours together lets a micro-batch touch few buckets.
+_NEIGHBOURING_UNITS = 256
+_STATE_BUCKETS = 1024
 
 
 class FeedLanding(StreamJob):
@@ -47,7 +50,7 @@ class HistoryUpsert(StreamJob):
 
     def start_from(self, telemetry: DataFrame) -> None:
         """Load stored telemetry, once. Its rows have no datagram id, so any data line replaces them."""
-        self.history.merge(pack_readings(telemetry).withColumn("datagram_id", F.lit(None).cast("long")), "stored")
+        self.history.start_from(pack_readings(telemetry).withColumn("datagram_id", F.lit(None).cast("long")))
 
     def process(self, batch: DataFrame, load: str) -> None:
         lines, damaged = data_lines(spread(batch, "datagram_id")), damaged_lines(batch)
@@ -90,7 +93,8 @@ class LiveUnitScoring(StreamJob):
         super().__init__(folder)
         self.scaler, self.classifier, self.regressor = scaler, classifier, regressor
         window = "array<struct<cycle: bigint, datagram_id: bigint, readings: array<double>>>"
-        self.recent = KeyedTable(folder / "recent", f"unit_id bigint, window {window}", ["unit_id"])
+        bucket = F.expr(f"(unit_id div {_NEIGHBOURING_UNITS}) % {_STATE_BUCKETS}")
+        self.recent = KeyedTable(folder / "recent", f"unit_id bigint, window {window}", ["unit_id"], bucket=bucket)
         self.scores = KeyedTable(folder / "scores", _SCORE_SCHEMA, ["unit_id"])
 
     def process(self, batch: DataFrame, load: str) -> None:

@@ -1,13 +1,15 @@
 """Serving digit models on a request stream, and retraining them on what was served."""
 
+import math
 from collections.abc import Callable
+from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from freshet.execution import concurrently, union_all
+from freshet.execution import broadcast_if_small, checkpoint, concurrently, spread, union_all
 from freshet.functions.payloads import completion_payload, response_payload
 from freshet.jobs.images import ImageTrainer
 from freshet.jobs.request_archive import request_archive
@@ -17,13 +19,15 @@ from freshet.operators.messages import (
     DIGIT_TOPICS,
     INITIAL_VERSION,
     Topics,
+    message_outline,
     usable_announcements,
     with_active_version,
+    with_count_batches,
 )
 from freshet.sources.locations import Location
 from freshet.sources.tables import AppendTable
 from freshet.sources.topics import MessageBus, MessageLog, outgoing, single_message
-from freshet.streaming.job import BatchCounter, CarriedValue
+from freshet.streaming.job import ROWS_PER_RANGE, BatchCounter, CarriedValue, in_range
 from freshet.streaming.messages import MessageJob, TrainingImages, retrain_messages
 
 RETRAIN_TRIALS = 2
@@ -118,16 +122,20 @@ class ImageServing(MessageJob):
         self._counter = BatchCounter(folder / "counter", batch_size)
         self._active_version = CarriedValue(folder / "active_version", INITIAL_VERSION)
 
+    def n_waiting(self) -> int:
+        """The requests in the batch that is not full yet."""
+        return self._counter.n_waiting()
+
     def handle(self, decoded: DataFrame, load: str) -> None:
         valid = decoded.where("is_request").select("message_id", "request_id", "data", "label")
-        requests, versions = concurrently(
-            self.spark,
-            [lambda: self._counter.assign(valid, ["message_id"], load), lambda: self._assign_versions(decoded, load)],
-        )
+        requests = self._counter.assign(valid, ["message_id"], load)
 
         def answer() -> None:
-            used = versions.select("model_version").distinct()
-            served = self.served.append(self.models.classify(requests.join(versions, "message_id"), used), load)
+            stretches = checkpoint(self._version_stretches(requests, decoded, load))
+            in_stretch = F.col("message_id").between(F.col("first_id"), F.col("last_id"))
+            versioned = requests.join(broadcast_if_small(stretches), "batch_id").where(in_stretch)
+            used = stretches.select("model_version").distinct()
+            served = self.served.append(self.models.classify(versioned, used), load)
             self.bus.publish(self.topics.data, _responses(served), load)
 
         def keep_for_training() -> None:
@@ -136,11 +144,19 @@ class ImageServing(MessageJob):
 
         concurrently(self.spark, [answer, keep_for_training, lambda: self.archive.append(requests, load)])
 
-    def _assign_versions(self, decoded: DataFrame, load: str) -> DataFrame:
+    def _version_stretches(self, requests: DataFrame, decoded: DataFrame, load: str) -> DataFrame:
+        """The version of each batch, or of each part of it between announcements, so that no pixels need to move."""
         known, inherited = self.models.versions(), self._active_version.get(before=load)
         announced = usable_announcements(decoded, known).agg(F.max_by("model_version", "message_id")).first()[0]
         self._active_version.set(inherited if announced is None else announced, load)
-        return with_active_version(decoded, known, initial=inherited).drop("announced_by")
+        timeline = requests.selectExpr("message_id", "batch_id", "true as is_request").unionByName(
+            decoded.select("message_id", "model_version", "is_announcement"), allowMissingColumns=True
+        )
+        return (
+            with_active_version(timeline, known, ["batch_id"], inherited)
+            .groupBy("batch_id", "announced_by", "model_version")
+            .agg(F.min("message_id").alias("first_id"), F.max("message_id").alias("last_id"))
+        )
 
 
 class ImageRetraining(MessageJob):
@@ -182,7 +198,8 @@ class ImageFeedbackLoop:
     def __init__(
         self, folder: Location, model_name: str, batch_size: int = BATCH_SIZE, topics: Topics = DIGIT_TOPICS
     ):
-        self.topics = topics
+        self.topics, self.batch_size = topics, batch_size
+        self._replayed = CarriedValue(folder / "replayed", [None])
         self.bus = MessageLog(folder / "topics")
         self.images = TrainingImages(folder / "training_images")
         self.trainer = ImageTrainer(folder, model_name)
@@ -205,6 +222,40 @@ class ImageFeedbackLoop:
         self.serving.drain(self._serving_input(messages))
         self.retraining.drain(self._control())
 
+    def catch_up(self, log: DataFrame, n_retrainings: int) -> None:
+        """Work through the part of a stored log that this loop has not seen, retraining at evenly spaced batch ends.
+
+        Each model serves the requests up to the next retraining, and the last one those of the unfinished batch. With
+        ``n_retrainings`` at least the number of batches, every batch gets its own, as in a live service that keeps up.
+        """
+        messages = log.where(F.col("topic") == self.topics.data)
+        self._serve_planned(messages)
+        last_id = self._replayed.get()[-1]
+        unseen = messages if last_id is None else messages.where(F.col("message_id") > last_id)
+        if stops := self._stops(unseen, n_retrainings):
+            self._replayed.set([last_id, *stops], f"to-{stops[-1]}")
+            self._serve_planned(messages)
+
+    def _stops(self, messages: DataFrame, n_retrainings: int) -> list[int]:
+        """The ids after which to pause. A very long log gets more of them than asked for, to keep each step bounded."""
+        outline = message_outline(spread(messages, "message_id"), self.topics)
+        n_waiting = self.serving.n_waiting()
+        requests = outline.where("is_request").select("message_id")
+        batched, n_requests = with_count_batches(requests, ["message_id"], self.batch_size, n_waiting)
+        n_batches = (n_waiting + n_requests) // self.batch_size
+        n_stops = min(max(n_retrainings, math.ceil(n_requests / ROWS_PER_RANGE)), n_batches)
+        last_batches = [(stop + 1) * n_batches // n_stops - 1 for stop in range(n_stops)]
+        closing = batched.where(F.col("closes_batch") & F.col("batch_id").isin(last_batches)).select("message_id")
+        return sorted({stop for (stop,) in closing.union(outline.agg(F.max("message_id"))).dropna().collect()})
+
+    def _serve_planned(self, messages: DataFrame) -> None:
+        for after, up_to in pairwise(self._replayed.get()):
+            # An announcement carries the id of the request that caused it, which ended the step before.
+            announcements = self.bus.read(self.topics.control).where(F.col("message_id") == after)
+            step = messages.where(in_range("message_id", after, up_to)).unionByName(announcements)
+            self.serving.process_once(step, str(up_to))
+            self.retraining.drain(self._control())
+
     def _control(self) -> DataFrame:
         return self.bus.subscribe([self.topics.control])
 

@@ -3,13 +3,19 @@
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import Any, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from freshet.operators.messages import BATCH_SIZE, with_count_batches
-from freshet.sources.locations import FolderSeries, Location
+from freshet.operators.ordering import number_rows
+from freshet.sources.locations import Entry, FolderSeries, Location
+from freshet.sources.tables import AppendTable
+
+ROWS_PER_RANGE = 50_000_000
 
 
 class StreamJob(ABC):
@@ -42,11 +48,40 @@ class StreamJob(ABC):
         self._writer(stream).trigger(availableNow=True).start().awaitTermination()
         return self
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        # The id keeps apart the loads of jobs that write to the same table or topic.
+    def drain_in_order(self, stream: DataFrame, key: str, rows_per_range: int = ROWS_PER_RANGE) -> Self:
+        """Like :meth:`drain`, for a job that follows the unique integer ``key`` and a stream that does not.
+
+        What has arrived is first landed as it comes, and then processed in ascending ranges of the key. Both happen
+        in bounded steps, and a failure repeats only its own. Rows that arrive later are left to the next run.
+        """
+        drained = FolderSeries(self.folder / "drained")
+        is_current = False
+        while not is_current:
+            backlog = _Backlog(self.folder, drained.count() + 1, stream, key)
+            is_current = not backlog.is_sealed()
+            if is_current:
+                backlog.drain(stream).seal(rows_per_range)
+            for after, up_to in backlog.ranges():
+                self.process_once(backlog.rows.read().where(in_range(key, after, up_to)), f"{backlog.number}-{up_to}")
+            drained.add(lambda _: None)
+        return self
+
+    def process_once(self, batch: DataFrame, name: str) -> None:
+        """Act on stored rows as on a micro-batch, unless the step of this name has been completed."""
+
+        def complete(_: Entry) -> None:
+            self.process(batch, f"{self._job_id()}-step-{name}")
+
+        FolderSeries(self.folder / "completed").add(complete, f"step-{name}")
+
+    def _job_id(self) -> str:
+        """Keeps apart the loads of jobs that write to the same table or topic."""
         identity = self.folder / "job_id.json"
         identity.write_once(lambda pending: pending.write_json(uuid.uuid4().hex[:12]))
-        job_id = identity.read_json()
+        return identity.read_json()
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        job_id = self._job_id()
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
@@ -55,6 +90,38 @@ class StreamJob(ABC):
         )
 
 
+class _Backlog(StreamJob):
+    """The rows that one ordered run has landed. All runs of a job share a checkpoint, so each row lands once."""
+
+    def __init__(self, job_folder: Location, number: int, stream: DataFrame, key: str):
+        super().__init__(job_folder / "backlog")
+        self.number, self.key = number, key
+        self.rows = AppendTable(self.folder / number / "rows", stream.schema)
+        self._range_ends = self.folder / number / "range_ends.json"
+
+    def process(self, batch: DataFrame, load: str) -> None:
+        # Sorted files let the scan of one range skip the pages of all others.
+        self.rows.append(batch.sortWithinPartitions(self.key), load)
+
+    def is_sealed(self) -> bool:
+        return self._range_ends.exists()
+
+    def seal(self, rows_per_range: int) -> None:
+        """Fix the ranges, so that a retry meets the same ones."""
+        keys, total = number_rows(self.rows.read().select(self.key), [self.key])
+        last_rows = keys.where(f"(position + 1) % {rows_per_range:d} = 0 or position + 1 = {total}")
+        ends = sorted({row[self.key] for row in last_rows.collect()})
+        self._range_ends.write_once(lambda pending: pending.write_json(ends))
+
+    def ranges(self) -> list[tuple[int | None, int]]:
+        return list(pairwise([None, *self._range_ends.read_json()]))
+
+
+def in_range(key: str, after: int | None, up_to: int) -> Column:
+    """Whether a key is at most ``up_to`` and, if that is given, greater than ``after``."""
+    return F.col(key) <= up_to if after is None else F.col(key).between(after + 1, up_to)
+
+
 class CarriedValue:
     """A small JSON value that each load hands on to the next."""
 
@@ -91,3 +158,6 @@ class BatchCounter:
 
     def full_batches(self) -> int:
         return self._total.get() // self.size
+
+    def n_waiting(self) -> int:
+        return self._total.get() % self.size

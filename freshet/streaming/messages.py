@@ -21,8 +21,8 @@ from freshet.operators.messages import (
 )
 from freshet.sources.locations import Location
 from freshet.sources.tables import AppendTable
-from freshet.sources.topics import MessageBus, outgoing
-from freshet.streaming.job import BatchCounter, StreamJob
+from freshet.sources.topics import MessageBus, number_records, outgoing
+from freshet.streaming.job import BatchCounter, CarriedValue, StreamJob
 
 
 class MessageJob(StreamJob):
@@ -34,6 +34,7 @@ class MessageJob(StreamJob):
         super().__init__(folder)
         self.topics = topics
         self.rejects = AppendTable(folder / "rejects", f"{schemas.MESSAGES}, reason string")
+        self._next_id = CarriedValue(folder / "next_id", 0)
 
     @abstractmethod
     def handle(self, decoded: DataFrame, load: str) -> None:
@@ -41,11 +42,18 @@ class MessageJob(StreamJob):
 
     def process(self, batch: DataFrame, load: str) -> None:
         is_reject = F.col("reason").isNotNull()
-        messages = decode_messages(spread(batch, "message_id"), self.topics).drop(*self.unused_columns)
+        identified = spread(batch, "message_id") if "message_id" in batch.columns else self._with_ids(batch, load)
+        messages = decode_messages(identified, self.topics).drop(*self.unused_columns)
         with cached(messages.withColumn("payload", F.when(is_reject, F.col("payload")))) as decoded:
             self.rejects.append(decoded.where(is_reject), load)
             self.handle(decoded, load)
 
+    def _with_ids(self, kafka_messages: DataFrame, load: str) -> DataFrame:
+        first_id = self._next_id.get(before=load)
+        messages, count = number_records(kafka_messages, first_id)
+        self._next_id.set(first_id + count, load)
+        return messages
+
 
 class MessageDecoding(MessageJob):
     """Appends every JSON object on the subscribed topics to ``messages``, with one typed column per known key."""

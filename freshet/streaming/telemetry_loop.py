@@ -26,7 +26,7 @@ from freshet.sources.topics import MessageBus, MessageLog, single_message
 from freshet.streaming.bursts import BurstTracker
 from freshet.streaming.evaluation import TrainedModelEvaluation
 from freshet.streaming.feed import FeedLanding
-from freshet.streaming.job import StreamJob
+from freshet.streaming.job import CarriedValue, StreamJob
 
 logger = logging.getLogger(__name__)
 
@@ -34,25 +34,31 @@ ANNOUNCEMENT_TOPIC = "telemetry_models"
 
 
 class FeedIngestion(BurstTracker):
-    """Lands the feed and tracks its bursts. Lines are stored first, so a visible burst has all its lines."""
+    """Lands the feed and tracks its bursts.
+
+    Lines are stored first, so a visible burst has all its lines, and under the number of their load of bursts.
+    """
 
     def __init__(self, folder: Location, gap: timedelta = IDLE_GAP):
         super().__init__(folder, gap)
         self.landing = FeedLanding(folder)
 
     def add_datagrams(self, batch: DataFrame, load: str) -> None:
-        self.landing.process(batch, load)
+        self.landing.process(batch, f"load-{self.bursts.load_number(load)}")
         super().add_datagrams(batch, load)
 
-    def closed_lines(self, as_of: int) -> DataFrame:
-        """The data lines of the bursts that were closed after a given load of the bursts table."""
-        return self.in_closed_bursts(self.landing.lines.read(self.bursts.loads(as_of)), as_of)
+    def lines(self, first_load: int, last_load: int) -> DataFrame:
+        """The data lines that came with a range of loads of the bursts table, each with its ``load_no``."""
+        lines = self.landing.lines.read(f"load-{number}" for number in range(first_load, last_load + 1))
+        number = F.regexp_extract("_metadata.file_path", r"/load-(\d+)/[^/]+$", 1) if lines.inputFiles() else F.lit(0)
+        return lines.withColumn(LOAD_NUMBER, number.cast("long"))
 
 
 class RollingRetraining(StreamJob):
     """Retrains on the ``n_units`` largest unit ids whenever bursts have closed. Waiting bursts share one training.
 
-    Open bursts are left out, because a unit's last row so far would be mistaken for its failure.
+    Open bursts are left out, because a unit's last row so far would be mistaken for its failure. Once the set is full
+    its lowest id only rises, so loads that hold only lower units are never opened again.
     """
 
     def __init__(
@@ -67,6 +73,7 @@ class RollingRetraining(StreamJob):
         super().__init__(folder)
         self.trainer, self.n_units, self.stored_telemetry = trainer, n_units, stored_telemetry
         self.ingestion, self.bus = ingestion, bus
+        self._first_load = CarriedValue(folder / "first_load", 1)
 
     def bootstrap(self) -> None:
         """Publish version 1 from the smallest unit ids of the stored telemetry, once."""
@@ -91,13 +98,14 @@ class RollingRetraining(StreamJob):
 
     def _training_set(self, as_of: int) -> DataFrame:
         initial = pack_readings(first_units(self.stored_telemetry, self.n_units))
-        fed = self.ingestion.closed_lines(as_of).select(*initial.columns, "datagram_id")
-        history = fed.unionByName(initial, allowMissingColumns=True)
-
-        # Once the set is full its lowest id only rises, so the scans can skip every unit below it.
         previous = self.trainer.training_data()
-        if previous.get("n_units", 0) >= self.n_units:
-            history = history.where(F.col("unit_id") >= previous["lowest_unit"])
+        is_full = previous.get("n_units", 0) >= self.n_units
+        in_reach = F.col("unit_id") >= previous["lowest_unit"] if is_full else F.lit(True)
+        lines = self.ingestion.lines(self._first_load.get(), as_of).where(in_reach)
+        self._first_load.set(lines.agg(F.min(LOAD_NUMBER)).first()[0] or as_of, f"bursts-{as_of}")
+
+        fed = self.ingestion.in_closed_bursts(lines, as_of).select(*initial.columns, "datagram_id")
+        history = fed.unionByName(initial.where(in_reach), allowMissingColumns=True)
         return unpack_readings(keep_latest(latest_units(history, self.n_units), ROW_KEY, ["datagram_id"]))
 
     def _announce(self, version: Entry) -> None:

@@ -29,6 +29,10 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, collected), key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
 

@@ -36,12 +36,18 @@ def folder(spark, tmp_path):
     return Location(spark, str(tmp_path))
 
 
+def _tables(spark, name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return DataFolder(spark, str(Path(os.environ["TEST_DATA_DIR"], name)))
+
+
 @pytest.fixture(scope="session")
 def tiny(spark):
-    return DataFolder(spark, str(Path(os.environ["TEST_DATA_DIR"], "sf0.001")))
+    return _tables(spark, "sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small(spark):
     """Large enough that a trained model's quality can be told from chance."""
-    return DataFolder(spark, str(Path(os.environ["TEST_DATA_DIR"], "sf0.01")))
+    return _tables(spark, "sf0.01")

@@ -43,7 +43,6 @@ def test_codes_follow_first_appearance_whatever_the_dictionary_size(spark, max_b
     new = frame(spark, "k int, v string, w string", [(k, value, "w") for k, value in enumerate([*codes, "new"])])
     expected = [(code, code, 0, []) for code in codes.values()] + [(len(codes), len(codes), 0, ["v"])]
     assert rows_of(vocabulary.encode(new, max_broadcast_bytes)) == expected
-    assert vocabulary.most_frequent_codes(2) == {"v": [codes["hot"], 0], "w": [0]}
 
 
 def test_a_loaded_preprocessor_rejects_unseen_values_by_column(spark, folder):

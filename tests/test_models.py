@@ -8,6 +8,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from freshet import schemas
+from freshet.jobs.census import build_training_rows
 from freshet.jobs.income_training import IncomeTrainer
 from freshet.jobs.sequence_training import SequenceTrainer
 from freshet.jobs.version_studies import compare_models, evaluate_versions, prediction_trace
@@ -19,6 +20,7 @@ from freshet.models.networks import network
 from freshet.models.registry import ModelRegistry, UnknownModelError
 from freshet.models.search_space import Uniform, draw_configurations
 from freshet.models.sequence import FailureClassifier, RemainingLifeRegressor, pooled_windows
+from freshet.sources.fingerprints import ReusedIdError
 from tests.builders import constant_digit_model, frame, model_row, pixels_of, rows_of, wearing_unit
 
 WINDOWS = "seq array<array<float>>, rul bigint, label int"
@@ -160,8 +162,45 @@ def test_cross_validation_stops_early_and_refits_the_winner(spark, folder):
     assert len(scores) == 1200 and set(scores.trial[scores.is_best]) == {losses.idxmin()}
     assert search.best.metrics["log_loss"] == pytest.approx(losses.min()) and search.best.metrics["f1"] > 0.65
     assert len(search.best.curve) == search.best.best_round + 20
+    recorded = trainer.registry.runs().where("curves.mean_log_loss is not null")
+    for run in recorded.collect():
+        curve = run.curves["mean_log_loss"]
+        assert curve[int(run.metrics["best_round"]) - 1] == min(curve) == pytest.approx(run.metrics["log_loss"])
 
     assert trainer.settings(3) == replace(search.best.settings, max_rounds=search.best.best_round)
     assert trainer.load(3).trees.getNumTrees == search.best.best_round
     assert " in {" in trainer.load(3).trees.toDebugString
-    assert rows_of(trainer.registry.runs(), "curves.mean_log_loss") == sorted((t.curve,) for t in search.trials)
+    assert rows_of(recorded, "curves.mean_log_loss") == sorted((trial.curve,) for trial in search.trials)
+    released = trainer.registry.run_of(trainer.registry.version("income_model"))
+    assert list(released.curves.values()) == [trial.curve for trial in search.trials]
+    assert trainer.tune(rows, model_id=3, n_trials=2, n_folds=2, space=space) is None
+
+
+def people(spark, count, occupation, label):
+    columns = "id as row_id", "'e' as education", f"string({occupation}) as occupation", "'n' as native_country"
+    return spark.range(count).selectExpr(*columns, f"int({label}) as income_label")
+
+
+def test_trees_tell_apart_even_the_rarest_categories(spark, folder):
+    rows = people(spark, 2400, "if(id < 2000, id % 40, 100 + id % 40)", "id >= 2000 and id % 2 = 0")
+    trainer = IncomeTrainer(folder)
+    trainer.train(rows, settings=TreeSettings(max_rounds=2, max_leaves=31))
+    assert trainer.score(rows, ["income_label"]).where("prediction != income_label").isEmpty()
+    assert trainer.load().trees.getMaxDepth() == 5
+
+
+def test_a_model_id_is_a_retry_with_the_same_inputs_and_an_error_with_others(spark, folder):
+    rows, settings, trainer = people(spark, 10, "id", "id < 5"), TreeSettings(max_rounds=1), IncomeTrainer(folder)
+    for same_rows in (rows, rows.repartition(3)):
+        trainer.train(same_rows, settings=settings)
+    for other_work in (lambda: trainer.train(rows.limit(9), settings=settings), lambda: trainer.tune(rows, n_trials=1)):
+        with pytest.raises(ReusedIdError):
+            other_work()
+    assert rows_of(trainer.registry.versions(), "model_version", "stage") == [(1, "Production")]
+
+
+def test_a_preprocessor_id_is_not_reused_for_other_rows(tiny, folder):
+    base, updates = tiny.table("census"), tiny.table("census_updates")
+    assert rows_of(build_training_rows(base, folder)) == rows_of(build_training_rows(base, folder))
+    with pytest.raises(ReusedIdError):
+        build_training_rows(base, folder, updates)

@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from freshet.operators.ordering import fill_forward, keep_latest, number_rows, number_runs, top_per_group
 from freshet.operators.rolling_sets import running_largest_units
-from tests.builders import frame, rows_of
+from tests.builders import frame, plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_blocks")
 few_examples = settings(max_examples=5, deadline=None, database=None, suppress_health_check=list(HealthCheck))
@@ -94,3 +95,4 @@ def test_running_largest_units_equal_a_replay(spark, steps_per_block):
         largest = sorted({unit for _, unit, _ in so_far})[-3:]
         expected[step] = [(unit, sum(n for _, other, n in so_far if other == unit)) for unit in largest]
     assert {row.step: sorted(map(tuple, row.units)) for row in result.collect()} == expected
+    assert not re.search("Python|Arrow|Pandas", plan_of(result))

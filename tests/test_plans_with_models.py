@@ -2,27 +2,32 @@
 
 import json
 import math
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from freshet.cli import main
 from freshet.jobs.census import labelled
-from freshet.plans import census, feed, fleet_training, images, serving, wine
+from freshet.plans import census, feed, fleet_training, images, lifecycles, serving, wine
 from freshet.plans.feed_sql import LAND_TELEMETRY_STREAM
-from freshet.plans.fleet_sql import UNIT_LIFETIMES
+from freshet.plans.fleet_sql import BUILD_ALL_TEST_SEQUENCES, UNIT_LIFETIMES
 from freshet.plans.images_sql import IMAGES
-from freshet.plans.serving_sql import APPEND_TRAINING_IMAGES_STREAM, ROUTE_MESSAGES
+from freshet.plans.serving_sql import ACTIVE_MODEL_VERSION, APPEND_TRAINING_IMAGES_STREAM, ROUTE_MESSAGES
 from freshet.plans.wine_sql import READ_WINE_CSV
 from freshet.schemas import WINE_FEATURES
 from tests.sql_comparison import assert_same_rows, run_sql
 
 
-def f1_gain_over_always_predicting_one(scored: pd.DataFrame) -> float:
+def f1_score(scored: pd.DataFrame) -> float:
     is_true, is_predicted = scored.income_label == 1, scored.probability > 0.5
-    f1 = 2 * (is_true & is_predicted).sum() / (is_true.sum() + is_predicted.sum())
-    return f1 - 2 * is_true.sum() / (is_true.sum() + len(scored))
+    return 2 * (is_true & is_predicted).sum() / (is_true.sum() + is_predicted.sum())
+
+
+def f1_gain_over_always_predicting_one(scored: pd.DataFrame) -> float:
+    return f1_score(scored) - f1_score(scored.assign(probability=1))
 
 
 def error_relative_to_the_best_constant(scored: pd.DataFrame) -> float:
@@ -78,11 +83,11 @@ def test_the_closest_regressor_wins_the_remaining_life_search(spark, tiny):
     assert error_relative_to_the_best_constant(scored[scored.is_best]) < 1
 
 
-def test_the_most_accurate_network_wins_the_failure_search(spark, tiny):
-    scored = fleet_training.tune_failure_classifier(spark, tiny.path).toPandas()
+def test_the_most_accurate_network_wins_the_failure_search(spark, small):
+    scored = fleet_training.tune_failure_classifier(spark, small.path).toPandas()
     accuracies = (scored.prediction == scored.label).groupby(scored.trial).mean()
-    assert list(accuracies.index) == [0, 1, 2, 3, 4] and accuracies.max() > 0.8
-    assert set(scored.trial[scored.is_best]) == {accuracies.idxmax()}
+    assert list(accuracies.index) == [0, 1, 2, 3, 4] and set(scored.trial[scored.is_best]) == {accuracies.idxmax()}
+    assert error_relative_to_the_best_constant(scored[scored.is_best]) < 0.5
 
 
 def test_the_image_classifier_reads_unseen_digits(spark, small):
@@ -129,12 +134,90 @@ def test_served_income_predictions_beat_always_predicting_high_income(spark, sma
     assert f1_gain_over_always_predicting_one(scored) >= 0.1
 
 
-@pytest.mark.parametrize("query", [census.census_tune_by_log_loss, census.census_tune_by_f1])
-def test_tuning_scores_every_row_out_of_its_fold(spark, tiny, query):
-    scored = query(spark, tiny.path, n_trials=1).toArrow()
-    folds = census.census_stratified_folds(spark, tiny.path).toArrow()
-    assert_same_rows(scored.select(folds.column_names), folds)
-    assert f1_gain_over_always_predicting_one(scored.to_pandas()) > 0
+def log_loss(scored: pd.DataFrame) -> float:
+    return -np.log(scored.probability.where(scored.income_label == 1, 1 - scored.probability)).mean()
+
+
+@pytest.mark.parametrize(
+    ("query", "loss"),
+    [(census.census_tune_by_log_loss, log_loss), (census.census_tune_by_f1, lambda scored: -f1_score(scored))],
+)
+def test_the_best_of_three_trials_wins_and_beats_always_predicting_high_income(spark, small, query, loss):
+    result = query(spark, small.path).toArrow()
+    folds = census.census_stratified_folds(spark, small.path).toArrow()
+    assert_same_rows(result.select(folds.column_names), pa.concat_tables([folds] * 3))
+    scored = result.to_pandas()
+    losses = scored.groupby(["trial", "fold"])[["income_label", "probability"]].apply(loss).groupby("trial").mean()
+    assert set(scored.trial[scored.is_best]) == {losses.idxmin()}
+    assert f1_gain_over_always_predicting_one(scored[scored.is_best]) >= 0.1
+
+
+def test_both_released_income_models_score_from_the_registry(spark, small, folder):
+    for _ in range(2):
+        scored = lifecycles.income_model_releases(spark, small.path, folder.path, n_trials=1).toPandas()
+    n_rows = labelled(small.table("census")).count()
+    recorded = set(zip(scored.model_version, scored.stage, scored.n_training))
+    assert recorded == {(1, "Archived", n_rows), (2, "Production", n_rows)} and scored.run_id.nunique() == 2
+    assert all(f1_gain_over_always_predicting_one(rows) >= 0.1 for _, rows in scored.groupby("model_version"))
+
+
+def weekly_histories(folder: str, n_units: int):
+    """For run 0 and then each week: the keys that it brings, all keys so far, and the windows to train on."""
+    first = f"SELECT DISTINCT unit_id, cycle FROM telemetry QUALIFY dense_rank() OVER (ORDER BY unit_id) <= {n_units}"
+    lines = run_sql(LAND_TELEMETRY_STREAM, folder).to_pandas()
+    weeks = [week[["unit_id", "cycle"]] for _, week in lines.groupby(lines.sent_at.dt.strftime("%G-%V"))]
+    history = None
+    for keys in [run_sql(first, folder).to_pandas(), *weeks]:
+        history = pd.concat([history, keys]).drop_duplicates().sort_values(["unit_id", "cycle"], ignore_index=True)
+        yield keys.drop_duplicates(), history, (history.groupby("unit_id").size().tail(n_units) - 25).clip(0).sum()
+
+
+def test_each_week_is_scored_by_the_model_of_the_week_before(spark, small):
+    scored = lifecycles.rul_scheduled_runs(spark, small.path).toPandas()
+    expected = []
+    for run_no, ((*_, n_windows), (keys, history, _)) in enumerate(pairwise(weekly_histories(small.path, 35)), 1):
+        cycles = history.groupby("unit_id").cycle
+        rows = history.assign(rul=cycles.transform("max") - history.cycle)[cycles.cumcount() >= 25].merge(keys)
+        expected += [[run_no, *row, run_no, n_windows] for row in rows.to_numpy().tolist()]
+    assert sorted(scored.drop(columns="predicted_rul").to_numpy().tolist()) == expected
+    assert error_relative_to_the_best_constant(scored) <= 0.8
+
+
+def test_every_weekly_classifier_is_studied_once(spark, small, folder, tmp_path):
+    cells = lifecycles.trained_failure_version_study(spark, small.path, folder.path).toPandas()
+    versions = cells.groupby("model_version")
+    assert list(versions.n_windows.first()) == [n_windows for *_, n_windows in weekly_histories(small.path, 100)]
+    right = cells[cells.true_class == cells.predicted_class].groupby("model_version").n.sum() / versions.n.sum()
+    assert set(versions.size()) == {4} and list(versions.accuracy.first()) == pytest.approx(list(right))
+    assert cells.mean_accuracy.unique() == pytest.approx([right.mean()])
+    assert 1 - right.mean() <= 2 / 3 * cells.support.min() / versions.n.sum().max()
+
+    output = str(tmp_path / "again")
+    options = ["--job-folder", folder.path, "--set", "last=2", "--output", output]
+    main(["run", "study_failure_versions", small.path, *options])
+    assert sorted(pd.read_parquet(output).model_version) == [1] * 4 + [2] * 4
+
+
+def test_each_level_of_packet_loss_trains_on_its_own_units(spark, small):
+    scored = lifecycles.trained_rul_loss_study(spark, small.path).toPandas()
+    windows = run_sql(f"SELECT unit_id, cycle, rul FROM ({BUILD_ALL_TEST_SEQUENCES}) ORDER BY ALL", small.path)
+    units = run_sql(UNIT_LIFETIMES, small.path).to_pandas()
+    lost = 100 * (units.last_cycle - units.n_cycles) / units.last_cycle
+    n_windows = units.n_windows.groupby(lost.map(lambda x: min((0, 15, 25, 50), key=lambda at: abs(at - x)))).sum()
+    assert set(zip(scored.loss_level, scored.n_windows)) == set(n_windows[n_windows >= 2].items())
+    for level, rows in scored.sort_values(["unit_id", "cycle"]).groupby("loss_level"):
+        np.testing.assert_array_equal(rows[windows.column_names], windows.to_pandas())
+        assert rows.mae.unique() == pytest.approx([(rows.predicted_rul - rows.rul).abs().mean()])
+        assert n_windows[level] < 1000 or error_relative_to_the_best_constant(rows) <= 0.8
+
+
+def test_every_model_of_the_feedback_loop_takes_over_at_a_batch_end(spark, small, folder):
+    for _ in range(2):
+        served = serving.image_feedback_loop(spark, small.path, 2, folder.path).toPandas()
+    assert sorted(served.message_id) == sorted(run_sql(ACTIVE_MODEL_VERSION, small.path)["message_id"].to_pylist())
+    assert set(served.groupby("batch_id").model_version.nunique()) == {1}
+    accuracy = (served.prediction == served.label).groupby(served.model_version).mean()
+    assert list(accuracy.index) == [1, 2, 3] and min(accuracy[2], accuracy[3]) > accuracy[1]
 
 
 def test_estimated_feed_counts_are_close_to_the_exact_ones(spark, tiny):
@@ -145,10 +228,14 @@ def test_estimated_feed_counts_are_close_to_the_exact_ones(spark, tiny):
     np.testing.assert_allclose(estimated.iloc[:, 1:], run_sql(exact, tiny.path).to_pandas().iloc[:, 1:], rtol=0.05)
 
 
-def test_wall_clock_bursts_hold_every_datagram_but_the_markers(spark, tiny):
-    sizes = "SELECT source, count(*) AS n_datagrams FROM telemetry_feed WHERE payload IS DISTINCT FROM 'complete'"
-    bursts = feed.wall_clock_bursts(spark, tiny.path).select("source", "n_datagrams")
-    assert_same_rows(bursts.toArrow(), run_sql(f"{sizes} GROUP BY source", tiny.path))
+def test_wall_clock_bursts_of_a_stored_feed_are_its_stretches_between_markers(spark, tiny):
+    stretches = """
+        SELECT source, min(datagram_id) AS first_datagram_id, count(*) AS n_datagrams
+        FROM (SELECT *, count(*) FILTER (payload = 'complete') OVER (PARTITION BY source ORDER BY datagram_id) AS n
+              FROM telemetry_feed)
+        WHERE payload IS DISTINCT FROM 'complete' GROUP BY source, n"""
+    bursts = feed.wall_clock_bursts(spark, tiny.path).select("source", "first_datagram_id", "n_datagrams")
+    assert_same_rows(bursts.toArrow(), run_sql(stretches, tiny.path))
 
 
 def test_published_requests_decode_to_the_later_images_under_stable_ids(spark, tiny):

@@ -10,8 +10,8 @@ from freshet.models.registry import ModelRegistry, Run, UnknownModelError
 from freshet.session import shared_folder
 from freshet.sources.locations import FolderSeries, Location
 from freshet.sources.tables import AppendTable, KeyedTable
-from freshet.sources.topics import MessageLog, from_kafka_records, single_message, to_kafka_records
-from tests.builders import at, frame, rows_of
+from freshet.sources.topics import MessageLog, from_kafka_records, number_records, single_message, to_kafka_records
+from tests.builders import at, frame, plan_of, rows_of
 
 
 def fake_session(master, settings):
@@ -57,6 +57,15 @@ def test_a_failed_write_leaves_nothing_visible(folder):
     assert (entry.number, entry.location.children()) == (1, ["whole.json"])
 
 
+def test_a_series_finds_old_and_new_entries_without_listing_them(folder, monkeypatch):
+    monkeypatch.delattr(Location, "children")
+    series = FolderSeries(folder)
+    for number in range(1, 20):
+        assert series.add(lambda _: None, f"load-{number}").number == series.count() == number
+    assert [series.add(pytest.fail, f"load-{number}").number for number in (1, 8, 19)] == [1, 8, 19]
+    assert series.find("other") is None and series.latest().name == "load-19"
+
+
 def test_a_repeated_load_is_appended_once(spark, folder):
     table = AppendTable(folder, "id bigint")
     assert table.read().isEmpty()
@@ -78,6 +87,27 @@ def test_keyed_tables_upsert_delete_and_look_back(spark, folder, compact_every):
     assert rows_of(table.look_up(frame(spark, "k int", [(2,), (2,), (3,), (9,)]))) == [(2, "b")]
 
 
+def test_reading_a_keyed_table_shuffles_only_the_changed_keys(spark, folder):
+    schema = "k int, rank int"
+    table = KeyedTable(folder, schema, ["k"], precedence=["rank"])
+    table.start_from(frame(spark, schema, [(1, 5), (1, 4), (2, 5), (3, 5), (None, 5)]))
+    assert "Exchange" not in plan_of(table.read())
+    table.merge(frame(spark, schema, [(1, 0), (2, 9), (None, 9)]), "load")
+    assert rows_of(table.read()) == [(None, 9), (1, 5), (2, 9), (3, 5)]
+    untouched, _, contested = plan_of(table.read()).partition("Exchange hashpartitioning")
+    assert "LeftAnti" in untouched and "LeftSemi" in contested and "hashpartitioning" not in contested
+
+
+def test_a_look_up_opens_only_the_buckets_of_its_keys(spark, folder):
+    table = KeyedTable(folder, "id bigint, v int", ["id"], compact_every=2, bucket=F.col("id") % 5)
+    for number in range(3):
+        table.merge(spark.range(20).withColumn("v", F.lit(number)), f"load-{number}")
+    found = table.look_up(spark.range(7, 8))
+    assert rows_of(found) == [(7, 2)]
+    assert [Path(path).parent.name for path in found.inputFiles()] == ["key_bucket=2"] * 2
+    assert table.look_up(spark.range(0)).isEmpty()
+
+
 def test_a_filter_on_a_time_in_the_key_can_skip_stored_files(spark, folder):
     table = KeyedTable(folder, "t timestamp, v int", ["t"])
     stored = table.merge(frame(spark, "t timestamp, v int", [(at(0), 1)]).coalesce(1), "load")
@@ -112,12 +142,13 @@ def test_a_message_log_keeps_topics_apart_and_sends_a_load_once(spark, folder):
     assert rows_of(log.read("a"), "message_id", "payload") == [(7, "to a")]
 
 
-def test_kafka_records_become_messages_in_time_order(spark):
+def test_kafka_records_follow_their_offsets_and_otherwise_their_times(spark):
     record = to_kafka_records("a", single_message(spark, 7, F.lit("é"))).first()
     assert (record.topic, record.key, record.value) == ("a", b"7", "é".encode())
 
-    places = [("a", 0, 5, at(0)), ("a", 0, 6, at(0)), ("a", 255, 0, at(0)), ("b", 0, 5, at(0)), ("a", 0, 7, at(0.001))]
+    places = [("a", 0, 5, at(0)), ("a", 999, 0, at(0)), ("c", 0, 2**14 - 1, at(5)), ("c", 0, 2**14, at(-9))]
+    places += [("b", 0, 2**40, at(6)), ("a", 0, 6, at(7))]
     schema = "topic string, partition int, offset bigint, timestamp timestamp, value binary"
-    records = frame(spark, schema, [(*place, f"é{rank}".encode()) for rank, place in enumerate(places)])
-    by_id = dict(rows_of(from_kafka_records(records, ["a", "b"]), "message_id", "payload"))
-    assert list(by_id.values()) == [f"é{rank}" for rank in range(5)]
+    records = frame(spark, schema, [(*place, f"é{rank}".encode()) for rank, place in enumerate(places)][::-1])
+    messages, count = number_records(from_kafka_records(records), first_id=10)
+    assert rows_of(messages, "message_id", "payload") == [(10 + rank, f"é{rank}") for rank in range(6)] and count == 6

@@ -9,12 +9,13 @@ from pyspark.errors import StreamingQueryException
 
 from freshet import schemas
 from freshet.models.dense import load_dense_model
-from freshet.models.sequence import FailureClassifier
+from freshet.models.sequence import FailureClassifier, RemainingLifeRegressor
 from freshet.operators.feed import find_bursts
 from freshet.operators.scaling import Range, RangeScaler
 from freshet.streaming.bursts import BurstTracker, WallClockBursts
 from freshet.streaming.evaluation import ImportedModelEvaluation
 from freshet.streaming.feed import DeliveryCounts, FeedLanding, HistoryUpsert, LiveUnitScoring
+from freshet.streaming.scheduled import ScheduledScoring
 from freshet.streaming.telemetry_loop import ANNOUNCEMENT_TOPIC, TelemetryLoop
 from tests.builders import (
     Inbox,
@@ -121,7 +122,16 @@ def test_real_silence_closes_a_burst_although_nothing_follows(folder, inbox):
     started = time.monotonic()
     job = WallClockBursts(folder, timedelta(seconds=2)).drain(inbox.deliver(feed))
     assert time.monotonic() - started >= 2
-    assert rows_of(job.bursts.read()) == [("a", 1, 2, 2, "silence"), ("b", 3, 3, 1, "marker")]
+    assert rows_of(job.closed_bursts()) == [("a", 1, 2, 2, "silence"), ("b", 3, 3, 1, "marker")]
+
+
+def test_every_marker_of_a_trigger_closes_a_burst_even_one_begun_before_a_crash(folder, inbox):
+    with pytest.raises(StreamingQueryException):
+        crashing_after_its_work(WallClockBursts(folder, timedelta(minutes=5))).drain(inbox.deliver([datagram(1)]))
+    payloads = ["x", "complete", "complete", "x", "x", "complete", "x"]
+    job = WallClockBursts(folder, timedelta(seconds=1)).drain(inbox.deliver(list(map(datagram, range(2, 9), payloads))))
+    expected = [("a", 1, 2, 2, "marker"), ("a", 5, 6, 2, "marker"), ("a", 8, 8, 1, "silence")]
+    assert rows_of(job.closed_bursts()) == expected
 
 
 def test_each_published_version_is_evaluated_once(spark, folder):
@@ -179,3 +189,32 @@ def test_the_loop_retrains_on_closed_bursts_only_and_never_twice(spark, folder,
     assert len(trainer.snapshots.children()) == loop.bus.read(ANNOUNCEMENT_TOPIC).count() == 3
     accuracies = loop.evaluations[0].history.read().where("metric = 'accuracy'")
     assert rows_of(accuracies, "model_version", "value") == [(1, 1), (2, 1), (3, 1)]
+    assert rows_of(loop.evaluations[0].study.history.read(), "confusion") == [([[0, 0], [0, 1]],)] * 3
+
+
+def test_retraining_stops_opening_the_loads_whose_units_have_left_the_set(spark, folder, inbox):
+    loop = TelemetryLoop(folder, frame(spark, schemas.TELEMETRY, wearing_unit(1, 80)))
+    trainer, lines, opened = loop.add_model(FailureClassifier(iterations=2), "failure", 1), loop.ingestion.lines, []
+    loop.ingestion.lines = lambda *loads: opened.append(loads) or lines(*loads)
+    for unit in (2, 3, 4, 5):
+        loop.drain(inbox.deliver([*burst(unit, 70), datagram(1000 * unit + 99, "complete", 10 * unit)]), False)
+    assert opened[-1] == (2, 4) and trainer.training_data()["lowest_unit"] == 5
+
+
+def test_scheduled_runs_take_each_datagram_once_and_finish_a_failed_run(spark, folder):
+    def job():
+        return ScheduledScoring(folder, RemainingLifeRegressor(), "life", n_units=1)
+
+    job().bootstrap(frame(spark, schemas.TELEMETRY, wearing_unit(1, 40) + wearing_unit(9, 40)))
+    first_week = [*burst(3, 27), datagram(5000, "garbled")]
+    failing = job()
+    failing.scores.append = lambda *_: 1 / 0
+    with pytest.raises(ZeroDivisionError):
+        failing.run(frame(spark, schemas.FEED, first_week))
+    for _ in range(2):
+        job().run(frame(spark, schemas.FEED, [*first_week, datagram(7, data_line(3, 30)), *burst(4, 5)]))
+
+    scores = rows_of(job().scores.read().drop("predicted_rul"))
+    assert scores == [(1, 3, 26, 1, 1, 15), (1, 3, 27, 0, 1, 15), (2, 3, 30, 0, 2, 2)]
+    assert job().trainer.version().number == 2
+    assert rows_of(job().feed.rejects.read(), "datagram_id") == [(5000,)]

@@ -4,16 +4,31 @@ import json
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from freshet import schemas
 from freshet.jobs.census import fit_preprocessor
 from freshet.jobs.images import ImageTrainer
 from freshet.jobs.request_archive import archive_contents, archive_requests
-from freshet.operators.messages import Topics, decode_messages, first_answers, route
+from freshet.models.dense import load_dense_model
+from freshet.operators.messages import Topics, decode_messages, first_answers, route, timely_pairs
+from freshet.sources import data_folder
 from freshet.sources.topics import MessageLog
 from freshet.streaming.census import RESPONSE_TOPIC, RETRAIN_TOPIC, IncomeRetraining, IncomeScoring, RecordEncoding
-from freshet.streaming.image_loop import ImageFeedbackLoop, ImageRetraining, ImageServing, ImportedModels
-from freshet.streaming.messages import MessageDecoding, PredictionMatching, RetrainTriggers, TrainingImages
+from freshet.streaming.image_loop import (
+    ImageFeedbackLoop,
+    ImageRetraining,
+    ImageServing,
+    ImportedModels,
+    RequestScoring,
+)
+from freshet.streaming.messages import (
+    MessageDecoding,
+    PredictionMatching,
+    RequestCollection,
+    RetrainTriggers,
+    TrainingImages,
+)
 from tests.builders import (
     Inbox,
     announcement,
@@ -56,6 +71,10 @@ def test_messages_are_routed_by_their_top_level_keys(spark):
         ("digit_app", '{"prediction": null}', "response"),
         ("digit_app", '{"inner": {"prediction": 1}, "Prediction": "prediction"}', "request"),
         ("digit_app", '["prediction"]', "malformed"),
+        ("digit_app", '{"label":1}],"x":[1', "malformed"),
+        ("digit_app", '{"label":1}],"sealed":true} junk', "malformed"),
+        ("digit_app", '{"label":1}],"body":[{"label":2}', "malformed"),
+        ("digit_app", '{"label":1},{"seal":true}]} junk', "malformed"),
         ("digit_train", None, "malformed"),
         ("digit_train", '{"retrain": true, "training_completed": true}', "completed"),
         ("digit_train", '{"retrain": true, "training_completed": 1}', "retrain"),
@@ -93,6 +112,75 @@ def test_the_request_count_survives_restarts(folder, inbox, log):
     assert rows_of(log.read("digit_train"), "payload") == [(f'{{"retrain":true,"batch_id":{k}}}',) for k in (0, 1)]
 
 
+def test_shuffled_files_are_counted_in_id_order_through_small_steps_and_a_crash(spark, folder, log, monkeypatch):
+    monkeypatch.setattr(data_folder, "MAX_MICRO_BATCH_BYTES", 1)
+    stream = data_folder.DataFolder(spark, folder.path).stream("topic_messages")
+
+    def deliver(*files):
+        for ids in files:
+            rows = frame(spark, schemas.MESSAGES, map(request, ids)).coalesce(1)
+            rows.write.parquet((folder / "topic_messages.parquet").path, mode="append")
+
+    def triggers():
+        return RetrainTriggers(folder / "job", log, batch_size=2)
+
+    deliver([6, 1], [5, 0, 3], [4, 2])
+    with pytest.raises(RuntimeError, match="simulated"):
+        crashing_after_its_work(triggers()).drain_in_order(stream, "message_id", rows_per_range=3)
+    assert rows_of(triggers().batches()) == [(0, 2, 1), (1, 1, 2)]
+    deliver([8, 7])
+    for _ in range(2):
+        job = triggers().drain_in_order(stream, "message_id", rows_per_range=3)
+    assert rows_of(job.batches()) == [(0, 2, 1), (1, 2, 3), (2, 2, 5), (3, 2, 7), (4, 1, 8)]
+    assert log.read("digit_train").count() == 4
+
+
+def test_messages_without_ids_are_numbered_on_across_restarts(folder):
+    inbox = Inbox(folder, "topic string, partition int, offset bigint, sent_at timestamp, payload string")
+    for offsets in ([1, 0], [2]):
+        delivery = [("digit_train", 0, offset, at(-offset), f'{{"batch_id": {offset}}}') for offset in offsets]
+        job = MessageDecoding(folder).drain(inbox.deliver(delivery))
+    assert rows_of(job.messages.read(), "message_id", "batch_id") == [(0, 0), (1, 1), (2, 2)]
+
+
+def test_each_request_is_answered_once_through_a_crash(spark, folder, inbox, log):
+    model = load_dense_model(frame(spark, schemas.MODEL_VERSIONS, [constant_digit_model(4, 7)]), "digit_model")
+    stream = inbox.deliver([request(1), answer(2, "r1", 0)])
+    with pytest.raises(StreamingQueryException):
+        crashing_after_its_work(RequestScoring(folder, model, log)).drain(stream)
+    job = RequestScoring(folder, model, log).drain(inbox.deliver([request(3, request_id="r1")]))
+    assert rows_of(job.served.read()) == [(1, "r1", 4, 7), (3, "r1", 4, 7)]
+    assert rows_of(log.read("digit_app"), "payload") == [('{"request_id":"r1","prediction":7}',)] * 2
+
+
+def test_each_request_joins_the_training_images_once_through_a_crash(folder, inbox):
+    images = TrainingImages(folder / "images")
+    with pytest.raises(StreamingQueryException):
+        crashing_after_its_work(RequestCollection(folder, images)).drain(inbox.deliver([request(1, 5), request(2, 10)]))
+    RequestCollection(folder, images).drain(inbox.deliver([request(3, 6)]))
+    assert rows_of(images.read()) == [("request", 1, pixels_of(5), 5), ("request", 3, pixels_of(6), 6)]
+
+
+def test_an_infinite_pixel_does_not_reach_the_learner(spark, folder, inbox, log):
+    images, trainer = TrainingImages(folder / "images"), ImageTrainer(folder, "digits")
+    images.start_from(initial_images(spark, [0, 1] * 5))
+    *head, payload = request(1)
+    delivery = [(*head, payload.replace("1.0", "1e400", 1)), message(2, "digit_train", retrain=True)]
+    ImageRetraining(folder, trainer, images, log, n_trials=1).drain(inbox.deliver(delivery))
+    assert (images.read().count(), trainer.training_data()["n_samples"]) == (11, 10)
+    assert rows_of(trainer.predict(initial_images(spark, [0, 1])), "label", "prediction") == [(0, 0), (1, 1)]
+
+
+def test_the_pairs_of_one_id_in_one_instant_are_spread_over_tasks(spark):
+    probes = spark.range(41).selectExpr(
+        "id as message_id", "if(id < 40, 'probe', 'rare') as request_id", "timestamp_seconds(id div 40) as sent_at"
+    )
+    pairs = timely_pairs(probes.withColumn("label", F.lit(1)), probes.withColumn("prediction", F.lit(1)), tile_size=8)
+    found = pairs.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(found) == len(found.drop(columns="task").drop_duplicates()) == 40 * 40 + 1
+    assert found.task.value_counts().max() < len(found) / 2
+
+
 def test_pairs_are_found_once_whichever_side_comes_first(folder, inbox):
     first = [request(1, 1, "a", 599), answer(2, "b", 2, 700), answer(3, "a", 1, 599), request(4, 0, "z", 10**6)]
     second = [answer(5, "a", 9, 1199), answer(6, "a", 9, 1199.000001), answer(7, "a", 9, 598), request(8, 2, "b", 100)]
