@@ -1,5 +1,6 @@
 """Token ids of whole texts, from a ``tokenizers`` file, at a fraction of the cost of encoding them directly."""
 
+import string
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
@@ -15,7 +16,10 @@ from freshet.llm.words import WHITE_SPACE
 ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_BYTES = 64 * 2**20
 _WORDS_PER_CALL = 256
-_PROBE_WORDS = ("It's", " a", "  Test,", "\n\nof", " 12", " wörds.", " \n")
+_PROBE_WORDS = ("It's", " a", "  Test", ",", "\n\nof", " 12", " wörds", ".", " café", ".com", ".,'s", " \n")
+# In UTF-8 this byte starts À to ÿ, which are all letters but for the two signs that end in the bytes below it.
+_LATIN_LEAD = 0xC3
+_TIMES_AND_DIVIDE = b"\x97\xb7"
 
 
 class Tokens(NamedTuple):
@@ -35,7 +39,7 @@ class Vocabulary(NamedTuple):
 
     @classmethod
     def load(cls, path: str, end_id: int) -> "Vocabulary":
-        """Read a tokenizer file. Its tokens must never reach from a word into the white space after it."""
+        """Read a tokenizer file. No token may reach from a word into the white space, comma or full stop after it."""
         definition = Path(path).read_text(encoding="utf-8")
         tokenizer = Tokenizer.from_str(definition)
         whole, *parts = tokenizer.encode_batch(["".join(_PROBE_WORDS), *_PROBE_WORDS], add_special_tokens=False)
@@ -62,6 +66,7 @@ class WordEncoder:
         is_space = _is_among(data, WHITE_SPACE)
         is_edge = np.zeros(len(data) + 1, bool)
         is_edge[1:-1] = is_space[1:] & ~is_space[:-1]
+        is_edge[_marks_after_letters(data)] = True
         is_edge[text_offsets] = True
         edges = np.flatnonzero(is_edge)
 
@@ -102,5 +107,13 @@ class WordEncoder:
         return to_binary(np.fromiter(chain.from_iterable(singly), ID_TYPE), offsets_of(list(map(len, singly))))
 
 
+def _marks_after_letters(data: np.ndarray) -> np.ndarray:
+    """Where a comma or full stop follows a Latin letter. Cut off there, it does not make its word a new one."""
+    marks = 2 + np.flatnonzero(_is_among(data[2:], b",."))
+    before = data[marks - 1]
+    is_accented = (data[marks - 2] == _LATIN_LEAD) & ~_is_among(before, _TIMES_AND_DIVIDE)
+    return marks[_is_among(before, string.ascii_letters.encode()) | is_accented]
+
+
 def _is_among(data: np.ndarray, members: bytes) -> np.ndarray:
     return np.frombuffer(data.tobytes().translate(bytes(byte in members for byte in range(256))), bool)
