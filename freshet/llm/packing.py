@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from freshet.llm.batches import ranges, slices, to_binary
 from freshet.llm.documents import whole_text
-from freshet.llm.tokens import Tokens, Vocabulary, WordEncoder
+from freshet.llm.tokens import Tokens, Vocabulary, worker_encoder
 
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, "
@@ -71,9 +71,10 @@ def pack_documents(
     A null or empty text is the end id alone, and a long one spans as many sequences as it needs. Every row is packed:
     those without id come first, and those with equal ids follow the order of their texts. An empty table gives none.
     """
+    get_encoder = worker_encoder(docs.sparkSession, vocabulary)
 
     def pack_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, n_sequences = WordEncoder(vocabulary), 0
+        encoder, n_sequences = get_encoder(), 0
         for rows in slices(batches):
             tokens = encoder.encode(rows["text"])
             positions, penalties = costs.candidates(tokens, window)

@@ -1,6 +1,7 @@
 """Token ids of whole texts, from a ``tokenizers`` file, at a fraction of the cost of encoding them directly."""
 
 import string
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
@@ -8,6 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from freshet.llm.batches import from_binary, offsets_of, to_binary
@@ -49,11 +51,11 @@ class Vocabulary(NamedTuple):
 
 
 class WordEncoder:
-    """Sends each distinct word, with the white space before it, through the tokenizer once per task."""
+    """Sends each distinct word, with the white space before it, through the tokenizer once."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._end_id = vocabulary.end_id
+        self.end_id = vocabulary.end_id
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.binary())
         added = self._tokenizer.get_added_tokens_decoder().items()
@@ -76,7 +78,7 @@ class WordEncoder:
         inner = edges[1:-1]
         sentence_ends = word_offsets[1:-1][_is_among(data[inner - 1], b".!?") | _is_among(data[inner], b"\r\n")]
         return Tokens(
-            np.insert(ids, text_ends, self._end_id),
+            np.insert(ids, text_ends, self.end_id),
             np.append(0, text_ends) + np.arange(len(texts) + 1),
             sentence_ends + np.searchsorted(text_ends, sentence_ends, "right"),
         )
@@ -107,6 +109,23 @@ class WordEncoder:
         return to_binary(np.fromiter(chain.from_iterable(singly), ID_TYPE), offsets_of(list(map(len, singly))))
 
 
+def worker_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], WordEncoder]:
+    """A function that gives a task its Python worker's encoder, which knows the words of the tasks before it.
+
+    The encoder is kept with the broadcast tokenizer file, because a worker holds on to that from task to task. What it
+    remembers only saves time: a new worker gives the same ids.
+    """
+    shipped = spark.sparkContext.broadcast({"vocabulary": tuple(vocabulary)})
+
+    def encoder() -> WordEncoder:
+        held = shipped.value
+        if "encoder" not in held:
+            held["encoder"] = WordEncoder(Vocabulary(*held["vocabulary"]))
+        return held["encoder"]
+
+    return encoder
+
+
 def _marks_after_letters(data: np.ndarray) -> np.ndarray:
     """Where a comma or full stop follows a Latin letter. Cut off there, it does not make its word a new one."""
     marks = 2 + np.flatnonzero(_is_among(data[2:], b",."))

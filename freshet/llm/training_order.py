@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from freshet.llm.batches import offsets_of, ranges, slices, to_binary
 from freshet.llm.documents import whole_text
 from freshet.llm.hashing import scramble
-from freshet.llm.tokens import Vocabulary, WordEncoder
+from freshet.llm.tokens import Vocabulary, WordEncoder, worker_encoder
 from freshet.sources.locations import Location
 from freshet.sources.tables import write_table
 
@@ -119,9 +119,9 @@ def write_training_order(
     if folder.exists():
         raise FileExistsError(f"{folder.path} exists already")
     spark, id_type = docs.sparkSession, "<u2" if vocabulary.size <= 2**16 else "<u4"
-    staging = Location.fresh(spark, "sequences")
+    staging, get_encoder = Location.fresh(spark, "sequences"), worker_encoder(spark, vocabulary)
     docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(
-        lambda batches: _cut_sequences(batches, vocabulary, sequence_length, id_type), _SEQUENCES
+        lambda batches: _cut_sequences(batches, get_encoder(), sequence_length, id_type), _SEQUENCES
     ).write.parquet(staging.path, compression="zstd")
     sequences = spark.read.schema(_SEQUENCES).parquet(staging.path)
 
@@ -161,10 +161,10 @@ def read_training_order(path: str, first_slot: int = 0) -> Iterator[np.ndarray]:
 
 
 def _cut_sequences(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, length: int, id_type: str
+    batches: Iterator[pa.RecordBatch], encoder: WordEncoder, length: int, id_type: str
 ) -> Iterator[pa.RecordBatch]:
     """Cut one partition into numbered sequences. What does not fill one is carried over to the next slice."""
-    encoder, n_cut = WordEncoder(vocabulary), 0
+    n_cut = 0
     ids, doc_ids, doc_ends = np.empty(0, id_type), pa.array([], pa.int64()), np.empty(0, np.int64)
     for rows in slices(batches):
         tokens = encoder.encode(rows["text"])
@@ -176,7 +176,7 @@ def _cut_sequences(
         n_cut += used // length
         ids, doc_ids, doc_ends = ids[used:], doc_ids.filter(doc_ends > used), doc_ends[doc_ends > used] - used
     if len(ids):
-        padded = np.pad(ids, (0, length - len(ids)), constant_values=vocabulary.end_id)
+        padded = np.pad(ids, (0, length - len(ids)), constant_values=encoder.end_id)
         yield _sequences(padded, doc_ids, doc_ends, length, n_cut)
 
 
