@@ -1,8 +1,9 @@
 """Exact duplicates by most-significant-digit radix partitioning, which compares bytes and trusts no digest.
 
 All documents start in one bucket. Each level splits every open bucket by the next digit, a stretch of bytes, and
-closes the buckets that hold one document or whose texts have ended. Only the unread bytes of open buckets go on to
-the next level. Digits widen geometrically, so a few levels read a long text.
+closes the buckets that hold one document or whose texts have ended. The first level, which settles most documents,
+moves nothing but their first digits. Only the unread bytes of open buckets go on to the next level. Digits widen
+geometrically, so a few levels read a long text.
 """
 
 from collections.abc import Callable
@@ -10,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from freshet.execution import checkpoint, union_all
+from freshet.execution import broadcast_if_small, checkpoint, union_all
 from freshet.llm.documents import identified_texts, one_row_per_id, without_documents
 
 DIGIT_GROWTH = 16
@@ -29,14 +30,11 @@ def exact_duplicate_groups(
     empty texts form one group. Rows that share an id are one document, with the text that sorts last. Rows without
     id are not reported, and an empty table gives an empty result.
     """
-    text = normalize(F.col("text")) if normalize else F.col("text")
+    texts = identified_texts(docs)
+    content = (normalize(F.col("text")) if normalize else F.col("text")).cast("binary")
     max_salts = F.lit(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    undecided = identified_texts(docs).select(
-        "doc_id",
-        F.lit(0).cast("long").alias("bucket"),
-        max_salts.alias("n_salts"),
-        text.cast("binary").alias("unread"),
-    )
+    first_digits = checkpoint(texts.select("doc_id", F.substring(content, 1, first_digit_bytes).alias("unread")))
+    undecided = first_digits.withColumns({"bucket": F.lit(0).cast("long"), "n_salts": max_salts})
     decided, width = [], first_digit_bytes
     while True:
         level = checkpoint(_split_buckets(undecided, width))
@@ -45,6 +43,9 @@ def exact_duplicate_groups(
         undecided = level.where("unread is not null").select("doc_id", "bucket", n_salts.alias("n_salts"), "unread")
         if undecided.isEmpty():
             return union_all(decided).withColumn("kept", F.col("doc_id") == F.col("keep_id"))
+        if len(decided) == 1:
+            with_texts = texts.join(broadcast_if_small(undecided.drop("unread")), "doc_id")
+            undecided = with_texts.withColumn("unread", F.substr(content, F.lit(width + 1)))
         width = min(width * DIGIT_GROWTH, MAX_DIGIT_BYTES)
 
 
