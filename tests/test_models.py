@@ -189,6 +189,13 @@ def test_trees_tell_apart_even_the_rarest_categories(spark, folder):
     assert trainer.load().trees.getMaxDepth() == 5
 
 
+def test_unseen_values_are_judged_like_those_that_occurred_once(spark, folder):
+    trainer = IncomeTrainer(folder)
+    trainer.train(people(spark, 200, "greatest(id, 99)", "id < 100"), settings=TreeSettings(max_rounds=1))
+    newcomers = people(spark, 4, "array(99, 150, 1000, null)[int(id)]", "id = 0")
+    assert rows_of(trainer.score(newcomers, ["row_id"]), "row_id", "prediction") == [(0, 1), (1, 0), (2, 0), (3, 0)]
+
+
 def test_a_model_id_is_a_retry_with_the_same_inputs_and_an_error_with_others(spark, folder):
     rows, settings, trainer = people(spark, 10, "id", "id < 5"), TreeSettings(max_rounds=1), IncomeTrainer(folder)
     for same_rows in (rows, rows.repartition(3)):
