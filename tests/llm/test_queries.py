@@ -57,7 +57,7 @@ def test_scan_reports_list_and_digest_their_findings(spark, tmp_path):
     # The token is made up for the test.
     text = f"é token={'ab' * 12} Under the MIT License; CC-BY-NC, GPLv3"
     documents(spark, [(1, text), (2, None)]).write.parquet(str(tmp_path / "documents.parquet"))
-    spans = "assign:8:32,hex:8:32"
+    spans = "assign:2:32,hex:8:32"
     assert sorted(queries.secret_spans(spark, str(tmp_path)).collect()) == [
         (1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans, 0),
         (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "", 0),

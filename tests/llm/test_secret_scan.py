@@ -26,19 +26,25 @@ def found_in(spark, texts):
 def test_rules_take_leftmost_matches_and_drop_short_ones(spark):
     digest, access = "0123456789abcdef01234567", "AKIA" + "A" * 16
     cases = {
-        f'😀é API_Key" :  "{digest}"': [("assign", digest), ("hex", digest)],
-        "password=12345 passwd = 123456": [("assign", "123456")],
+        f'😀é API_Key" :  "{digest}"': [("assign", f'API_Key" :  "{digest}'), ("hex", digest)],
+        "password=12345 passwd = 123456": [("assign", "passwd = 123456")],
         "secret:token:abcdefg": [],
         "token=\nabcdefg toKen=abcdefg": [],
         f"{access[:-1]} x{access}x": [("access", access)],
         f"{digest[:-1]} {digest.upper()}": [],
-        f"{prose(0, 100_000)} token={access}": [("assign", access), ("access", access)],
+        f"{prose(0, 100_000)} token={access}": [("assign", f"token={access}"), ("access", access)],
         "": [],
         None: [],
     }
     assert found_in(spark, list(cases)) == list(cases.values())
 
 
+def test_an_assignment_starts_at_its_keyword_but_is_measured_by_its_value(spark):
+    texts = ["😀 my_secret: 'abcdef'", "password = abcde", f"{'0' * 23}apikey=ghijkl"]
+    rows = by_id(find_secrets(documents(spark, enumerate(texts))))
+    assert [rows[at].spans for at in range(3)] == [[("assign", 5, 20)], [], [("hex", 0, 24), ("assign", 23, 36)]]
+
+
 def test_random_tokens_are_added_and_regular_ones_are_not(spark):
     chooser = random.Random(0)
     keys = ["".join(chooser.choices(string.ascii_letters + string.digits, k=20 + at % 40)) for at in range(300)]
