@@ -1,6 +1,7 @@
 """Runs array code in tasks on slices of bounded size, so that memory does not depend on Spark's batch size."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,24 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 SLICE_BYTES = 4 * 2**20
 SLICE_ROWS = 10_000
+# For code that keeps several numbers for every word, and so needs some thirty times the memory of its texts.
+SMALL_SLICE_BYTES = 2**20
+
+
+@contextmanager
+def returning_memory() -> Iterator[None]:
+    """Give what a block has freed back to the system, as a reused worker would otherwise stay at its peak size.
+
+    Within the block Arrow shares numpy's allocator, so that each can reuse what the other has freed.
+    """
+    previous, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    previous.release_unused()
+    pa.set_memory_pool(shared)
+    try:
+        yield
+    finally:
+        shared.release_unused()
+        pa.set_memory_pool(previous)
 
 
 def slices(
@@ -20,21 +39,23 @@ def slices(
 
     Where the slices end depends on the rows alone, not on how they were batched.
     """
-    rest = None
-    for batch in batches:
-        rows = batch if rest is None else pa.concat_batches([rest, batch])
-        bytes_before = offsets_of(pc.binary_length(rows[column]).to_numpy())
-        start = 0
-        while True:
-            fitting = np.searchsorted(bytes_before, bytes_before[start] + max_bytes, "right") - 1
-            end = min(max(fitting, start + 1), start + max_rows)
-            if end >= len(rows):
-                break
-            yield rows[start:end]
-            start = end
-        rest = rows.take(np.arange(start, len(rows)))
-    if rest is not None and len(rest):
-        yield rest
+    with returning_memory():
+        pieces, n_bytes, n_rows = [], 0, 0
+        for batch in batches:
+            bytes_before = offsets_of(pc.binary_length(batch[column]).to_numpy())
+            start = 0
+            while start < len(batch):
+                fitting = np.searchsorted(bytes_before, bytes_before[start] + max_bytes - n_bytes, "right") - 1
+                end = min(max(fitting, start + (not pieces)), start + max_rows - n_rows)
+                # Copied, so that no slice keeps a whole batch alive.
+                pieces.append(batch.take(np.arange(start, end)))
+                n_bytes, n_rows = n_bytes + bytes_before[end] - bytes_before[start], n_rows + end - start
+                if end < len(batch):
+                    rows, pieces, n_bytes, n_rows = pa.concat_batches(pieces), [], 0, 0
+                    yield rows
+                start = end
+        if pieces:
+            yield pa.concat_batches(pieces)
 
 
 def text_function(

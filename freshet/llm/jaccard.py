@@ -1,16 +1,26 @@
 """Exact Jaccard verification of the candidates within one block of documents."""
 
+from contextlib import nullcontext
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from freshet.llm.batches import offsets_of, ranges
+from freshet.llm.batches import SMALL_SLICE_BYTES, offsets_of, ranges, returning_memory
 from freshet.llm.minhash import shingle_sets
 
 Numbers = TypeVar("Numbers", np.ndarray, Column)
+_MEMBERS_PER_STEP = 2**18
+
+
+def _steps(sizes: np.ndarray, budget: int) -> list[slice]:
+    """Consecutive stretches of items whose sizes, apart from the first one's, add up to less than ``budget``."""
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // budget, prepend=-1))
+    return [slice(*bounds) for bounds in pairwise([*starts.tolist(), len(sizes)])]
 
 
 class _SetFamily:
@@ -19,16 +29,20 @@ class _SetFamily:
     def __init__(self, sets: list[np.ndarray]):
         self.sizes = np.array([len(members) for members in sets])
         self._offsets = offsets_of(self.sizes)
-        _, self._members, n_holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        distinct, n_holders = np.unique(np.concatenate(sets), return_counts=True)
+        self._members = np.concatenate([np.searchsorted(distinct, members).astype(np.uint32) for members in sets])
         self.n_shared = np.add.reduceat((n_holders > 1)[self._members], self._offsets[:-1], dtype=np.int64)
         self._marks = np.zeros(len(n_holders), bool)
 
     def overlaps(self, one: int, others: np.ndarray) -> np.ndarray:
         own = self._members[self._offsets[one] : self._offsets[one + 1]]
         self._marks[own] = True
-        is_common = self._marks[self._members[ranges(self._offsets[others], self.sizes[others])]]
+        starts, sizes, counts = self._offsets[others], self.sizes[others], np.zeros(len(others), np.int64)
+        for step in _steps(sizes, _MEMBERS_PER_STEP):
+            is_common = self._marks[self._members[ranges(starts[step], sizes[step])]]
+            counts[step] = np.add.reduceat(is_common, offsets_of(sizes[step])[:-1], dtype=np.int64)
         self._marks[own] = False
-        return np.add.reduceat(is_common, offsets_of(self.sizes[others])[:-1], dtype=np.int64)
+        return counts
 
 
 @dataclass(frozen=True)
@@ -39,7 +53,8 @@ class Similarity:
     percent: int = 80
 
     def sets(self, texts: pa.Array) -> list[np.ndarray]:
-        return shingle_sets(texts, self.shingle_words)
+        steps = _steps(pc.binary_length(texts).to_numpy(), SMALL_SLICE_BYTES)
+        return [shingles for step in steps for shingles in shingle_sets(texts[step], self.shingle_words)]
 
     def is_reached(self, overlap: Numbers, summed_sizes: Numbers) -> Numbers:
         return 100 * overlap >= self.percent * (summed_sizes - overlap)
@@ -50,6 +65,10 @@ class Similarity:
         Returns one link per merged component, however many pairs are similar. A pair is intersected only if it shares
         a bucket, is not connected yet, and both have enough shingles that occur elsewhere in the block.
         """
+        with returning_memory() if block.nbytes > SMALL_SLICE_BYTES else nullcontext():
+            return self._spanning_links(block)
+
+    def _spanning_links(self, block: pa.Table) -> pa.Table:
         shingles = _SetFamily(self.sets(block["text"].combine_chunks()))
         buckets = _SetFamily(list(block["buckets"].to_numpy()))
         before = block["component"].to_numpy()

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.execution import checkpoint
-from freshet.llm.batches import map_slices, text_function
+from freshet.llm.batches import SMALL_SLICE_BYTES, map_slices, text_function
 from freshet.llm.components import connected_components
 from freshet.llm.documents import identified_texts, one_row_per_id, without_documents
 from freshet.llm.jaccard import Similarity
@@ -42,7 +42,7 @@ def near_duplicate_groups(
     similarity of 80 percent or more; a lower one needs more or shorter bands.
     """
     texts = identified_texts(docs)
-    band = text_function(lambda batch: minhash.band(similarity.sets(batch)), BANDED)
+    band = text_function(lambda batch: minhash.band(similarity.sets(batch)), BANDED, max_bytes=SMALL_SLICE_BYTES)
     load = (F.octet_length("text").cast("long") + _BYTES_PER_DOCUMENT).alias("load")
     banded = checkpoint(texts.select("doc_id", load, band("text").alias("bands")).select("doc_id", "load", "bands.*"))
 
@@ -118,7 +118,8 @@ def _exposed_shingles(rivals: DataFrame, similarity: Similarity) -> DataFrame:
         owners = rows.select(["home", "component"]).take(np.repeat(np.arange(len(sets)), list(map(len, sets))))
         return owners.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
 
-    held = checkpoint(map_slices(rivals, list_shingles, "home long, component long, shingle long").distinct())
+    schema = "home long, component long, shingle long"
+    held = checkpoint(map_slices(rivals, list_shingles, schema, max_bytes=SMALL_SLICE_BYTES).distinct())
     holders = held.groupBy("home", "shingle").agg(F.min("component").alias("component"), F.count("*").alias("n"))
     private = holders.where("n = 1").selectExpr("home", "component", "-1")
     tally = held.selectExpr("home", "component", "1 as n").union(private)

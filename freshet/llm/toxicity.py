@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freshet.execution import checkpoint, sized_for_iteration
-from freshet.llm.batches import text_function
+from freshet.llm.batches import SMALL_SLICE_BYTES, text_function
 from freshet.llm.documents import whole_text
 from freshet.llm.toxicity_features import dense_features
 from freshet.llm.toxicity_lexicon import learn_lexicon
@@ -96,7 +96,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> D
 
 
 def _features(lexicon: tuple[str, ...]) -> Column:
-    extract = text_function(lambda texts: dense_features(texts, lexicon), pa.list_(pa.float64()))
+    vectors = pa.list_(pa.float64())
+    extract = text_function(lambda texts: dense_features(texts, lexicon), vectors, max_bytes=SMALL_SLICE_BYTES)
     return array_to_vector(extract(whole_text())).alias("features")
 
 
