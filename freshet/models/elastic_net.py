@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ def fit_elastic_net(
     MLlib standardises the target, which weakens its L2 penalty by the target's standard deviation, so the penalty is
     scaled up to match. One pass builds the normal equations; iterating on them to full precision is cheap.
     """
-    deviation = rows.agg(F.stddev_pop(target)).first()[0]
+    deviation, *varies = rows.agg(F.stddev_pop(target), *[F.min(name) < F.max(name) for name in features]).first()
     if deviation is None:
         raise ValueError("there are no rows to fit on")
     l1_penalty = alpha * l1_ratio
@@ -38,11 +38,19 @@ def fit_elastic_net(
         tol=0.0,
         maxIter=1000,
     )
-    return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), regression]).fit(rows)
+    stages = [VectorAssembler(inputCols=list(features), outputCol="features")]
+    varying = [place for place, flag in enumerate(varies) if flag]
+    if not l1_penalty and 0 < len(varying) < len(features):
+        # A constant feature has weight 0, and would make MLlib give up its exact solver for one that stalls early.
+        stages.append(VectorSlicer(inputCol="features", outputCol="varying_features", indices=varying))
+        regression.setFeaturesCol("varying_features")
+    return Pipeline(stages=[*stages, regression]).fit(rows)
 
 
 def coefficients(model: PipelineModel) -> dict[str, float]:
     """Each feature's weight, and the 'intercept'."""
-    assembler, regression = model.stages
-    weights = dict(zip(assembler.getInputCols(), regression.coefficients.toArray().tolist()))
+    assembler, *slicers, regression = model.stages
+    names = assembler.getInputCols()
+    fitted = [names[place] for place in slicers[0].getIndices()] if slicers else names
+    weights = dict.fromkeys(names, 0.0) | dict(zip(fitted, regression.coefficients.toArray().tolist()))
     return {**weights, "intercept": regression.intercept}
